@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import (BooleanType, DecimalType, StringType, StructField,
-                               StructType, TimestampType, ArrayType)
+from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, DecimalType, IntegerType,
+                               LongType, StringType, StructField, StructType,
+                               TimestampType)
 
 # Readings are whole numbers: decimal(10,0) rounds fractions half away from zero and
 # turns values of more than ten digits into null.
@@ -15,6 +16,27 @@ MEASUREMENT = StructType([
     StructField("Unit", StringType()),
 ])
 
+
+
+def message_schema(value_type=READING_VALUE_TYPE) -> StructType:
+    """Declared schema of a meter message; ``value_type`` may widen the reading."""
+    return StructType([
+        StructField("MeterId", StringType()),
+        StructField("SupplierId", StringType()),
+        StructField("Measurement", StructType([StructField("Value", value_type),
+                                               StructField("Unit", StringType())])),
+        StructField("ObservationTime", TimestampType()),
+    ])
+
+
+# Captured envelope, as stored by the capture.
+ENVELOPE = StructType([
+    StructField("seq_no", LongType()),
+    StructField("hub_partition", IntegerType()),
+    StructField("enqueued_time", TimestampType()),
+    StructField("body", BinaryType()),
+])
+
 # Readings table layout: what is stored for every envelope.
 READINGS_TABLE = StructType([
     StructField("MeterId", StringType()),
