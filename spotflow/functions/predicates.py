@@ -47,3 +47,31 @@ def is_json_object(text: Column) -> Column:
 def or_default(col: Column, default: str) -> Column:
     """Replace a null or empty argument with its default; other values stay exact."""
     return F.coalesce(F.nullif(col, F.lit("")), F.lit(default))
+
+
+# JSON type tests on a parsed VARIANT value; ``schema_of_variant`` names the JSON type.
+_NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "DECIMAL")
+
+
+def json_variant(text: Column) -> Column:
+    """``text`` parsed as JSON into a VARIANT; null when it is not valid JSON."""
+    return F.try_parse_json(text)
+
+
+def variant_is_object(v: Column) -> Column:
+    return definitely(F.schema_of_variant(v).startswith("OBJECT"))
+
+
+def json_string_field(v: Column, name: str) -> Column:
+    """Field ``name`` of a JSON object when it is a JSON string, else null."""
+    field = F.try_variant_get(v, f"$.{name}", "variant")
+    return F.when(variant_is_object(v) & definitely(F.schema_of_variant(field) == "STRING"),
+                  F.try_variant_get(v, f"$.{name}", "string"))
+
+
+def json_number_field(v: Column, name: str) -> Column:
+    """Field ``name`` of a JSON object as a double when it is a JSON number, else null."""
+    field = F.try_variant_get(v, f"$.{name}", "variant")
+    kind = F.regexp_extract(F.schema_of_variant(field), r"^([A-Z]+)", 1)
+    return F.when(variant_is_object(v) & kind.isin(*_NUMERIC_TYPES),
+                  F.try_variant_get(v, f"$.{name}", "double"))

@@ -76,3 +76,46 @@ def fleet_inventory(identity: DataFrame) -> DataFrame:
     return (identity.groupBy("location", "vmSize")
             .agg(F.count(F.lit(1)).alias("vms"),
                  F.count("privateIP").alias("with_address")))
+
+
+def evictions_by_region_size(detections: DataFrame, identity: DataFrame) -> DataFrame:
+    """Detections per (location, vmSize, UTC day) with distinct VMs affected.
+
+    Detections of VMs without identity fall into the null location and size group.
+    """
+    d = detections.join(identity.select("vm_id", "location", "vmSize"), "vm_id", "left")
+    return (d.groupBy("location", "vmSize", F.to_date("detected_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("evictions"),
+                 F.count_distinct("vm_id").alias("vms")))
+
+
+def detections_without_identity(detections: DataFrame, metadata: DataFrame,
+                                identity: DataFrame) -> DataFrame:
+    """Detections whose VM has no usable metadata, with its unusable document count."""
+    missing = detections.join(identity.select("vm_id"), "vm_id", "left_anti")
+    rows = metadata.groupBy("vm_id").agg(F.count(F.lit(1)).alias("metadata_rows"))
+    return (missing.join(rows, "vm_id", "left")
+            .select("vm_id", "run_started_at", "detected_at",
+                    F.coalesce(F.col("metadata_rows"), F.lit(0)).cast("bigint")
+                    .alias("metadata_rows")))
+
+
+def spot_savings(runs: DataFrame, identity: DataFrame, size_prices: DataFrame) -> DataFrame:
+    """Per (location, vmSize): observed VM minutes and what spot saved against on-demand.
+
+    Every distinct detector run stands for one VM minute. Runs of VMs without identity
+    are left out. Minutes are counted per VM first, so the join to identity sees one
+    row per VM, not one per run.
+    """
+    per_vm = runs.groupBy("vm_id").agg(F.count(F.lit(1)).alias("minutes"))
+    placed = per_vm.join(identity.select("vm_id", "location", "vmSize"), "vm_id")
+    minutes = (placed.groupBy("location", "vmSize")
+               .agg(F.sum("minutes").cast("bigint").alias("vm_minutes")))
+    prices = size_prices.select(F.col("armSkuName").alias("vmSize"),
+                                F.col("armRegionName").alias("location"),
+                                "on_demand_price", "spot_price")
+    joined = minutes.join(prices, ["vmSize", "location"], "left")
+    savings = ((F.col("on_demand_price") - F.col("spot_price")).cast("double")
+               * F.col("vm_minutes") / F.lit(60.0))
+    return joined.select("location", "vmSize", "vm_minutes", "on_demand_price",
+                         "spot_price", savings.alias("savings"))
