@@ -64,9 +64,18 @@ def variant_is_object(v: Column) -> Column:
 
 def json_string_field(v: Column, name: str) -> Column:
     """Field ``name`` of a JSON object when it is a JSON string, else null."""
-    field = F.try_variant_get(v, f"$.{name}", "variant")
+    return json_string_at(v, f"$.{name}")
+
+
+def json_string_at(v: Column, path: str) -> Column:
+    """The value at JSON ``path`` (e.g. ``$.a.b[0].c``) of an object when it is a string.
+
+    Numbers, booleans, objects and arrays at the path give null, as does a missing
+    level or an index past the end of an array.
+    """
+    field = F.try_variant_get(v, path, "variant")
     return F.when(variant_is_object(v) & definitely(F.schema_of_variant(field) == "STRING"),
-                  F.try_variant_get(v, f"$.{name}", "string"))
+                  F.try_variant_get(v, path, "string"))
 
 
 def json_number_field(v: Column, name: str) -> Column:

@@ -103,8 +103,8 @@ def repeated_reports(polls: DataFrame) -> DataFrame:
     return (o.where(F.col("evicted") & F.coalesce(F.col("next_evicted"), F.lit(False)))
             .select("vm_id", F.col("run_started_at").alias("first_run"),
                     F.col("next_start").alias("second_run"),
-                    (F.unix_micros("next_start") - F.unix_micros("run_started_at"))
-                    .__floordiv__(1_000_000).cast("bigint").alias("gap_seconds")))
+                    F.floor((F.unix_micros("next_start") - F.unix_micros("run_started_at"))
+                            / F.lit(1_000_000)).cast("bigint").alias("gap_seconds")))
 
 
 def uptime_sessions(polls: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:

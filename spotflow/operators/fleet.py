@@ -6,30 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from spotflow.functions.predicates import is_json_object
-from spotflow.functions.schemas import INSTANCE_METADATA
+from spotflow.functions.predicates import json_string_at, json_variant, variant_is_object
 
-IDENTITY_FIELDS = ["name", "rgname", "location", "privateIP", "sku", "vmSize"]
+# Identity fields of a VM and where its metadata document holds them.
+IDENTITY_PATHS = [
+    ("name", "$.compute.name"),
+    ("rgname", "$.compute.resourceGroupName"),
+    ("location", "$.compute.location"),
+    ("privateIP", "$.network.interface[0].ipv4.ipAddress[0].privateIpAddress"),
+    ("sku", "$.compute.sku"),
+    ("vmSize", "$.compute.vmSize"),
+]
+IDENTITY_FIELDS = [name for name, _ in IDENTITY_PATHS]
 
 
 def parse_identity(metadata: DataFrame) -> DataFrame:
-    """Usable metadata rows (document is a JSON object) with the identity fields.
+    """Usable metadata rows (document parses as a JSON object) with the identity fields.
 
-    ``privateIP`` is the first address of the first network interface; any missing
-    level gives null (``get`` returns null past the end of an array).
+    Each field is taken only when it is a JSON string; ``privateIP`` is the first
+    address of the first network interface, and any missing level gives null.
     """
-    doc = F.from_json(F.col("document"), INSTANCE_METADATA)
-    compute = doc.getField("compute")
-    first_if = F.get(doc.getField("network").getField("interface"), 0)
-    first_ip = F.get(first_if.getField("ipv4").getField("ipAddress"), 0)
-    return (metadata.where(is_json_object(F.col("document")))
+    doc = json_variant(F.col("document"))
+    usable = metadata.select("vm_id", "fetched_at", "document", doc.alias("doc"))
+    v = F.col("doc")
+    return (usable.where(variant_is_object(v))
             .select("vm_id", "fetched_at", "document",
-                    compute.getField("name").alias("name"),
-                    compute.getField("resourceGroupName").alias("rgname"),
-                    compute.getField("location").alias("location"),
-                    first_ip.getField("privateIpAddress").alias("privateIP"),
-                    compute.getField("sku").alias("sku"),
-                    compute.getField("vmSize").alias("vmSize")))
+                    *[json_string_at(v, path).alias(name) for name, path in IDENTITY_PATHS]))
 
 
 def vm_identity(metadata: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from spotflow.functions.predicates import definitely, has_text, lacks_text, or_default
-from spotflow.operators.catalog import latest_catalog, scan_catalog
+from spotflow.operators.catalog import latest_catalog, listing_order, scan_catalog
 
 # Defaults of the price check when a request leaves a field null or empty.
 DEFAULT_SKU = "DS3 v2"
@@ -183,10 +183,22 @@ def request_key_prices(items: DataFrame, keys: DataFrame, by_snapshot: bool = Fa
                        ) -> DataFrame:
     """Prices of the request check for each distinct ``(sku, product, location)``.
 
-    ``keys`` holds distinct resolved request fields; the catalog is reduced to one
-    first price per key for each of the two tests, then joined to the keys by equality.
+    ``keys`` holds distinct resolved request fields (with ``snapshot_id`` when
+    ``by_snapshot``). The catalog is reduced to one first price per key for each of
+    the two tests, then joined to the keys by equality, so no key is dropped.
     """
     snap = ["snapshot_id"] if by_snapshot else []
+    on_demand, spot = _key_price_tables(items, snap)
+    on = snap + ["sku_name", "product_name", "location"]
+    return keys.join(on_demand, on, "left").join(spot, on, "left")
+
+
+def _key_price_tables(items: DataFrame, snap: list[str]) -> tuple[DataFrame, DataFrame]:
+    """First on-demand and first spot price per (listing,) location, product and SKU.
+
+    The spot test is a substring test; :func:`spot_sku_candidates` turns it into an
+    equality key, so both tables are plain partially aggregated group-bys.
+    """
     vm = (items.where(definitely(F.col("serviceName") == F.lit(VM_SERVICE))
                       & F.col("location").isNotNull() & F.col("productName").isNotNull()
                       & F.col("skuName").isNotNull()))
@@ -200,8 +212,10 @@ def request_key_prices(items: DataFrame, keys: DataFrame, by_snapshot: bool = Fa
                     "unitPrice", "item_pos")
             .groupBy(*snap, "location", "product_name", "sku_name")
             .agg(F.min_by("unitPrice", "item_pos").alias("spot_price")))
-    on = snap + ["sku_name", "product_name", "location"]
-    return keys.join(on_demand, on, "left").join(spot, on, "left")
+    return on_demand, spot
+
+
+REQUEST_KEY = ["sku_name", "product_name", "location"]
 
 
 def check_prices(requests: DataFrame, items: DataFrame) -> DataFrame:
@@ -211,13 +225,11 @@ def check_prices(requests: DataFrame, items: DataFrame) -> DataFrame:
     (default) request costs one key, not one catalog probe per request; the key
     prices are then joined back to every request.
     """
-    resolved = resolve_requests(requests).select(
-        "request_id", "sku_name", "product_name", "location")
-    keys = resolved.select("sku_name", "product_name", "location").distinct()
+    resolved = resolve_requests(requests).select("request_id", *REQUEST_KEY)
+    keys = resolved.select(*REQUEST_KEY).distinct()
     priced = request_key_prices(items, keys)
-    return (resolved.join(priced, ["sku_name", "product_name", "location"], "left")
-            .select("request_id", "sku_name", "product_name", "location",
-                    "on_demand_price", "spot_price"))
+    return (resolved.join(priced, REQUEST_KEY, "left")
+            .select("request_id", *REQUEST_KEY, "on_demand_price", "spot_price"))
 
 
 def check_prices_latest(requests: DataFrame, pages: DataFrame, markers: DataFrame
@@ -225,6 +237,63 @@ def check_prices_latest(requests: DataFrame, pages: DataFrame, markers: DataFram
     return check_prices(requests, latest_catalog(pages, markers))
 
 
+WATCH_COLUMNS = ["snapshot_id", "completed_at", "request_id", *REQUEST_KEY,
+                 "on_demand_price", "spot_price"]
+
+
+def watch_listings(requests: DataFrame, items: DataFrame, listings: DataFrame) -> DataFrame:
+    """Every request priced against each listing in ``listings``, changed or not.
+
+    ``listings`` holds the completion markers to report (in a stream, those of one
+    micro-batch, whose count the source caps); ``items`` holds at least their items.
+    The report is one row per request and listing by definition, so the listing rows
+    are broadcast to the requests; prices come from sparse per-key tables joined by
+    equality.
+    """
+    marks = listings.select("snapshot_id", "completed_at")
+    resolved = resolve_requests(requests).select("request_id", *REQUEST_KEY)
+    per_listing = resolved.crossJoin(F.broadcast(marks))
+    keys = per_listing.select("snapshot_id", *REQUEST_KEY).distinct()
+    listing_items = items.join(marks.select("snapshot_id"), "snapshot_id", "left_semi")
+    priced = request_key_prices(listing_items, keys, by_snapshot=True)
+    return (per_listing.join(priced, ["snapshot_id", *REQUEST_KEY], "left")
+            .select(*WATCH_COLUMNS))
+
+
+def listing_key_changes(requests: DataFrame, items: DataFrame, markers: DataFrame
+                        ) -> DataFrame:
+    """Per request, the complete listings at which either price changed, from the catalog.
+
+    Equivalent to :func:`price_changes` over the full watch, but sparse: prices are
+    computed per request key and listing only where the catalog has a match, the key
+    prices of each listing are compared with those of the listing before by a full
+    outer join (a key absent on one side is a null price), and only the changed keys
+    are joined back to the requests that share them.
+    """
+    resolved = resolve_requests(requests).select("request_id", *REQUEST_KEY)
+    keys = resolved.select(*REQUEST_KEY).distinct()
+    on_demand, spot = _key_price_tables(items, ["snapshot_id"])
+    on = ["snapshot_id", *REQUEST_KEY]
+    kp = (on_demand.join(spot, on, "full").join(keys, REQUEST_KEY, "left_semi"))
+    order = listing_order(markers).where(F.col("previous_snapshot_id").isNotNull())
+    pairs = order.select("snapshot_id", "previous_snapshot_id")
+    now = kp.join(pairs, "snapshot_id").select(
+        "snapshot_id", "previous_snapshot_id", *REQUEST_KEY,
+        F.col("on_demand_price").alias("new_on_demand"), F.col("spot_price").alias("new_spot"))
+    before = kp.join(pairs.select(F.col("snapshot_id").alias("next_id"),
+                                  F.col("previous_snapshot_id").alias("snapshot_id")),
+                     "snapshot_id").select(
+        F.col("next_id").alias("snapshot_id"), F.col("snapshot_id").alias("previous_snapshot_id"),
+        *REQUEST_KEY, F.col("on_demand_price").alias("old_on_demand"),
+        F.col("spot_price").alias("old_spot"))
+    both = now.join(before, ["snapshot_id", "previous_snapshot_id", *REQUEST_KEY], "full")
+    changed = both.where(~F.col("old_on_demand").eqNullSafe(F.col("new_on_demand"))
+                         | ~F.col("old_spot").eqNullSafe(F.col("new_spot")))
+    return (resolved.join(changed, REQUEST_KEY)
+            .select("request_id", "snapshot_id", "previous_snapshot_id", "old_on_demand",
+                    "new_on_demand", "old_spot", "new_spot"))
+
+
 def price_changes(watch: DataFrame) -> DataFrame:
     """Per request, the listings at which either price changed from the listing before.
 

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from spotflow.operators import readings as R
-from spotflow.sources.meter_store import read_envelopes
+from spotflow.session import scratch_path
+from spotflow.sources.meter_store import append_readings, read_envelopes, read_readings
 from spotflow.sources.tables import table_path
 
 ENVELOPES = "meter_envelopes"
@@ -82,3 +85,40 @@ def meter_field_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def meter_windowed_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fifteen-minute observation-window totals per supplier, in batch."""
     return R.windowed_totals(parsed(spark, base_dir))
+
+
+# ------------------------------------------------------------------ readings table
+
+# The two arrival sets of the batch append: capture partitions 0-15, then 16-31.
+APPEND_SETS = ((0, 15), (16, 31))
+
+
+def meter_batch_append(spark: SparkSession, base_dir: str, path: str | None = None,
+                       sets: tuple[tuple[int, int], ...] = APPEND_SETS) -> DataFrame:
+    """Parsed readings appended to the supplier-partitioned table in separate writes.
+
+    Each set of capture partitions is one append; the table keeps every row of every
+    append, repeated messages included, and is read back with its declared schema.
+    """
+    target = path or scratch_path(spark, "readings")
+    parsed_rows = parsed(spark, base_dir, keep=("hub_partition",))
+    for low, high in sets:
+        part = parsed_rows.where(F.col("hub_partition").between(low, high))
+        append_readings(R.storage_columns(part), target)
+    return read_readings(spark, target)
+
+
+SUPPLIER = "0007"
+
+
+def meter_supplier_readings(spark: SparkSession, base_dir: str, supplier=SUPPLIER,
+                            path: str | None = None) -> DataFrame:
+    """One supplier's stored readings, exact text match, read from its partition only.
+
+    The readings table is built from the whole capture (or taken from ``path`` when
+    one is given) and filtered on the partition column.
+    """
+    if path is None:
+        path = scratch_path(spark, "readings")
+        append_readings(R.storage_columns(parsed(spark, base_dir)), path)
+    return R.for_supplier(read_readings(spark, path), supplier)
