@@ -241,22 +241,22 @@ WATCH_COLUMNS = ["snapshot_id", "completed_at", "request_id", *REQUEST_KEY,
                  "on_demand_price", "spot_price"]
 
 
-def watch_listings(requests: DataFrame, items: DataFrame, listings: DataFrame) -> DataFrame:
-    """Every request priced against each listing in ``listings``, changed or not.
-
-    ``listings`` holds the completion markers to report (in a stream, those of one
-    micro-batch, whose count the source caps); ``items`` holds at least their items.
-    The report is one row per request and listing by definition, so the listing rows
-    are broadcast to the requests; prices come from sparse per-key tables joined by
-    equality.
+def watch_listing(requests: DataFrame, items: DataFrame, snapshot_id: int,
+                  completed_at: Column) -> DataFrame:
+    """Every request priced against one complete listing, changed or not.
+
+    ``items`` holds at least that listing's items. The listing is named by literal
+    columns, so each request yields exactly one row; prices come from the listing's
+    sparse per-key tables joined by equality, and a key with no match keeps null
+    prices.
     """
-    marks = listings.select("snapshot_id", "completed_at")
-    resolved = resolve_requests(requests).select("request_id", *REQUEST_KEY)
-    per_listing = resolved.crossJoin(F.broadcast(marks))
-    keys = per_listing.select("snapshot_id", *REQUEST_KEY).distinct()
-    listing_items = items.join(marks.select("snapshot_id"), "snapshot_id", "left_semi")
+    listing = [F.lit(snapshot_id).cast("bigint").alias("snapshot_id"),
+               completed_at.cast("timestamp").alias("completed_at")]
+    resolved = resolve_requests(requests).select(*listing, "request_id", *REQUEST_KEY)
+    keys = resolved.select("snapshot_id", *REQUEST_KEY).distinct()
+    listing_items = items.where(F.col("snapshot_id") == F.lit(snapshot_id))
     priced = request_key_prices(listing_items, keys, by_snapshot=True)
-    return (per_listing.join(priced, ["snapshot_id", *REQUEST_KEY], "left")
+    return (resolved.join(priced, ["snapshot_id", *REQUEST_KEY], "left")
             .select(*WATCH_COLUMNS))
 
 

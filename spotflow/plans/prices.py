@@ -48,13 +48,6 @@ def price_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.check_prices(read_table(spark, base_dir, REQUESTS), latest_items(spark, base_dir))
 
 
-def price_watch_batch(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every request priced against every complete listing (the watch, in batch)."""
-    pages, markers = _pages_markers(spark, base_dir)
-    return P.watch_listings(read_table(spark, base_dir, REQUESTS),
-                            C.scan_catalog(pages, markers), markers)
-
-
 def price_watch_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per request, the complete listings at which either price changed."""
     pages, markers = _pages_markers(spark, base_dir)

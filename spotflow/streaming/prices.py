@@ -3,17 +3,23 @@
 The stream is the completion markers. A marker is written only after the last page of
 its listing is stored, so when it arrives the whole listing can be read from the
 stored pages, and a listing is never priced from part of its pages. Each micro-batch
-prices every request against the listings whose markers it holds and writes the rows
-to its own batch folder, overwritten if the batch is replayed after a crash.
+prices every request against each listing whose marker it holds, one listing at a
+time, and writes the rows to its own batch folder, overwritten if the batch is
+replayed after a crash. The markers of one micro-batch are a handful of rows (one
+per completed listing, capped by the source's ``maxFilesPerTrigger``), so they are
+the only rows the driver looks at.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spotflow.operators.catalog import scan_catalog
-from spotflow.operators.prices import WATCH_COLUMNS, watch_listings
+from spotflow.operators.prices import WATCH_COLUMNS, watch_listing
 from spotflow.streaming.meter import (BATCH_COLUMN, DEFAULT_TRIGGER, with_trigger,
                                       overwrite_batch)
 
@@ -30,12 +36,15 @@ def watch_prices(markers: DataFrame, requests: DataFrame, pages: DataFrame, out_
     by listing).
     """
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        marks = batch.select("snapshot_id", "page_count", "completed_at").persist()
-        try:
-            items = scan_catalog(pages, marks)
-            overwrite_batch(watch_listings(requests, items, marks), out_root, batch_id)
-        finally:
-            marks.unpersist()
+        marks = batch.select("snapshot_id", "page_count", "completed_at")
+        # Instants travel as epoch microseconds, so no local time zone is involved.
+        listings = marks.select("snapshot_id", F.unix_micros("completed_at").alias("t")).collect()
+        if not listings:
+            return
+        items = scan_catalog(pages, marks)
+        priced = [watch_listing(requests, items, m["snapshot_id"], F.timestamp_micros(F.lit(m["t"])))
+                  for m in listings]
+        overwrite_batch(reduce(DataFrame.unionByName, priced), out_root, batch_id)
 
     writer = markers.writeStream.foreachBatch(each_batch).option("checkpointLocation",
                                                                   checkpoint)
