@@ -39,15 +39,21 @@ def parse_readings(envelopes: DataFrame, value_type: DataType = READING_VALUE_TY
     ``MeterId`` and ``SupplierId`` keep the JSON string as given, or the text of a number.
     ``ObservationTime`` takes ISO-8601 text (an offset converts to UTC, none means the
     session zone, UTC) or integer epoch seconds. ``keep`` names envelope columns to carry.
+
+    The body is decoded once per row into one struct column, and the fields are then
+    taken from that struct; writing the parse inside each field's expression would
+    decode every body once per field. A body that is not one JSON object (an array, a
+    scalar, truncated text or bad UTF-8) decodes to a struct of nulls, so no separate
+    object test is needed.
     """
-    text = body_text(envelopes)
-    msg = F.when(is_json_object(text), F.from_json(text, message_schema(value_type)))
-    return envelopes.select(
-        msg.getField("MeterId").alias("MeterId"),
-        msg.getField("SupplierId").alias("SupplierId"),
-        msg.getField("Measurement").getField("Value").alias("Value"),
-        msg.getField("Measurement").getField("Unit").alias("Unit"),
-        msg.getField("ObservationTime").alias("ObservationTime"),
+    msg = F.from_json(body_text(envelopes), message_schema(value_type))
+    decoded = envelopes.select(msg.alias("_msg"), "enqueued_time", *keep)
+    return decoded.select(
+        F.col("_msg.MeterId").alias("MeterId"),
+        F.col("_msg.SupplierId").alias("SupplierId"),
+        F.col("_msg.Measurement.Value").alias("Value"),
+        F.col("_msg.Measurement.Unit").alias("Unit"),
+        F.col("_msg.ObservationTime").alias("ObservationTime"),
         F.col("enqueued_time").alias("EventHubEnqueueTime"),
         *keep)
 

@@ -29,18 +29,21 @@ def utc_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster that setting names a folder every executor can reach, and a missing
-    setting is an error. Only in local mode (single-machine runs and tests) is a fresh
-    folder under the system temp dir taken when it is unset, and written back into the
-    session so that later calls agree.
+    On a cluster that setting (or a folder already given to
+    ``SparkContext.setCheckpointDir``) names a folder every executor can reach, and a
+    missing one is an error. Only in local mode (single-machine runs and tests) is a
+    fresh folder under the system temp dir taken when neither is set; it is handed to
+    the context, so later calls agree.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="spotflow-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="spotflow-ckpt-"))
+        root = sc.getCheckpointDir()
+    elif sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root
 
 
