@@ -22,6 +22,10 @@ from spotflow.operators.fleet import IDENTITY_FIELDS
 NOTICE_KEY = ["vm_id", "run_started_at"]
 NOTICE_COLUMNS = NOTICE_KEY + [f.name for f in NOTICE.fields]
 ACCEPTED, FAILED = 202, 500
+# JSON options for notice files: null fields are written as JSON null, and times keep
+# their microseconds (Spark's default JSON time format stops at milliseconds).
+NOTICE_JSON = {"ignoreNullFields": "false",
+               "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 DELIVERY_WINDOW_SECONDS = 60
 
 
@@ -52,7 +56,7 @@ def build_notices(detections: DataFrame, identity: DataFrame, size_prices: DataF
 
 def write_notices(notices: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write notices as JSON lines, null fields written as JSON ``null``."""
-    notices.write.mode(mode).option("ignoreNullFields", "false").json(path)
+    notices.write.mode(mode).options(**NOTICE_JSON).json(path)
 
 
 def notice_schema():
@@ -63,7 +67,8 @@ def notice_schema():
 
 def read_notices(spark: SparkSession, path: str) -> DataFrame:
     """Notices written by :func:`write_notices`, read with their declared schema."""
-    return spark.read.schema(notice_schema()).json(path).select(*NOTICE_COLUMNS)
+    return (spark.read.schema(notice_schema()).options(**NOTICE_JSON).json(path)
+            .select(*NOTICE_COLUMNS))
 
 
 def restart_targets(notices: DataFrame) -> DataFrame:

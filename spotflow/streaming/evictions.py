@@ -20,7 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from spotflow.operators.evictions import detections
-from spotflow.operators.notices import NOTICE_COLUMNS, NOTICE_KEY, build_notices, notice_schema
+from spotflow.operators.notices import (NOTICE_COLUMNS, NOTICE_JSON, NOTICE_KEY,
+                                        build_notices, notice_schema)
 from spotflow.streaming.meter import BATCH_COLUMN, DEFAULT_TRIGGER, with_trigger, batch_folder
 
 NOTICES_DIR, STATIC_DIR = "notices", "static"
@@ -32,7 +33,8 @@ def _stored_schema() -> StructType:
 
 def read_stream_notices(spark: SparkSession, out_root: str) -> DataFrame:
     """Every notice written by :func:`notice_stream` so far."""
-    return (spark.read.schema(_stored_schema()).json(f"{out_root}/{NOTICES_DIR}")
+    return (spark.read.schema(_stored_schema()).options(**NOTICE_JSON)
+            .json(f"{out_root}/{NOTICES_DIR}")
             .select(*NOTICE_COLUMNS))
 
 
@@ -46,17 +48,17 @@ def notice_stream(polls: DataFrame, identity: DataFrame, size_prices: DataFrame,
     size_prices.write.mode("overwrite").parquet(f"{static}/size_prices")
     notices_root = f"{out_root}/{NOTICES_DIR}"
     # An empty folder of the notice layout, so the first batch can read "earlier notices".
-    (spark.createDataFrame([], notice_schema()).write.mode("overwrite")
+    (spark.createDataFrame([], notice_schema()).write.mode("overwrite").options(**NOTICE_JSON)
      .json(batch_folder(notices_root, -1)))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         found = detections(batch)
-        earlier = (spark.read.schema(_stored_schema()).json(notices_root)
+        earlier = (spark.read.schema(_stored_schema()).options(**NOTICE_JSON).json(notices_root)
                    .where(F.col(BATCH_COLUMN) < batch_id).select(*NOTICE_KEY))
         new_runs = found.join(earlier, NOTICE_KEY, "left_anti")
         notices = build_notices(new_runs, spark.read.parquet(f"{static}/identity"),
                                 spark.read.parquet(f"{static}/size_prices"))
-        (notices.write.mode("overwrite").option("ignoreNullFields", "false")
+        (notices.write.mode("overwrite").options(**NOTICE_JSON)
          .json(batch_folder(notices_root, batch_id)))
 
     writer = polls.writeStream.foreachBatch(each_batch).option("checkpointLocation",

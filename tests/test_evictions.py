@@ -199,3 +199,14 @@ def test_risk_model_beats_the_fleet_rate_on_held_out_runs(spark):
     assert model_loss < base_loss
     ranks = {(r["location"], r["vmSize"]): r["placement_rank"] for r in model.collect()}
     assert ranks[("eastus", "Standard_D2")] == 1 and ranks[("westus", "Standard_D2")] == 2
+
+
+def test_notice_times_keep_microseconds(spark, scratch_dir):
+    start = T + dt.timedelta(microseconds=674845)
+    dets = spark.createDataFrame([("a", start, start)],
+                                 "vm_id string, run_started_at timestamp, detected_at timestamp")
+    path = f"{scratch_dir}/notices"
+    N.write_notices(N.build_notices(dets, FL.vm_identity(metadata(spark)), size_prices(spark)),
+                    path)
+    (r,) = N.read_notices(spark, path).collect()
+    assert r["run_started_at"] == start
