@@ -7,6 +7,11 @@ polls are handled like any other: a run is noticed by the first batch holding on
 its preemption polls. The only state is the notice output itself, which holds one row
 per eviction, so nothing in memory grows with the number of polls or runs seen.
 
+Notices are stored per batch and per day of the run's start (``run_day``). A batch
+looks up earlier notices only on the days its own detections fall on, so the lookup is
+a partition-pruned read whose size follows the evictions of those days, not all the
+notices ever written.
+
 VM identity and prices are static inputs. They are written once, when the stream
 starts, to a table under the output folder and read from there by every batch, so a
 batch does not re-scan the metadata or the catalog.
@@ -17,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from spotflow.operators.evictions import detections
 from spotflow.operators.notices import (NOTICE_COLUMNS, NOTICE_JSON, NOTICE_KEY,
@@ -25,10 +30,12 @@ from spotflow.operators.notices import (NOTICE_COLUMNS, NOTICE_JSON, NOTICE_KEY,
 from spotflow.streaming.meter import BATCH_COLUMN, DEFAULT_TRIGGER, with_trigger, batch_folder
 
 NOTICES_DIR, STATIC_DIR = "notices", "static"
+RUN_DAY = "run_day"
 
 
 def _stored_schema() -> StructType:
-    return StructType(list(notice_schema().fields) + [StructField(BATCH_COLUMN, LongType())])
+    return StructType(list(notice_schema().fields) + [StructField(BATCH_COLUMN, LongType()),
+                                                      StructField(RUN_DAY, DateType())])
 
 
 def read_stream_notices(spark: SparkSession, out_root: str) -> DataFrame:
@@ -48,18 +55,31 @@ def notice_stream(polls: DataFrame, identity: DataFrame, size_prices: DataFrame,
     size_prices.write.mode("overwrite").parquet(f"{static}/size_prices")
     notices_root = f"{out_root}/{NOTICES_DIR}"
     # An empty folder of the notice layout, so the first batch can read "earlier notices".
-    (spark.createDataFrame([], notice_schema()).write.mode("overwrite").options(**NOTICE_JSON)
+    (spark.createDataFrame([], notice_schema()).withColumn(RUN_DAY, F.lit(None).cast("date"))
+     .write.mode("overwrite").partitionBy(RUN_DAY).options(**NOTICE_JSON)
      .json(batch_folder(notices_root, -1)))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        found = detections(batch)
-        earlier = (spark.read.schema(_stored_schema()).options(**NOTICE_JSON).json(notices_root)
-                   .where(F.col(BATCH_COLUMN) < batch_id).select(*NOTICE_KEY))
-        new_runs = found.join(earlier, NOTICE_KEY, "left_anti")
-        notices = build_notices(new_runs, spark.read.parquet(f"{static}/identity"),
-                                spark.read.parquet(f"{static}/size_prices"))
-        (notices.write.mode("overwrite").options(**NOTICE_JSON)
-         .json(batch_folder(notices_root, batch_id)))
+        found = detections(batch).persist()
+        try:
+            # First and last run day of this batch's detections: one row for the driver.
+            first_day, last_day = found.agg(F.min(F.to_date("run_started_at")),
+                                            F.max(F.to_date("run_started_at"))).first()
+            if first_day is None:
+                return
+            earlier = (spark.read.schema(_stored_schema()).options(**NOTICE_JSON)
+                       .json(notices_root)
+                       .where((F.col(BATCH_COLUMN) < batch_id)
+                              & F.col(RUN_DAY).between(F.lit(first_day), F.lit(last_day)))
+                       .select(*NOTICE_KEY))
+            new_runs = found.join(earlier, NOTICE_KEY, "left_anti")
+            notices = build_notices(new_runs, spark.read.parquet(f"{static}/identity"),
+                                    spark.read.parquet(f"{static}/size_prices"))
+            (notices.withColumn(RUN_DAY, F.to_date("run_started_at"))
+             .write.mode("overwrite").partitionBy(RUN_DAY).options(**NOTICE_JSON)
+             .json(batch_folder(notices_root, batch_id)))
+        finally:
+            found.unpersist()
 
     writer = polls.writeStream.foreachBatch(each_batch).option("checkpointLocation",
                                                                 checkpoint)
