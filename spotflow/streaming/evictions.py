@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
+from spotflow.functions.predicates import is_preemption
 from spotflow.operators.evictions import detections
 from spotflow.operators.notices import (NOTICE_COLUMNS, NOTICE_JSON, NOTICE_KEY,
                                         build_notices, notice_schema)
@@ -60,26 +61,24 @@ def notice_stream(polls: DataFrame, identity: DataFrame, size_prices: DataFrame,
      .json(batch_folder(notices_root, -1)))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        found = detections(batch).persist()
-        try:
-            # First and last run day of this batch's detections: one row for the driver.
-            first_day, last_day = found.agg(F.min(F.to_date("run_started_at")),
-                                            F.max(F.to_date("run_started_at"))).first()
-            if first_day is None:
-                return
-            earlier = (spark.read.schema(_stored_schema()).options(**NOTICE_JSON)
-                       .json(notices_root)
-                       .where((F.col(BATCH_COLUMN) < batch_id)
-                              & F.col(RUN_DAY).between(F.lit(first_day), F.lit(last_day)))
-                       .select(*NOTICE_KEY))
-            new_runs = found.join(earlier, NOTICE_KEY, "left_anti")
-            notices = build_notices(new_runs, spark.read.parquet(f"{static}/identity"),
-                                    spark.read.parquet(f"{static}/size_prices"))
-            (notices.withColumn(RUN_DAY, F.to_date("run_started_at"))
-             .write.mode("overwrite").partitionBy(RUN_DAY).options(**NOTICE_JSON)
-             .json(batch_folder(notices_root, batch_id)))
-        finally:
-            found.unpersist()
+        # First and last run day among the batch's flagged polls: a narrow scan of the
+        # batch reduced to one row, read before any shuffle.
+        first_day, last_day = (batch.where(is_preemption(F.col("payload")))
+                               .agg(F.min(F.to_date("run_started_at")),
+                                    F.max(F.to_date("run_started_at"))).first())
+        if first_day is None:
+            return
+        earlier = (spark.read.schema(_stored_schema()).options(**NOTICE_JSON)
+                   .json(notices_root)
+                   .where((F.col(BATCH_COLUMN) < batch_id)
+                          & F.col(RUN_DAY).between(F.lit(first_day), F.lit(last_day)))
+                   .select(*NOTICE_KEY))
+        new_runs = detections(batch).join(earlier, NOTICE_KEY, "left_anti")
+        notices = build_notices(new_runs, spark.read.parquet(f"{static}/identity"),
+                                spark.read.parquet(f"{static}/size_prices"))
+        (notices.withColumn(RUN_DAY, F.to_date("run_started_at"))
+         .write.mode("overwrite").partitionBy(RUN_DAY).options(**NOTICE_JSON)
+         .json(batch_folder(notices_root, batch_id)))
 
     writer = polls.writeStream.foreachBatch(each_batch).option("checkpointLocation",
                                                                 checkpoint)
