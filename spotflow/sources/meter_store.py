@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 
 from spotflow.functions.schemas import ENVELOPE, READINGS_TABLE
 
-# Writers per supplier: each supplier's rows are spread over this many hash buckets of
-# the meter id, so a supplier holding a large share of the traffic is written by
-# several tasks instead of one.
+# Writers per supplier in a micro-batch: each supplier's rows are spread over this many
+# hash buckets of the meter id, so a supplier holding a large share of the traffic is
+# written by several tasks instead of one. A micro-batch is bounded by the source's
+# admission cap, so a fixed split is enough there.
 SUPPLIER_WRITE_BUCKETS = 8
+# Rows one write task should hold in a batch append; a supplier with more rows is
+# spread over ceil(rows / ROWS_PER_WRITER) tasks.
+ROWS_PER_WRITER = 1_000_000
 
 
 def read_envelopes(spark: SparkSession, source: str, streaming: bool = False,
@@ -69,10 +73,38 @@ def supplier_layout(stored: DataFrame, buckets: int = SUPPLIER_WRITE_BUCKETS) ->
     return stored.repartition("SupplierId", bucket)
 
 
+def supplier_writers(stored: DataFrame, rows_per_writer: int = ROWS_PER_WRITER) -> DataFrame:
+    """Write tasks each supplier needs: ``ceil(rows / rows_per_writer)``, at least one.
+
+    One row per supplier code (null is a code of its own); the count is partially
+    aggregated in every task before the shuffle, and only ``SupplierId`` is decoded.
+    """
+    return (stored.groupBy("SupplierId")
+            .agg(F.ceil(F.count(F.lit(1)) / F.lit(rows_per_writer)).cast("int")
+                 .alias("writers")))
+
+
+def balanced_supplier_layout(stored: DataFrame, rows_per_writer: int = ROWS_PER_WRITER
+                             ) -> DataFrame:
+    """Cluster rows by supplier, splitting only the suppliers too big for one task.
+
+    A supplier with ``n`` rows is spread over ``ceil(n / rows_per_writer)`` tasks by a
+    hash of the meter id, so a supplier holding a third of all rows is written by many
+    tasks of bounded size, while every small supplier stays in one task and one file.
+    The per-supplier counts are a small table (one row per code); adaptive execution
+    broadcasts it when its measured size allows, and otherwise splits the hot
+    supplier's side of the join as a skewed partition.
+    """
+    writers = supplier_writers(stored, rows_per_writer).withColumnRenamed("SupplierId", "_sid")
+    keyed = stored.join(writers, stored["SupplierId"].eqNullSafe(writers["_sid"]), "left")
+    bucket = F.pmod(F.xxhash64("MeterId"), F.coalesce(F.col("writers"), F.lit(1)))
+    return keyed.repartition("SupplierId", bucket).drop("_sid", "writers")
+
+
 def append_readings(stored: DataFrame, path: str, fmt: str = "parquet",
-                    buckets: int = SUPPLIER_WRITE_BUCKETS) -> None:
+                    rows_per_writer: int = ROWS_PER_WRITER) -> None:
     """Append stored readings to the supplier-partitioned table at ``path``."""
-    (supplier_layout(stored, buckets).write.mode("append").format(fmt)
+    (balanced_supplier_layout(stored, rows_per_writer).write.mode("append").format(fmt)
      .partitionBy("SupplierId").save(path))
 
 

@@ -163,3 +163,20 @@ def test_windowed_totals_count_every_row(spark):
     rows = sorted(R.windowed_totals(R.parse_readings(envelopes(spark, bodies))).collect())
     assert [(r["window_start"].minute, r["readings"], r["total_value"]) for r in rows] == [
         (0, 2, 4), (15, 1, 3)]
+
+
+def test_append_splits_only_the_hot_supplier(spark, scratch_dir):
+    import glob
+    hot = [_msg(f"H{i}", "0007", 1, "kWh", "2026-03-01T00:00:00Z") for i in range(400)]
+    small = [_msg(f"S{i}", f"00{10 + i}", 1, "kWh", "2026-03-01T00:00:00Z") for i in range(5)]
+    stored = R.storage_columns(R.parse_readings(envelopes(spark, hot + small)))
+    path = f"{scratch_dir}/readings"
+    # Tiny inputs are coalesced into one task at run time; keep the layout's tasks apart.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        append_readings(stored, path, rows_per_writer=100)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(glob.glob(f"{path}/SupplierId=0007/*.parquet")) >= 3
+    assert all(len(glob.glob(f"{path}/SupplierId=00{10 + i}/*.parquet")) == 1 for i in range(5))
+    assert read_readings(spark, path).count() == 405
