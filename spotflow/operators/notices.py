@@ -54,8 +54,11 @@ def build_notices(detections: DataFrame, identity: DataFrame, size_prices: DataF
     return enriched.select(*NOTICE_COLUMNS)
 
 
-def write_notices(notices: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write notices as JSON lines, null fields written as JSON ``null``."""
+def write_notices(notices: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write notices as JSON lines, null fields written as JSON ``null``.
+
+    By default the target must not exist yet, so no earlier output is replaced.
+    """
     notices.write.mode(mode).options(**NOTICE_JSON).json(path)
 
 

@@ -115,3 +115,18 @@ def read_readings(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     """
     return (spark.read.schema(READINGS_TABLE).format(fmt).load(path)
             .select("MeterId", "SupplierId", "Measurement", "ObservationTime"))
+
+
+def compact_readings(spark: SparkSession, source: str, target: str,
+                     rows_per_writer: int = ROWS_PER_WRITER, fmt: str = "parquet") -> None:
+    """Rewrite the readings table at ``source`` into ``target`` with few files per supplier.
+
+    A stream with short triggers leaves at least one small file per supplier per
+    micro-batch. The copy holds the same rows, laid out as a batch append: each small
+    supplier in one file, a large one in files of about ``rows_per_writer`` rows. The
+    row count per supplier comes from the partition column alone, so the counting pass
+    reads no data columns. ``target`` must not exist; ``source`` is left as it is.
+    """
+    stored = read_readings(spark, source, fmt)
+    (balanced_supplier_layout(stored, rows_per_writer).write.mode("errorifexists")
+     .format(fmt).partitionBy("SupplierId").save(target))

@@ -21,7 +21,7 @@ def write_price_matrix_csv(matrix: DataFrame, path: str) -> None:
      .select(F.col("Location").alias(MATRIX_HEADER[0]),
              F.col("spot_price").alias(MATRIX_HEADER[1]),
              F.col("on_demand_price").alias(MATRIX_HEADER[2]))
-     .write.mode("overwrite").option("header", "true").option("nullValue", "")
+     .write.mode("errorifexists").option("header", "true").option("nullValue", "")
      .csv(path))
 
 
