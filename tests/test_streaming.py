@@ -202,3 +202,24 @@ def test_price_watch_reports_every_request_per_listing(spark, scratch_dir):
     changes = P.listing_key_changes(reqs, C.scan_catalog(pages, markers), markers).collect()
     assert [(r["request_id"], r["snapshot_id"], r["previous_snapshot_id"]) for r in changes] \
         == [(1, 2, 1)]
+
+
+def test_price_watch_backlog_is_priced_in_groups_and_replay_safe(spark, scratch_dir, monkeypatch):
+    from tests.test_prices import catalog, item, requests
+    pages, _ = catalog(spark, [(s, 0, T, None, [item("DS3 v2", "DS3 v2", 0.1 * s)])
+                               for s in (1, 2, 3)], [])
+    schema = "snapshot_id bigint, completed_at timestamp, page_count int"
+    folder = f"{scratch_dir}/markers"
+    for s in (3, 1, 2):
+        land(spark, [(s, T + dt.timedelta(hours=s), 1)], folder, schema)
+    reqs = requests(spark, [(1, T, None, None, None), (2, T, "nothing", None, None)])
+    out, ckpt = f"{scratch_dir}/watch", f"{scratch_dir}/ckpt"
+    monkeypatch.setattr(SP, "LISTINGS_PER_WRITE", 2)
+    # No file cap: the three listings arrive in one micro-batch, written as two groups.
+    for _ in range(2):
+        stream = spark.readStream.schema(schema).parquet(folder)
+        drained(SP.watch_prices(stream, reqs, pages, out, ckpt, available_now=True))
+        _drop_last_commit(ckpt)         # the replay must replace, not add to, the batch
+    got = multiset(SP.read_watch(spark, out), ["snapshot_id", "request_id", "on_demand_price"])
+    assert got == [(s, r, Decimal(f"0.{s}00000") if r == 1 else None)
+                   for s in (1, 2, 3) for r in (1, 2)]
