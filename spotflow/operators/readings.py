@@ -199,18 +199,29 @@ def latest_reading(parsed: DataFrame) -> DataFrame:
 def reading_gaps(parsed: DataFrame, max_gap_seconds: int = 3600) -> DataFrame:
     """Per meter, consecutive distinct observation times more than ``max_gap_seconds`` apart.
 
-    Distinct times come first (one partially aggregated shuffle by meter and time); the
-    window then runs over each meter's distinct times, ordered, in the same partitioning.
+    Time is cut into slots of ``max_gap_seconds`` aligned to the epoch. Two times in one
+    slot are less than a slot apart, so a gap always runs from the last time of one
+    non-empty slot to the first time of the meter's next non-empty slot. Each task
+    reduces its rows to per-(meter, slot) first and last times before the shuffle, and
+    the ordered window runs over those slot bounds only: one row per slot a meter has
+    readings in, so a meter with a large share of all readings does not make one task
+    sort its whole history.
     """
-    times = (parsed.where(F.col("MeterId").isNotNull() & F.col("ObservationTime").isNotNull())
-             .select("MeterId", "ObservationTime").distinct())
-    w = Window.partitionBy("MeterId").orderBy("ObservationTime")
-    pairs = times.select("MeterId", F.col("ObservationTime").alias("gap_start"),
-                         F.lead("ObservationTime").over(w).alias("gap_end"))
-    micros = F.unix_micros("gap_end") - F.unix_micros("gap_start")
-    return (pairs.where(F.col("gap_end").isNotNull() & (micros > max_gap_seconds * 1_000_000))
+    if max_gap_seconds < 1:
+        raise ValueError("max_gap_seconds must be a positive number of seconds")
+    width = F.lit(int(max_gap_seconds) * 1_000_000)
+    micros = F.unix_micros("ObservationTime")
+    slots = (parsed.where(F.col("MeterId").isNotNull() & F.col("ObservationTime").isNotNull())
+             .groupBy("MeterId", (micros - F.pmod(micros, width)).alias("slot"))
+             .agg(F.min("ObservationTime").alias("first_time"),
+                  F.max("ObservationTime").alias("last_time")))
+    w = Window.partitionBy("MeterId").orderBy("slot")
+    pairs = slots.select("MeterId", F.col("last_time").alias("gap_start"),
+                         F.lead("first_time").over(w).alias("gap_end"))
+    gap = F.unix_micros("gap_end") - F.unix_micros("gap_start")
+    return (pairs.where(F.col("gap_end").isNotNull() & (gap > width))
             .select("MeterId", "gap_start", "gap_end",
-                    F.floor(micros / F.lit(1_000_000)).cast("bigint").alias("gap_seconds")))
+                    F.floor(gap / F.lit(1_000_000)).cast("bigint").alias("gap_seconds")))
 
 
 # ------------------------------------------------------------------ estimates

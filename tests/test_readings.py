@@ -121,6 +121,31 @@ def test_reading_gaps_over_an_hour_only(spark):
                     (dt.datetime(2026, 3, 1, 2, 0, 1), 10799)]
 
 
+@pytest.mark.parametrize("max_gap", [1, 7, 3600])
+def test_reading_gaps_equal_brute_force(spark, max_gap):
+    import random
+    rnd = random.Random(max_gap)
+    base = dt.datetime(1969, 12, 31, 23, 0)        # spans the epoch, so slots go negative
+    rows = []
+    for meter in ["A", "B", "b", "C "]:
+        for _ in range(rnd.randint(1, 40)):
+            t = base + dt.timedelta(seconds=rnd.choice([0, 1, 6, 7, 8, 3599, 3600, 3601])
+                                    * rnd.randint(0, 5),
+                                    microseconds=rnd.choice([0, 0, 1, 999_999]))
+            rows += [(meter, t)] * rnd.randint(1, 2)          # repeated readings
+    rows += [(None, base), ("A", None)]
+    df = spark.createDataFrame(rows, "MeterId string, ObservationTime timestamp")
+    want = []
+    for meter in {m for m, t in rows if m is not None}:
+        times = sorted({t for m, t in rows if m == meter and t is not None})
+        for a, b in zip(times, times[1:]):
+            if b - a > dt.timedelta(seconds=max_gap):
+                want.append((meter, a, b, (b - a) // dt.timedelta(seconds=1)))
+    got = [(r["MeterId"], r["gap_start"], r["gap_end"], r["gap_seconds"])
+           for r in R.reading_gaps(df, max_gap).collect()]
+    assert want and sorted(got) == sorted(want)
+
+
 def test_top_suppliers_rank_and_share(spark):
     bodies = ([_msg("A", "0001", 1, "kWh", "2026-03-01T00:00:00Z")] * 3
               + [_msg("B", "0002", 1, "kWh", "2026-03-01T00:00:00Z")] * 1
