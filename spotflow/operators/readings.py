@@ -40,20 +40,21 @@ def parse_readings(envelopes: DataFrame, value_type: DataType = READING_VALUE_TY
     ``ObservationTime`` takes ISO-8601 text (an offset converts to UTC, none means the
     session zone, UTC) or integer epoch seconds. ``keep`` names envelope columns to carry.
 
-    The body is decoded once per row into one struct column, and the fields are then
-    taken from that struct; writing the parse inside each field's expression would
-    decode every body once per field. A body that is not one JSON object (an array, a
-    scalar, truncated text or bad UTF-8) decodes to a struct of nulls, so no separate
+    The body is decoded once per row, and the decoded struct is spread into columns by
+    ``inline`` over a one-element array. The generator is a barrier the optimizer does
+    not push filters through: with a plain projection, a later filter on ``MeterId``
+    or ``ObservationTime`` is rewritten onto the raw body and each tested field costs
+    another full decode. A body that is not one JSON object (an array, a scalar,
+    truncated text, bad UTF-8 or no body) decodes to a row of nulls, so no separate
     object test is needed.
     """
     msg = F.from_json(body_text(envelopes), message_schema(value_type))
-    decoded = envelopes.select(msg.alias("_msg"), "enqueued_time", *keep)
+    decoded = envelopes.select(F.inline(F.array(msg)), "enqueued_time", *keep)
     return decoded.select(
-        F.col("_msg.MeterId").alias("MeterId"),
-        F.col("_msg.SupplierId").alias("SupplierId"),
-        F.col("_msg.Measurement.Value").alias("Value"),
-        F.col("_msg.Measurement.Unit").alias("Unit"),
-        F.col("_msg.ObservationTime").alias("ObservationTime"),
+        "MeterId", "SupplierId",
+        F.col("Measurement.Value").alias("Value"),
+        F.col("Measurement.Unit").alias("Unit"),
+        "ObservationTime",
         F.col("enqueued_time").alias("EventHubEnqueueTime"),
         *keep)
 

@@ -69,6 +69,17 @@ def test_parse_keeps_every_row_and_types_each_field(spark):
         assert r["EventHubEnqueueTime"] == T0 + dt.timedelta(seconds=i)
 
 
+def test_parse_keeps_null_and_non_object_bodies_as_rows_of_nulls(spark):
+    env = envelopes(spark, [None, b"[1,2]", b"", CASES[0][0]])
+    got = {r["seq_no"]: r for r in R.parse_readings(env, keep=("seq_no",)).collect()}
+    assert sorted(got) == [0, 1, 2, 3]
+    for i in (0, 1, 2):
+        assert [got[i][c] for c in ("MeterId", "SupplierId", "Value", "Unit",
+                                    "ObservationTime")] == [None] * 5
+        assert got[i]["EventHubEnqueueTime"] == T0 + dt.timedelta(seconds=i)
+    assert R.reading_gaps(R.parse_readings(env)).count() == 0
+
+
 def test_parse_schema(spark):
     env = envelopes(spark, [CASES[0][0]])
     assert [f"{f.name}:{f.dataType.simpleString()}" for f in R.parse_readings(env).schema] == [
