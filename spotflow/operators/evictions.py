@@ -8,7 +8,7 @@ may report the same eviction. A run is ``(vm_id, run_started_at)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -86,15 +86,64 @@ def rate_by_size(polls: DataFrame, identity: DataFrame) -> DataFrame:
             .withColumn("rate", F.col("evictions").cast("double") / F.col("runs")))
 
 
+RUN_SLOT_MICROS = 86_400 * 1_000_000  # runs are ordered within one UTC day at a time
+
+
+def _slotted_runs(polls: DataFrame) -> DataFrame:
+    """Distinct runs with ``slot``: the start of the UTC day their run started in."""
+    micros = F.unix_micros("run_started_at")
+    return runs(polls).withColumn("slot", micros - F.pmod(micros, F.lit(RUN_SLOT_MICROS)))
+
+
+def _same_slot(left: DataFrame, right: DataFrame) -> Column:
+    return (left["vm_id"].eqNullSafe(right["vm_id"])
+            & left["slot"].eqNullSafe(right["slot"]))
+
+
 def _ordered_runs(polls: DataFrame) -> DataFrame:
-    """Distinct runs per VM in start order, with the next run's start and hit flag."""
-    w = Window.partitionBy("vm_id").orderBy("run_started_at")
-    return runs(polls).select(
-        "vm_id", "run_started_at", "evicted",
-        F.lag("run_started_at").over(w).alias("prev_start"),
-        F.lag("evicted").over(w).alias("prev_evicted"),
-        F.lead("run_started_at").over(w).alias("next_start"),
-        F.lead("evicted").over(w).alias("next_evicted"))
+    """Distinct runs per VM in start order, with the previous and next run's start and flag.
+
+    A VM's runs are not sorted in one window: neighbours are found within each VM-day,
+    and a run first or last in its day takes its neighbour from the day bounds of the
+    VM's previous or next day with runs (a window over one row per VM-day). A VM with
+    a large share of all runs is thus spread over as many tasks as it has days.
+    """
+    r = _slotted_runs(polls)
+    w = Window.partitionBy("vm_id", "slot").orderBy("run_started_at")
+    inner = r.select(
+        "vm_id", "slot", "run_started_at", "evicted",
+        F.lag(F.lit(1)).over(w).isNull().alias("first_in_slot"),
+        F.lead(F.lit(1)).over(w).isNull().alias("last_in_slot"),
+        F.lag("run_started_at").over(w).alias("in_prev_start"),
+        F.lag("evicted").over(w).alias("in_prev_evicted"),
+        F.lead("run_started_at").over(w).alias("in_next_start"),
+        F.lead("evicted").over(w).alias("in_next_evicted"))
+    # Structs order by start, then flag; unlike min_by/max_by they keep a run with no
+    # start time, which is alone in its slot.
+    run = F.struct("run_started_at", "evicted")
+    bounds = (r.groupBy("vm_id", "slot")
+              .agg(F.min(run).alias("first_run"), F.max(run).alias("last_run")))
+    wb = Window.partitionBy("vm_id").orderBy("slot")
+    edges = bounds.select(
+        F.col("vm_id").alias("e_vm_id"), F.col("slot").alias("e_slot"),
+        F.lag("last_run.run_started_at").over(wb).alias("edge_prev_start"),
+        F.lag("last_run.evicted").over(wb).alias("edge_prev_evicted"),
+        F.lead("first_run.run_started_at").over(wb).alias("edge_next_start"),
+        F.lead("first_run.evicted").over(wb).alias("edge_next_evicted"))
+    edges = edges.withColumnRenamed("e_vm_id", "vm_id").withColumnRenamed("e_slot", "slot")
+    j = inner.alias("i").join(edges.alias("e"), _same_slot(inner, edges))
+    first, last = F.col("first_in_slot"), F.col("last_in_slot")
+    return j.select(
+        F.col("i.vm_id").alias("vm_id"), F.col("i.slot").alias("slot"), "run_started_at",
+        "evicted",
+        F.when(first, F.col("edge_prev_start")).otherwise(F.col("in_prev_start"))
+        .alias("prev_start"),
+        F.when(first, F.col("edge_prev_evicted")).otherwise(F.col("in_prev_evicted"))
+        .alias("prev_evicted"),
+        F.when(last, F.col("edge_next_start")).otherwise(F.col("in_next_start"))
+        .alias("next_start"),
+        F.when(last, F.col("edge_next_evicted")).otherwise(F.col("in_next_evicted"))
+        .alias("next_evicted"))
 
 
 def repeated_reports(polls: DataFrame) -> DataFrame:
@@ -111,20 +160,34 @@ def uptime_sessions(polls: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
     """Split each VM's runs into sessions ending at an eviction or a long silence.
 
     A run starts a new session when it comes more than ``gap_seconds`` after the run
-    before or when that run saw a preemption. A running sum of these starts numbers the
-    sessions within each VM.
+    before or when that run saw a preemption. A session is keyed by the start time of
+    the run that opened it: the latest opening run at or before each run, found within
+    the VM-day and, for runs before the day's first opening, carried from earlier days
+    by a window over one row per VM-day. No window holds a VM's whole history.
     """
     o = _ordered_runs(polls)
     starts = (F.col("prev_start").isNull()
               | ((F.unix_micros("run_started_at") - F.unix_micros("prev_start"))
                  > gap_seconds * 1_000_000)
               | F.coalesce(F.col("prev_evicted"), F.lit(False)))
-    w = (Window.partitionBy("vm_id").orderBy("run_started_at")
+    opened = o.withColumn("opening", F.when(starts, F.col("run_started_at")))
+    w = (Window.partitionBy("vm_id", "slot").orderBy("run_started_at")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    numbered = o.withColumn("session", F.sum(starts.cast("int")).over(w))
-    return (numbered.groupBy("vm_id", "session")
+    keyed = opened.withColumn("in_slot_key", F.max("opening").over(w))
+    slot_last = (opened.groupBy("vm_id", "slot")
+                 .agg(F.max("opening").alias("slot_opening")))
+    wb = (Window.partitionBy("vm_id").orderBy("slot")
+          .rowsBetween(Window.unboundedPreceding, -1))
+    carried = slot_last.select(F.col("vm_id").alias("c_vm_id"), F.col("slot").alias("c_slot"),
+                               F.max("slot_opening").over(wb).alias("carried_key"))
+    carried = carried.withColumnRenamed("c_vm_id", "vm_id").withColumnRenamed("c_slot", "slot")
+    j = keyed.alias("k").join(carried.alias("c"), _same_slot(keyed, carried))
+    sessions = j.select(
+        F.col("k.vm_id").alias("vm_id"), "run_started_at", "evicted",
+        F.coalesce(F.col("in_slot_key"), F.col("carried_key")).alias("session_key"))
+    return (sessions.groupBy("vm_id", "session_key")
             .agg(F.min("run_started_at").alias("session_start"),
                  F.max("run_started_at").alias("session_end"),
                  F.count(F.lit(1)).alias("runs"),
                  F.max_by("evicted", "run_started_at").alias("ended_by_eviction"))
-            .drop("session"))
+            .drop("session_key"))

@@ -78,6 +78,59 @@ def test_repeated_reports_and_sessions(spark):
     assert sessions == [(s(0), 2, True), (s(120), 1, False), (s(1000), 1, False)]
 
 
+def test_run_order_and_sessions_across_days_equal_brute_force(spark):
+    import random
+    rnd = random.Random(11)
+    midnight = dt.datetime(2026, 3, 10)
+    rows = []
+    for vm in ["a", "b", None]:
+        t = midnight - dt.timedelta(hours=1)
+        for _ in range(60):
+            t += dt.timedelta(seconds=rnd.choice([60, 60, 120, 301, 600, 3600 * 20]))
+            payload = HIT if rnd.random() < 0.2 else MISS
+            rows += [(vm, t, t, payload)] * rnd.randint(1, 2)      # repeated polls
+    rows += [("a", None, s(0), HIT), ("c", midnight, midnight, MISS)]
+    # Close runs on both sides of midnight: a detection repeated across the day edge,
+    # and a session that spans it.
+    for vm, seconds, payload in [("d", -120, MISS), ("d", -60, HIT), ("d", 0, HIT),
+                                 ("d", 60, MISS), ("e", -60, MISS), ("e", 0, MISS)]:
+        t = midnight + dt.timedelta(seconds=seconds)
+        rows.append((vm, t, t, payload))
+    df = polls(spark, rows)
+    flagged = {}
+    for vm, start, _, payload in rows:
+        flagged[(vm, start)] = flagged.get((vm, start), False) or "Preempt" in payload
+    by_vm = {}
+    for (vm, start), hit in flagged.items():
+        by_vm.setdefault(vm, []).append((start, hit))
+    want_repeats, want_sessions = [], []
+    for vm, runs in by_vm.items():
+        runs.sort(key=lambda r: (r[0] is not None, r[0] or midnight))
+        session = []
+        for i, (start, hit) in enumerate(runs):
+            prev = runs[i - 1] if i else None
+            if i + 1 < len(runs) and hit and runs[i + 1][1]:
+                nxt = runs[i + 1][0]
+                want_repeats.append((vm, start, nxt, int((nxt - start).total_seconds())))
+            opens = (prev is None or prev[0] is None or prev[1]
+                     or (start - prev[0]).total_seconds() > 300)
+            if opens and session:
+                want_sessions.append(session)
+                session = []
+            session.append((vm, start, hit))
+        want_sessions.append(session)
+    want_sessions = [(ss[0][0], ss[0][1], ss[-1][1], len(ss), ss[-1][2] if ss[-1][1] else None)
+                     for ss in want_sessions]
+    key = str
+    got_repeats = [(r["vm_id"], r["first_run"], r["second_run"], r["gap_seconds"])
+                   for r in E.repeated_reports(df).collect()]
+    assert sorted(got_repeats, key=key) == sorted(want_repeats, key=key)
+    got_sessions = [(r["vm_id"], r["session_start"], r["session_end"], r["runs"],
+                     r["ended_by_eviction"]) for r in E.uptime_sessions(df).collect()]
+    assert len(want_sessions) > 20 and any(w[4] for w in want_sessions)
+    assert sorted(got_sessions, key=key) == sorted(want_sessions, key=key)
+
+
 def doc(name, rg, loc, size, ips, sku="Ubuntu"):
     interfaces = [{"ipv4": {"ipAddress": [{"privateIpAddress": ip} for ip in group]}}
                   for group in ips]
