@@ -28,11 +28,12 @@ def flag_polls(polls: DataFrame) -> DataFrame:
 def run_polls(polls: DataFrame) -> DataFrame:
     """Distinct polls with their flag and the run's first hit time (``first_hit``).
 
-    Rows repeated in ``(vm_id, polled_at)`` are copies and count once. Both the
-    de-duplication and the per-run window are clustered by the run, so one shuffle on
-    ``(vm_id, run_started_at)`` serves both.
+    Rows repeated in ``(vm_id, polled_at)`` are copies and count once. Copies are
+    collapsed by a partially aggregated group-by before any shuffle, so a run with a
+    large share of all rows (many copies) is reduced in every task first; the per-run
+    window then shuffles distinct polls only.
     """
-    distinct = (flag_polls(polls).repartition(*RUN)
+    distinct = (flag_polls(polls)
                 .groupBy("vm_id", "run_started_at", "polled_at")
                 .agg(F.max("is_preemption").alias("is_preemption")))
     w = Window.partitionBy(*RUN)
