@@ -305,3 +305,18 @@ def jaccard_join(
         F.coalesce("smallest", "id").alias("component_id"),
     )
 
+
+
+def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The documents without near copies: of each component, the one with the smallest id.
+
+    Of rows that repeat an id one stays. Documents without words or id stay. All columns stay.
+    """
+    found = stored(jaccard_join(docs, words=words, percent=percent))
+    copies = found.where("component_id <> doc_id").select("doc_id").distinct()
+    single = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    again = stored(found.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"))
+    if again.isEmpty():
+        return single
+    repeated = single.join(again, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
+    return single.join(again, "doc_id", "left_anti").select(*docs.columns).union(repeated)

@@ -128,7 +128,8 @@ def keep_good(docs: DataFrame) -> DataFrame:
 
     Verdicts are joined back by (doc_id, text hash); equal rows get equal verdicts.
     """
-    key = lambda: F.xxhash64("doc_id", "text", "lang", "source")
-    rows = docs.select(F.struct(key().alias("key"), "lang", "source").alias("row"), "text")
-    bad = judged(rows).where("not kept").select(F.col("row.key").alias("_verdict_key")).distinct()
-    return docs.withColumn("_verdict_key", key()).join(bad, "_verdict_key", "left_anti").select(*docs.columns)
+    key = F.xxhash64("doc_id", "text", "lang", "source").alias("key")
+    rows = docs.select(F.struct(key, "lang", "source").alias("row"), "text")
+    bad = judged(rows).where("not kept").select("row.key").distinct()
+    whole = docs.select(key, F.struct(*docs.columns).alias("row"))
+    return whole.join(bad, "key", "left_anti").select("row.*")
