@@ -18,6 +18,7 @@ whole sets are compared, so the result is exact up to 64-bit hash collisions.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +33,8 @@ from spotflow.llm.texts import KeyFilter, distinct, stored, utf8, windows, word_
 COMMON = 16
 #: Regions up to this many documents are compared in full at once.
 SMALL = 16
+#: Documents of a large region that are compared with each other in one go.
+BLOCK = 4096
 
 
 def shingle_set(text: bytes, words: int) -> np.ndarray:
@@ -205,6 +208,65 @@ def _near(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     return both.select("left", "right", "a", "b", "n_a", "n_b").mapInArrow(run, "left long, right long")
 
 
+def _across(large: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components in large regions that may be within the threshold.
+
+    A region is dealt into blocks of about ``BLOCK`` documents, and each two blocks meet in a
+    group of their own, so no task holds a region and no pair leaves it unless it may link.
+    """
+    blocks = F.ceil(F.col("many") / BLOCK)
+    own = F.pmod(F.xxhash64("node"), blocks)
+    rows = large.select("*", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other"))
+    one, two = F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two")
+    side = (F.col("own") > F.col("other")).cast("long").alias("side")
+    rows = rows.select("key", one, two, side, "node", "component", "n", "marks")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest, data = np.empty((7, 0), np.int64), []
+        for batch in itertools.chain(batches, [None]):
+            if batch is not None:
+                rest = np.concatenate((rest, [np.asarray(c) for c in batch.columns[:7]]), axis=1)
+                data += batch.column(7).to_pylist()
+            new = np.flatnonzero((rest[:3, 1:] != rest[:3, :-1]).any(axis=0)) + 1
+            ends = new.tolist() + ([rest.shape[1]] if batch is None and rest.shape[1] else [])
+            found, start = [np.empty((2, 0), np.int64)], 0
+            for end in ends:
+                found += _near_in_block(rest[2:, start:end], data[start:end], bool(rest[1, start] == rest[2, start]), percent)
+                start = end
+            rest, data = rest[:, start:], data[start:]
+            left, right = np.sort(np.concatenate(found, axis=1), axis=0)
+            yield pa.record_batch([left, right], ["left", "right"])
+
+    dealt = rows.repartition("key", "one", "two").sortWithinPartitions("key", "one", "two")
+    return dealt.mapInArrow(run, "left long, right long")
+
+
+def _near_in_block(rows: np.ndarray, marks: list[bytes], alone: bool, percent: int) -> list[np.ndarray]:
+    """Node pairs whose sizes and parities allow a link. Rows: two, side, node, component, n."""
+    _, side, node, component, n = rows
+    lengths = np.array([len(m) for m in marks])
+    found = []
+    for size in np.unique(lengths).tolist():
+        # documents of fitting sizes have as many parities, or twice as many, which fold
+        at = np.flatnonzero((lengths == size) | (lengths == 2 * size))
+        table = np.zeros((len(at), size), np.uint8)
+        for row, i in enumerate(at.tolist()):
+            codes = np.frombuffer(marks[i], np.uint8)
+            table[row] = codes if len(codes) == size else codes[:size] ^ codes[size:]
+        table = table.view(np.uint64)
+        for row in np.flatnonzero(lengths[at] == size).tolist():
+            i = at[row]
+            later = (at > i) | (lengths[at] != size)
+            fits = later & (component[at] != component[i]) & (alone | (side[at] != side[i]))
+            fits &= 100 * np.minimum(n[at], n[i]) >= percent * np.maximum(n[at], n[i])
+            chosen = np.flatnonzero(fits)
+            if len(chosen):
+                apart = np.bitwise_count(table[chosen] ^ table[row]).sum(axis=1, dtype=np.int64)
+                near = at[chosen[(100 + percent) * apart <= (100 - percent) * (n[at[chosen]] + n[i])]]
+                found.append(np.stack((np.full(len(near), node[i]), node[near])))
+    return found
+
+
 def _links(docs: DataFrame, pairs: DataFrame, firsts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs within the threshold, by their whole shingle sets."""
     nodes = pairs.select(F.explode(F.array("left", "right")).alias("node")).distinct()
@@ -282,19 +344,14 @@ def jaccard_join(
 
     # large regions: documents that are still in different components
     large = found.where("long").select(F.col("left").alias("key"), F.col("right").alias("node")).distinct()
-    large = large.join(groups, "node", "left").join(firsts.select("node", "n"), "node")
-    large = large.withColumn("component", F.coalesce("component", "node"))
-    mixed = large.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
-    large = stored(large.join(mixed.select("key"), "key"))
-    if not large.isEmpty():
-        other = large.toDF("key", *(f"{c}_b" for c in large.columns[1:]))
-        rest = large.join(other, "key").where("component < component_b")
-        rest = rest.where(f"100 * least(n, n_b) >= {percent} * greatest(n, n_b)")
-        rest = rest.select(F.least("node", "node_b").alias("left"), F.greatest("node", "node_b").alias("right"))
-        pairs = stored(_near(rest.distinct().join(pairs, ["left", "right"], "left_anti"), firsts, percent))
-        if not pairs.isEmpty():
-            more = _links(docs, pairs, firsts, words, percent)
-            groups = components(links.union(more))
+    large = large.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    spans = [F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("many")]
+    mixed = large.groupBy("key").agg(*spans).where("low < high").select("key", "many")
+    large = large.join(mixed, "key").join(firsts.select("node", "n", "marks"), "node")
+    rest = _across(large, percent).distinct().join(pairs, ["left", "right"], "left_anti")
+    rest = stored(rest)
+    if not rest.isEmpty():
+        groups = components(links.union(_links(docs, rest, firsts, words, percent)))
 
     named = firsts.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("id").alias("smallest"))

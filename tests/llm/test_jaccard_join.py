@@ -40,8 +40,10 @@ def made_up_rows(seed, copies):
     return rows + [(10_000, None), (10_001, ""), (10_002, " \n\t"), (10_003, "one"), (10_004, "ONE"), (10_005, "é É")]
 
 
-@pytest.mark.parametrize(("seed", "common"), [(1, 16), (2, 2)])
-def test_components_match_all_pairs(spark, monkeypatch, seed, common):
+@pytest.mark.parametrize(("seed", "common", "block"), [(1, 16, 4096), (2, 2, 7)])
+def test_components_match_all_pairs(spark, monkeypatch, seed, common, block):
+    monkeypatch.setattr(jj, "SMALL", 4)
+    monkeypatch.setattr(jj, "BLOCK", block)
     monkeypatch.setattr(jj, "COMMON", common)
     rows = made_up_rows(seed, 250)
     docs = spark.createDataFrame([(t, i, "x") for i, t in rows], "text string, doc_id long, n_shingles string")
