@@ -30,28 +30,36 @@ from pyspark.sql.window import Window
 from spotflow.llm.texts import stored, utf8
 
 
-class WordTokens(dict):
-    """Token ids, as little-endian 32-bit bytes, of the words met so far.
+class WordTokens:
+    """Token ids, as little-endian 32-bit bytes, by way of the words met so far.
 
     Only for tokenizers that split at blanks and line feeds and drop them, so that a text's
-    ids are those of its words in a row.
+    ids are those of its words in a row. Once ``limit`` words are known, further ones are
+    looked up again for each group of texts; common words are met early and stay.
     """
 
-    def __init__(self, path: str, limit: int = 400_000):
+    def __init__(self, path: str, limit: int = 800_000):
         from tokenizers import Tokenizer
 
-        super().__init__()
-        self.tokenizer, self.limit = Tokenizer.from_file(path), limit
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.limit:
-            self.clear()
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        self[word] = made = np.array(ids, "<u4").tobytes()
-        return made
-
-    def ids(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        self.tokenizer, self.limit, self.known = Tokenizer.from_file(path), limit, {"": b""}
+
+    def ids(self, texts: list[str]) -> list[bytes]:
+        parted = [text.replace("\n", " ").split(" ") for text in texts]
+        new = list(set().union(*parted) - self.known.keys())
+        for start in range(0, len(new), 5000):
+            words = new[start : start + 5000]
+            coded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+            data = np.array(coded.ids, "<u4").tobytes()
+            ends = 4 * np.searchsorted(np.array(coded.word_ids, np.int64), np.arange(len(words)), side="right")
+            begin = 0
+            for word, end in zip(words, ends.tolist(), strict=True):
+                self.known[word] = data[begin:end]
+                begin = end
+        found = [b"".join(map(self.known.__getitem__, words)) for words in parted]
+        if len(self.known) > self.limit:
+            for word in new:
+                del self.known[word]
+        return found
 
 
 @cache
@@ -59,6 +67,12 @@ def tokens_of(path: str) -> WordTokens:
     return WordTokens(path)
 
 
+def _coded(tokens: WordTokens, texts: pa.Array, group: int = 256) -> Iterator[bytes]:
+    """The texts' ids, a group of texts at a time."""
+    for start in range(0, len(texts), group):
+        yield from tokens.ids([text.decode() for text in utf8(texts[start : start + group])])
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
     """(id, piece, start, length, ids_crc32) plus (part, nth): the piece's number among those
     of its length in its task."""
@@ -69,8 +83,8 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int
         met: dict[int, int] = defaultdict(int)
         for batch in batches:
             rows = []
-            for doc, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True):
-                ids = tokens.ids(text.decode()) + end
+            for doc, ids in zip(batch.column(0).to_pylist(), _coded(tokens, batch.column(1)), strict=True):
+                ids += end
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     one = ids[start : start + 4 * capacity]
                     rows.append((doc, piece, start // 4, len(one) // 4, zlib.crc32(one), part, met[len(one)]))

@@ -23,7 +23,7 @@ from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotflow.llm.texts import shared_folder, stored, utf8
@@ -220,6 +220,6 @@ def archive_pages(pages: DataFrame, folder: str | None = None) -> DataFrame:
     revisit), ``refers_to`` (the page that holds the payload) and ``url``. ``folder`` is a
     URI that all executors reach, by default a new folder under ``spark.checkpoint.dir``.
     """
-    folder = folder or f"{shared_folder(SparkSession.active())}/warc"
+    folder = folder or f"{shared_folder(pages.sparkSession)}/warc"
     index = build_index(write_archives(pages, folder))
     return read_captures(_entries(index), folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
