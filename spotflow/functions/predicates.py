@@ -41,7 +41,7 @@ def nonblank(col: Column) -> Column:
 
 def is_json_object(text: Column) -> Column:
     """True when ``text`` parses as one JSON object (not an array, scalar or junk)."""
-    return F.json_object_keys(text).isNotNull()
+    return variant_is_object(json_variant(text))
 
 
 def or_default(col: Column, default: str) -> Column:
@@ -53,9 +53,18 @@ def or_default(col: Column, default: str) -> Column:
 _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "DECIMAL")
 
 
+END_OF_TEXT = "end of text"
+
+
 def json_variant(text: Column) -> Column:
-    """``text`` parsed as JSON into a VARIANT; null when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """``text`` parsed as JSON into a VARIANT; null when it is not one valid JSON value.
+
+    The parser stops after the first value. So the text is parsed as the first of two array
+    elements: whatever follows its value keeps the second one from its place.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_OF_TEXT}"]')))
+    alone = definitely(F.try_variant_get(pair, "$[1]", "string") == F.lit(END_OF_TEXT))
+    return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def variant_is_object(v: Column) -> Column:
@@ -78,6 +87,35 @@ def json_string_at(v: Column, path: str) -> Column:
                   F.try_variant_get(v, path, "string"))
 
 
+def _variant_kind(v: Column) -> Column:
+    """The JSON type of a VARIANT: ``STRING``, ``OBJECT``, ``BIGINT``, ``DECIMAL``, ..."""
+    return F.regexp_extract(F.schema_of_variant(v), r"^([A-Z]+)", 1)
+
+
+def json_text_or_number(v: Column, path: str) -> Column:
+    """The JSON string at ``path``, or the text of a JSON number; else null."""
+    kind = _variant_kind(F.try_variant_get(v, path, "variant"))
+    return F.when(kind.isin("STRING", *_NUMERIC_TYPES), F.try_variant_get(v, path, "string"))
+
+
+def json_number_or_numeral(v: Column, path: str) -> Column:
+    """The JSON number at ``path``, or the number that a JSON string spells; else null."""
+    kind = _variant_kind(F.try_variant_get(v, path, "variant"))
+    text = F.trim(F.try_variant_get(v, path, "string"))
+    numeral = text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+    return F.when(kind.isin("STRING", *_NUMERIC_TYPES) & numeral, text.try_cast("decimal(38,18)"))
+
+
+def json_time(v: Column, path: str) -> Column:
+    """The instant at ``path``: a string that begins with a full date, or epoch seconds."""
+    kind = _variant_kind(F.try_variant_get(v, path, "variant"))
+    text = F.try_variant_get(v, path, "string")
+    dated = text.rlike(r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}")
+    return (F.when((kind == "STRING") & dated, text.try_cast("timestamp"))
+            .when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"),
+                  F.timestamp_seconds(F.try_variant_get(v, path, "bigint"))))
+
+
 def json_number_field(v: Column, name: str) -> Column:
     """Field ``name`` of a JSON object as a double when it is a JSON number, else null."""
     field = F.try_variant_get(v, f"$.{name}", "variant")

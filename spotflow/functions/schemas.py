@@ -16,19 +16,6 @@ MEASUREMENT = StructType([
     StructField("Unit", StringType()),
 ])
 
-
-
-def message_schema(value_type=READING_VALUE_TYPE) -> StructType:
-    """Declared schema of a meter message; ``value_type`` may widen the reading."""
-    return StructType([
-        StructField("MeterId", StringType()),
-        StructField("SupplierId", StringType()),
-        StructField("Measurement", StructType([StructField("Value", value_type),
-                                               StructField("Unit", StringType())])),
-        StructField("ObservationTime", TimestampType()),
-    ])
-
-
 # Captured envelope, as stored by the capture.
 ENVELOPE = StructType([
     StructField("seq_no", LongType()),

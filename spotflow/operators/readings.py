@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 from pyspark.sql.window import Window
 
-from spotflow.functions.predicates import is_json_object
-from spotflow.functions.schemas import READING_VALUE_TYPE, message_schema
+from spotflow.functions.predicates import (is_json_object, json_number_or_numeral, json_string_at,
+                                            json_text_or_number, json_time, json_variant)
+from spotflow.functions.schemas import READING_VALUE_TYPE
 
 MESSAGE_FIELDS = ["MeterId", "SupplierId", "Value", "Unit", "ObservationTime"]
 STORED_FIELDS = ["MeterId", "SupplierId", "Measurement", "ObservationTime"]
@@ -28,7 +29,8 @@ MESSAGE_KEYS = ["MeterId", "SupplierId", "Measurement", "ObservationTime"]
 
 
 def body_text(envelopes: DataFrame) -> Column:
-    return F.col("body").cast("string")
+    """The body as text; null when it is not valid UTF-8."""
+    return F.try_validate_utf8(F.col("body").cast("string"))
 
 
 def parse_readings(envelopes: DataFrame, value_type: DataType = READING_VALUE_TYPE,
@@ -40,32 +42,34 @@ def parse_readings(envelopes: DataFrame, value_type: DataType = READING_VALUE_TY
     ``ObservationTime`` takes ISO-8601 text (an offset converts to UTC, none means the
     session zone, UTC) or integer epoch seconds. ``keep`` names envelope columns to carry.
 
-    The body is decoded once per row, and the decoded struct is spread into columns by
-    ``inline`` over a one-element array. The generator is a barrier the optimizer does
-    not push filters through: with a plain projection, a later filter on ``MeterId``
-    or ``ObservationTime`` is rewritten onto the raw body and each tested field costs
-    another full decode. A body that is not one JSON object (an array, a scalar,
-    truncated text, bad UTF-8 or no body) decodes to a row of nulls, so no separate
-    object test is needed.
+    The body is parsed once per row, into a document that ``inline`` over a one-element
+    array hands on. The generator is a barrier the optimizer does not push filters through:
+    with a plain projection, a later filter on ``MeterId`` or ``ObservationTime`` would
+    parse the body again for each tested field. A body that is not one JSON object (an
+    array, a scalar, truncated text, text after the object, bad UTF-8 or no body) gives a
+    row of nulls, and so does a field of the wrong JSON type for that field.
     """
-    msg = F.from_json(body_text(envelopes), message_schema(value_type))
-    decoded = envelopes.select(F.inline(F.array(msg)), "enqueued_time", *keep)
+    document = F.struct(json_variant(body_text(envelopes)).alias("document"))
+    decoded = envelopes.select(F.inline(F.array(document)), "enqueued_time", *keep)
+    field = F.col("document")
     return decoded.select(
-        "MeterId", "SupplierId",
-        F.col("Measurement.Value").alias("Value"),
-        F.col("Measurement.Unit").alias("Unit"),
-        "ObservationTime",
+        json_text_or_number(field, "$.MeterId").alias("MeterId"),
+        json_text_or_number(field, "$.SupplierId").alias("SupplierId"),
+        json_number_or_numeral(field, "$.Measurement.Value").try_cast(value_type).alias("Value"),
+        json_string_at(field, "$.Measurement.Unit").alias("Unit"),
+        json_time(field, "$.ObservationTime").alias("ObservationTime"),
         F.col("enqueued_time").alias("EventHubEnqueueTime"),
         *keep)
 
 
-def storage_columns(parsed: DataFrame) -> DataFrame:
-    """The stored layout: ``MeterId, SupplierId, Measurement {Value, Unit}, ObservationTime``."""
+def storage_columns(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The stored layout: ``MeterId, SupplierId, Measurement {Value, Unit}, ObservationTime``,
+    then the columns to ``keep``."""
     return parsed.select(
         "MeterId", "SupplierId",
         F.struct(F.col("Value").alias("Value"), F.col("Unit").alias("Unit"))
         .alias("Measurement"),
-        "ObservationTime")
+        "ObservationTime", *keep)
 
 
 def flatten_stored(stored: DataFrame) -> DataFrame:
@@ -99,7 +103,7 @@ def malformed_messages(envelopes: DataFrame) -> DataFrame:
     no_fields = F.size(F.array_intersect(keys, F.array(*[F.lit(k) for k in MESSAGE_KEYS]))) == 0
     reason = (F.when(F.col("body").isNull(), F.lit("null"))
               .when(F.length(F.col("body")) == 0, F.lit("empty"))
-              .when(keys.isNull(), F.lit("invalid"))
+              .when(~is_json_object(text), F.lit("invalid"))
               .when(no_fields, F.lit("no_fields")))
     return (envelopes.select("hub_partition", "seq_no", "enqueued_time", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))

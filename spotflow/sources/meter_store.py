@@ -13,11 +13,9 @@ from pyspark.sql import functions as F
 
 from spotflow.functions.schemas import ENVELOPE, READINGS_TABLE
 
-# Writers per supplier in a micro-batch: each supplier's rows are spread over this many
-# hash buckets of the meter id, so a supplier holding a large share of the traffic is
-# written by several tasks instead of one. A micro-batch is bounded by the source's
-# admission cap, so a fixed split is enough there.
-SUPPLIER_WRITE_BUCKETS = 8
+# A stream's write spreads a supplier's rows by blocks of this many sequence numbers, so the
+# number of tasks that share a supplier follows the size of the micro-batch.
+SEQUENCE, SEQUENCE_BLOCK = "seq_no", 100_000
 # Rows one write task should hold in a batch append; a supplier with more rows is
 # spread over ceil(rows / ROWS_PER_WRITER) tasks.
 ROWS_PER_WRITER = 1_000_000
@@ -63,14 +61,18 @@ def kafka_envelopes(records: DataFrame) -> DataFrame:
                           F.col("value").alias("body"))
 
 
-def supplier_layout(stored: DataFrame, buckets: int = SUPPLIER_WRITE_BUCKETS) -> DataFrame:
-    """Cluster stored readings by supplier (and a meter bucket) before a partitioned write.
+def supplier_layout(stored: DataFrame) -> DataFrame:
+    """Cluster a micro-batch by supplier before a partitioned write; drops ``seq_no``.
 
-    Each write task then holds few supplier folders, which keeps the file count per
-    folder low, while the meter bucket splits a hot supplier over ``buckets`` tasks.
+    Each write task holds few supplier folders, which keeps the file count low. A large
+    batch spans several blocks of sequence numbers, and each block of a supplier may go to
+    another task, whether or not its messages name a meter. The task count is explicit:
+    adaptive execution would merge a small batch into one task, which would then write all
+    suppliers' files one after another.
     """
-    bucket = F.pmod(F.xxhash64("MeterId"), F.lit(buckets))
-    return stored.repartition("SupplierId", bucket)
+    tasks = stored.sparkSession.sparkContext.defaultParallelism
+    block = F.floor(F.col(SEQUENCE) / SEQUENCE_BLOCK)
+    return stored.repartition(tasks, "SupplierId", block).drop(SEQUENCE)
 
 
 def supplier_writers(stored: DataFrame, rows_per_writer: int = ROWS_PER_WRITER) -> DataFrame:

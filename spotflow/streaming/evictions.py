@@ -8,7 +8,7 @@ its preemption polls. The only state is the notice output itself, which holds on
 per eviction, so nothing in memory grows with the number of polls or runs seen.
 
 Notices are stored per batch and per day of the run's start (``run_day``). A batch
-looks up earlier notices only on the days its own detections fall on, so the lookup is
+looks up earlier notices, those of earlier streams into the folder too, only on the days its own detections fall on, so the lookup is
 a partition-pruned read whose size follows the evictions of those days, not all the
 notices ever written.
 
@@ -22,20 +22,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from spotflow.functions.predicates import is_preemption
 from spotflow.operators.evictions import detections
 from spotflow.operators.notices import (NOTICE_COLUMNS, NOTICE_JSON, NOTICE_KEY,
                                         build_notices, notice_schema)
-from spotflow.streaming.meter import BATCH_COLUMN, DEFAULT_TRIGGER, with_trigger, batch_folder
+from spotflow.streaming.meter import (BATCH_COLUMN, DEFAULT_TRIGGER, QUERY_COLUMN, batch_folder,
+                                      query_id, with_trigger)
 
 NOTICES_DIR, STATIC_DIR = "notices", "static"
 RUN_DAY = "run_day"
 
 
 def _stored_schema() -> StructType:
-    return StructType(list(notice_schema().fields) + [StructField(BATCH_COLUMN, LongType()),
+    return StructType(list(notice_schema().fields) + [StructField(QUERY_COLUMN, StringType()),
+                                                      StructField(BATCH_COLUMN, LongType()),
                                                       StructField(RUN_DAY, DateType())])
 
 
@@ -58,7 +60,7 @@ def notice_stream(polls: DataFrame, identity: DataFrame, size_prices: DataFrame,
     # An empty folder of the notice layout, so the first batch can read "earlier notices".
     (spark.createDataFrame([], notice_schema()).withColumn(RUN_DAY, F.lit(None).cast("date"))
      .write.mode("overwrite").partitionBy(RUN_DAY).options(**NOTICE_JSON)
-     .json(batch_folder(notices_root, -1)))
+     .json(f"{notices_root}/{QUERY_COLUMN}=none/{BATCH_COLUMN}=-1"))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         # First and last run day among the batch's flagged polls: a narrow scan of the
@@ -70,7 +72,7 @@ def notice_stream(polls: DataFrame, identity: DataFrame, size_prices: DataFrame,
             return
         earlier = (spark.read.schema(_stored_schema()).options(**NOTICE_JSON)
                    .json(notices_root)
-                   .where((F.col(BATCH_COLUMN) < batch_id)
+                   .where(((F.col(QUERY_COLUMN) != query_id(spark)) | (F.col(BATCH_COLUMN) < batch_id))
                           & F.col(RUN_DAY).between(F.lit(first_day), F.lit(last_day)))
                    .select(*NOTICE_KEY))
         new_runs = detections(batch).join(earlier, NOTICE_KEY, "left_anti")
@@ -78,7 +80,7 @@ def notice_stream(polls: DataFrame, identity: DataFrame, size_prices: DataFrame,
                                 spark.read.parquet(f"{static}/size_prices"))
         (notices.withColumn(RUN_DAY, F.to_date("run_started_at"))
          .write.mode("overwrite").partitionBy(RUN_DAY).options(**NOTICE_JSON)
-         .json(batch_folder(notices_root, batch_id)))
+         .json(batch_folder(spark, notices_root, batch_id)))
 
     writer = polls.writeStream.foreachBatch(each_batch).option("checkpointLocation",
                                                                 checkpoint)

@@ -7,9 +7,8 @@ prices every request against each listing whose marker it holds, one listing at
 time, and writes the rows to its own batch folder, overwritten if the batch is
 replayed after a crash. The markers of one micro-batch are a handful of rows (one
 per completed listing, capped by the source's ``maxFilesPerTrigger``), so they are
-the only rows the driver looks at. A batch that holds many listings (a backlog after
-an outage, or a source without a file cap) is priced in groups of
-``LISTINGS_PER_WRITE`` listings, so no single plan grows with the backlog.
+the only rows the driver looks at. However many a batch holds, they are
+written at once, so readers never see part of a batch.
 """
 
 from __future__ import annotations
@@ -22,11 +21,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spotflow.operators.catalog import scan_catalog
 from spotflow.operators.prices import WATCH_COLUMNS, watch_listing
-from spotflow.streaming.meter import (BATCH_COLUMN, DEFAULT_TRIGGER, batch_folder,
-                                      with_trigger)
+from spotflow.streaming.meter import DEFAULT_TRIGGER, batch_folder, with_trigger
 
 WATCH_TRIGGER = "60 seconds"
-LISTINGS_PER_WRITE = 16
 
 
 def watch_prices(markers: DataFrame, requests: DataFrame, pages: DataFrame, out_root: str,
@@ -43,18 +40,13 @@ def watch_prices(markers: DataFrame, requests: DataFrame, pages: DataFrame, out_
         # Instants travel as epoch microseconds, so no local time zone is involved.
         listings = (marks.select("snapshot_id", F.unix_micros("completed_at").alias("t"))
                     .orderBy("snapshot_id").collect())
-        # The first group replaces whatever a crashed attempt of this batch left; the
-        # groups are cut in snapshot order, so a replay writes the same rows.
-        for start in range(0, len(listings), LISTINGS_PER_WRITE):
-            group = listings[start:start + LISTINGS_PER_WRITE]
-            items = scan_catalog(
-                pages, marks.where(F.col("snapshot_id").isin([m["snapshot_id"] for m in group])))
-            priced = [watch_listing(requests, items, m["snapshot_id"],
-                                    F.timestamp_micros(F.lit(m["t"])))
-                      for m in group]
-            (reduce(DataFrame.unionByName, priced).write
-             .mode("overwrite" if start == 0 else "append")
-             .parquet(batch_folder(out_root, batch_id)))
+        if not listings:
+            return
+        items = scan_catalog(pages, marks)
+        priced = [watch_listing(requests, items, m["snapshot_id"], F.timestamp_micros(F.lit(m["t"])))
+                  for m in listings]
+        (reduce(DataFrame.unionByName, priced).write.mode("overwrite")
+         .parquet(batch_folder(batch.sparkSession, out_root, batch_id)))
 
     writer = markers.writeStream.foreachBatch(each_batch).option("checkpointLocation",
                                                                   checkpoint)
@@ -63,4 +55,4 @@ def watch_prices(markers: DataFrame, requests: DataFrame, pages: DataFrame, out_
 
 def read_watch(spark: SparkSession, out_root: str) -> DataFrame:
     """All watch rows written so far, one per listing and request."""
-    return spark.read.parquet(out_root).drop(BATCH_COLUMN).select(*WATCH_COLUMNS)
+    return spark.read.parquet(out_root).select(*WATCH_COLUMNS)

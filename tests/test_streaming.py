@@ -22,7 +22,8 @@ from spotflow.operators import fleet as FL
 from spotflow.operators import notices as N
 from spotflow.operators import prices as P
 from spotflow.operators import readings as R
-from spotflow.sources.meter_store import read_envelopes, read_readings
+from spotflow.sources.meter_store import (SEQUENCE_BLOCK, read_envelopes, read_readings,
+                                            supplier_layout)
 from spotflow.streaming import evictions as SE
 from spotflow.streaming import meter as SM
 from spotflow.streaming import prices as SP
@@ -204,7 +205,7 @@ def test_price_watch_reports_every_request_per_listing(spark, scratch_dir):
         == [(1, 2, 1)]
 
 
-def test_price_watch_backlog_is_priced_in_groups_and_replay_safe(spark, scratch_dir, monkeypatch):
+def test_price_watch_backlog_is_one_write_and_replay_safe(spark, scratch_dir):
     from tests.test_prices import catalog, item, requests
     pages, _ = catalog(spark, [(s, 0, T, None, [item("DS3 v2", "DS3 v2", 0.1 * s)])
                                for s in (1, 2, 3)], [])
@@ -214,8 +215,7 @@ def test_price_watch_backlog_is_priced_in_groups_and_replay_safe(spark, scratch_
         land(spark, [(s, T + dt.timedelta(hours=s), 1)], folder, schema)
     reqs = requests(spark, [(1, T, None, None, None), (2, T, "nothing", None, None)])
     out, ckpt = f"{scratch_dir}/watch", f"{scratch_dir}/ckpt"
-    monkeypatch.setattr(SP, "LISTINGS_PER_WRITE", 2)
-    # No file cap: the three listings arrive in one micro-batch, written as two groups.
+    # No file cap: the three listings arrive in one micro-batch.
     for _ in range(2):
         stream = spark.readStream.schema(schema).parquet(folder)
         drained(SP.watch_prices(stream, reqs, pages, out, ckpt, available_now=True))
@@ -223,3 +223,24 @@ def test_price_watch_backlog_is_priced_in_groups_and_replay_safe(spark, scratch_
     got = multiset(SP.read_watch(spark, out), ["snapshot_id", "request_id", "on_demand_price"])
     assert got == [(s, r, Decimal(f"0.{s}00000") if r == 1 else None)
                    for s in (1, 2, 3) for r in (1, 2)]
+
+
+def test_new_checkpoint_adds_to_stored_batches(spark, scratch_dir):
+    body = bytearray(b'{"MeterId":"m","SupplierId":"0001"}')
+    readings, parsed = f"{scratch_dir}/readings", f"{scratch_dir}/parsed"
+    for run in range(2):
+        land(spark, [(i, run, T, body) for i in range(5)], f"{scratch_dir}/in{run}", ENVELOPE)
+        stream = spark.readStream.schema(ENVELOPE).parquet(f"{scratch_dir}/in{run}")
+        drained(SM.ingest_fan_out(stream, readings, parsed, f"{scratch_dir}/ckpt{run}",
+                                  available_now=True))
+    assert SM.read_fanned_readings(spark, readings).count() == 10
+    assert spark.read.parquet(parsed).count() == 10
+
+
+def test_large_group_without_meter_is_written_by_several_tasks(spark):
+    rows = spark.range(40).select((F.col("id") * SEQUENCE_BLOCK).alias("seq_no"),
+                                  F.lit(None).cast("string").alias("SupplierId"),
+                                  F.lit(None).cast("string").alias("MeterId"))
+    laid = supplier_layout(rows)
+    assert laid.columns == ["SupplierId", "MeterId"]
+    assert laid.select(F.spark_partition_id()).distinct().count() > 1
