@@ -1,13 +1,14 @@
 """Removal of passages that an earlier document already has, exact to the word.
 
 A passage repeats when ``window`` consecutive words also stand in a document with a smaller
-id. The corpus is read in three steps, each of which shuffles only what the one before left:
+id. The corpus is read in four steps, each of which shuffles only what the one before left:
 
-1. Every window holds an *anchor*: its five-word run with the smallest hash. About one word
+1. A document whose words are those of an earlier one repeats as a whole; it is set aside.
+2. Every window holds an *anchor*: its five-word run with the smallest hash. About one word
    in five starts an anchor, and only anchors of two or more documents matter.
-2. Windows with such an anchor are confirmed: one that stands in several documents is a
+3. Windows with such an anchor are confirmed: one that stands in several documents is a
    recurring phrase, owned by the smallest id.
-3. All documents are searched for recurring phrases that an earlier document owns. Hits come
+4. All documents are searched for recurring phrases that an earlier document owns. Hits come
    back as word positions, and the covered words are left out.
 """
 
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +38,39 @@ def anchors(hashes: np.ndarray, window: int) -> np.ndarray:
     return np.minimum(runs[: len(runs) - (width - span)], runs[width - span :])
 
 
+def whole_hash(hashes: np.ndarray) -> int:
+    """A 64-bit hash of all words in their order."""
+    return xxhash.xxh3_64_intdigest(hashes.tobytes())
+
+
+def _wholes(docs: DataFrame, window: int) -> DataFrame:
+    """(id, n, whole) of the documents that are long enough to repeat."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(len(h), whole_hash(h)) for h in map(word_hashes, utf8(batch.column(1)))]
+            sizes, wholes = np.array(found, np.uint64).reshape(-1, 2).T
+            rows = pa.record_batch([batch.column(0), sizes.view(np.int64), wholes.view(np.int64)], ["id", "n", "whole"])
+            yield rows.filter(pa.array(sizes >= window))
+
+    return docs.mapInArrow(run, "id long, n long, whole long")
+
+
+def _part(docs: DataFrame, window: int, copied: KeyFilter, there: bool) -> DataFrame:
+    """The documents (id, text, whole) whose words may, or can't, be those of another one."""
+    known = docs.sparkSession.sparkContext.broadcast(copied)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = [word_hashes(text) for text in utf8(batch.column(1))]
+            wholes = np.fromiter(map(whole_hash, hashes), np.uint64, len(hashes))
+            long = np.array([len(h) >= window for h in hashes], bool)
+            rows = pa.record_batch([*batch.columns, wholes.view(np.int64)], ["id", "text", "whole"])
+            yield rows.filter(pa.array((known.value.hits(wholes) & long) == there))
+
+    return docs.mapInArrow(run, "id long, text string, whole long")
+
+
 def _anchor_rows(docs: DataFrame, window: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,8 +145,15 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     are ignored.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    named = docs.where("id is not null")
     several = [F.min("id").alias("owner"), F.max("id").alias("last")]
+    wholes = stored(_wholes(docs.where("id is not null"), window))
+    groups = stored(wholes.groupBy("whole").agg(*several).where("owner < last"))
+    copies = stored(wholes.join(groups, "whole").where("id > owner").select("id", "whole", "n"))
+    copied = KeyFilter(groups, "whole")
+    owners = _part(docs, window, copied, True).join(copies, ["id", "whole"], "left_anti")
+    docs = _part(docs, window, copied, False).unionByName(stored(owners)).select("id", "text")
+
+    named = docs.where("id is not null")
     shared = _anchor_rows(named, window).groupBy("key").agg(*several).where("owner < last")
     found = stored(_window_rows(named, window, KeyFilter(shared, "key")))
     phrases = found.groupBy("key").agg(*several).where("owner < last")
@@ -130,4 +172,6 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     # only documents with hits are shuffled to meet them
     rows = part(True).join(hits, "id", "left").unionByName(part(False).withColumn("hits", F.lit(None).cast("array<long>")))
-    return _kept(rows, window).toDF(id_column, "n_words", "n_removed", "kept_sha256", "kept")
+    nothing = F.lit("")
+    gone = copies.select("id", "n", F.col("n").alias("gone"), F.sha2(nothing, 256).alias("sha"), nothing.alias("kept"))
+    return _kept(rows, window).unionByName(gone).toDF(id_column, "n_words", "n_removed", "kept_sha256", "kept")
