@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spotflow.llm.texts import KeyFilter, distinct, stored, utf8, windows, word_hashes
+from spotflow.llm.texts import KeyFilter, distinct, slices, stored, utf8, windows, word_hashes
 
 #: A shingle in more documents than this ranks behind all rarer ones.
 COMMON = 16
@@ -72,7 +72,7 @@ def _sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Per document: its set's size, hash and parities, and the first shingles by hash."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sizes, nodes, marks, keys = [], [], [], []
             for text in utf8(batch.column(1)):
                 found = shingle_set(text, words)
@@ -99,7 +99,7 @@ def _regions(docs: DataFrame, common: KeyFilter, words: int, percent: int) -> Da
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             keys, nodes, sizes = [], [], []
             for text in utf8(batch.column(1)):
                 found = shingle_set(text, words)
@@ -274,7 +274,7 @@ def _links(docs: DataFrame, pairs: DataFrame, firsts: DataFrame, words: int, per
     needed = docs.sparkSession.sparkContext.broadcast(KeyFilter(wanted, F.xxhash64("id")))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             batch = batch.filter(pa.array(needed.value.hits(np.asarray(batch.column(2)).view(np.uint64))))
             found = [shingle_set(text, words) for text in utf8(batch.column(1))]
             rows = [pa.array(map(set_hash, found), pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())]

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spotflow.llm.texts import KeyFilter, distinct, stored, utf8, windows, word_hashes
+from spotflow.llm.texts import KeyFilter, distinct, slices, stored, utf8, windows, word_hashes
 
 ANCHOR = 5
 
@@ -47,7 +47,7 @@ def _wholes(docs: DataFrame, window: int) -> DataFrame:
     """(id, n, whole) of the documents that are long enough to repeat."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [(len(h), whole_hash(h)) for h in map(word_hashes, utf8(batch.column(1)))]
             sizes, wholes = np.array(found, np.uint64).reshape(-1, 2).T
             rows = pa.record_batch([batch.column(0), sizes.view(np.int64), wholes.view(np.int64)], ["id", "n", "whole"])
@@ -61,7 +61,7 @@ def _part(docs: DataFrame, window: int, copied: KeyFilter, there: bool) -> DataF
     known = docs.sparkSession.sparkContext.broadcast(copied)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             hashes = [word_hashes(text) for text in utf8(batch.column(1))]
             wholes = np.fromiter(map(whole_hash, hashes), np.uint64, len(hashes))
             long = np.array([len(h) >= window for h in hashes], bool)
@@ -73,7 +73,7 @@ def _part(docs: DataFrame, window: int, copied: KeyFilter, there: bool) -> DataF
 
 def _anchor_rows(docs: DataFrame, window: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [
                 distinct(anchors(hashes, window)) if len(hashes) >= window else hashes[:0]
                 for hashes in map(word_hashes, utf8(batch.column(1)))
@@ -89,7 +89,7 @@ def _window_rows(docs: DataFrame, window: int, shared: KeyFilter) -> DataFrame:
     known = docs.sparkSession.sparkContext.broadcast(shared)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             keys, places = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
             for text in utf8(batch.column(1)):
                 hashes = word_hashes(text)
@@ -110,7 +110,7 @@ def _kept(docs: DataFrame, window: int) -> DataFrame:
     """The documents (id, text, hits) without the words covered by a hit."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             counts, removed, texts, digests = [], [], [], []
             for text, hits in zip(utf8(batch.column(1)), batch.column(2), strict=True):
                 words = text.split()

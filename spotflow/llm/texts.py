@@ -41,6 +41,13 @@ BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
 POWERS, INVERSES = _powers(BASE), _powers(pow(BASE, -1, 1 << 64))
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of a few rows, so that what is made from texts stays small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def utf8(column: pa.Array) -> Iterator[bytes]:
     """The column's texts as bytes, one at a time; null counts as empty."""
     for text in column.cast(pa.large_binary()):
