@@ -20,7 +20,7 @@ PLAIN = bytes(
     for c in range(256)
 )
 #: Texts are hashed in pieces of about so many bytes, cut between words.
-PIECE = 1 << 19
+PIECE = 1 << 16
 BASE = 0x9E3779B97F4A7C15
 
 
