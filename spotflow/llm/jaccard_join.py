@@ -32,7 +32,7 @@ from spotflow.llm.texts import KeyFilter, distinct, slices, stored, utf8, window
 #: A shingle in more documents than this ranks behind all rarer ones.
 COMMON = 16
 #: Regions up to this many documents are compared in full at once.
-SMALL = 16
+SMALL = 8
 #: Documents of a large region that are compared with each other in one go.
 BLOCK = 4096
 

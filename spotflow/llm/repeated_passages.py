@@ -4,8 +4,8 @@ A passage repeats when ``window`` consecutive words also stand in a document wit
 id. The corpus is read in four steps, each of which shuffles only what the one before left:
 
 1. A document whose words are those of an earlier one repeats as a whole; it is set aside.
-2. Every window holds an *anchor*: its five-word run with the smallest hash. About one word
-   in five starts an anchor, and only anchors of two or more documents matter.
+2. Every window holds an *anchor*: its eight-word run with the smallest hash. Two words in seven
+   start an anchor, and only anchors of two or more documents matter.
 3. Windows with such an anchor are confirmed: one that stands in several documents is a
    recurring phrase, owned by the smallest id.
 4. All documents are searched for recurring phrases that an earlier document owns. Hits come
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from spotflow.llm.texts import KeyFilter, distinct, slices, stored, utf8, windows, word_hashes
 
-ANCHOR = 5
+ANCHOR = 8
 
 
 def anchors(hashes: np.ndarray, window: int) -> np.ndarray:
