@@ -14,6 +14,7 @@ from spotflow.operators import catalog as C
 from spotflow.operators import prices as P
 from spotflow.sources.tables import read_table
 from spotflow.sources.price_files import read_price_matrix_csv, write_price_matrix_csv
+from spotflow.sources.price_responses import response_items, unusable_responses
 from spotflow.session import scratch_path
 
 PAGES, MARKERS, REQUESTS, REGIONS = ("price_pages", "snapshot_markers", "price_requests",
@@ -33,6 +34,13 @@ def price_catalog_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.scan_catalog(*_pages_markers(spark, base_dir))
 
 
+def price_responses_load(spark: SparkSession, base_dir: str, unusable: str | None = None) -> DataFrame:
+    """Every item of the saved price responses; unusable responses are written to a path."""
+    responses = read_table(spark, base_dir, "price_responses")
+    unusable_responses(responses).write.parquet(unusable or scratch_path(spark, "unusable-responses"))
+    return response_items(responses)
+
+
 def catalog_snapshot_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Completeness, repeated pages and item counts per listing."""
     return C.snapshot_audit(*_pages_markers(spark, base_dir))
