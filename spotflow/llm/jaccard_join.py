@@ -35,6 +35,8 @@ COMMON = 16
 SMALL = 8
 #: Documents of a large region that are compared with each other in one go.
 BLOCK = 4096
+#: Of a document's large regions, so many are remembered to tell where a pair has met before.
+REMEMBERED = 32
 
 
 def shingle_set(text: bytes, words: int) -> np.ndarray:
@@ -213,27 +215,35 @@ def _across(large: DataFrame, percent: int) -> DataFrame:
 
     A region is dealt into blocks of about ``BLOCK`` documents, and each two blocks meet in a
     group of their own, so no task holds a region and no pair leaves it unless it may link.
+    Near copies share many regions. A pair is left to an earlier region if both documents
+    remember it; any that still leaves several regions is only repeated.
     """
     blocks = F.ceil(F.col("many") / BLOCK)
     own = F.pmod(F.xxhash64("node"), blocks)
     rows = large.select("*", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other"))
     one, two = F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two")
     side = (F.col("own") > F.col("other")).cast("long").alias("side")
-    rows = rows.select("key", one, two, side, "node", "component", "n", "marks")
+    earlier = F.filter("regions", lambda region: region < F.col("key")).alias("earlier")
+    rows = rows.select("key", one, two, side, "node", "component", "n", "marks", earlier)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest, data = np.empty((7, 0), np.int64), []
+        rest, marks, earlier = np.empty((7, 0), np.int64), [], []
         for batch in itertools.chain(batches, [None]):
             if batch is not None:
                 rest = np.concatenate((rest, [np.asarray(c) for c in batch.columns[:7]]), axis=1)
-                data += batch.column(7).to_pylist()
+                marks += batch.column(7).to_pylist()
+                earlier += map(frozenset, batch.column(8).to_pylist())
             new = np.flatnonzero((rest[:3, 1:] != rest[:3, :-1]).any(axis=0)) + 1
             ends = new.tolist() + ([rest.shape[1]] if batch is None and rest.shape[1] else [])
             found, start = [np.empty((2, 0), np.int64)], 0
             for end in ends:
-                found += _near_in_block(rest[2:, start:end], data[start:end], bool(rest[1, start] == rest[2, start]), percent)
+                alone = bool(rest[1, start] == rest[2, start])
+                for i, near in _near_in_block(rest[2:, start:end], marks[start:end], alone, percent):
+                    i, near = start + i, [start + j for j in near.tolist()]
+                    near = [j for j in near if earlier[i].isdisjoint(earlier[j])]
+                    found.append(np.stack((np.full(len(near), rest[4, i]), rest[4, near])))
                 start = end
-            rest, data = rest[:, start:], data[start:]
+            rest, marks, earlier = rest[:, start:], marks[start:], earlier[start:]
             left, right = np.sort(np.concatenate(found, axis=1), axis=0)
             yield pa.record_batch([left, right], ["left", "right"])
 
@@ -241,11 +251,15 @@ def _across(large: DataFrame, percent: int) -> DataFrame:
     return dealt.mapInArrow(run, "left long, right long")
 
 
-def _near_in_block(rows: np.ndarray, marks: list[bytes], alone: bool, percent: int) -> list[np.ndarray]:
-    """Node pairs whose sizes and parities allow a link. Rows: two, side, node, component, n."""
-    _, side, node, component, n = rows
+def _near_in_block(
+    rows: np.ndarray, marks: list[bytes], alone: bool, percent: int
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Places of a document and of those whose sizes and parities allow a link with it.
+
+    Rows: two, side, node, component, n.
+    """
+    _, side, _, component, n = rows
     lengths = np.array([len(m) for m in marks])
-    found = []
     for size in np.unique(lengths).tolist():
         # documents of fitting sizes have as many parities, or twice as many, which fold
         at = np.flatnonzero((lengths == size) | (lengths == 2 * size))
@@ -262,9 +276,7 @@ def _near_in_block(rows: np.ndarray, marks: list[bytes], alone: bool, percent: i
             chosen = np.flatnonzero(fits)
             if len(chosen):
                 apart = np.bitwise_count(table[chosen] ^ table[row]).sum(axis=1, dtype=np.int64)
-                near = at[chosen[(100 + percent) * apart <= (100 - percent) * (n[at[chosen]] + n[i])]]
-                found.append(np.stack((np.full(len(near), node[i]), node[near])))
-    return found
+                yield i, at[chosen[(100 + percent) * apart <= (100 - percent) * (n[at[chosen]] + n[i])]]
 
 
 def _links(docs: DataFrame, pairs: DataFrame, firsts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -347,7 +359,10 @@ def jaccard_join(
     large = large.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     spans = [F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("many")]
     mixed = large.groupBy("key").agg(*spans).where("low < high").select("key", "many")
-    large = large.join(mixed, "key").join(firsts.select("node", "n", "marks"), "node")
+    large = stored(large.join(mixed, "key"))
+    remembered = F.slice(F.array_sort(F.collect_list("key")), 1, REMEMBERED).alias("regions")
+    large = large.join(large.groupBy("node").agg(remembered), "node")
+    large = large.join(firsts.select("node", "n", "marks"), "node")
     rest = _across(large, percent).distinct().join(pairs, ["left", "right"], "left_anti")
     rest = stored(rest)
     if not rest.isEmpty():

@@ -40,8 +40,9 @@ def made_up_rows(seed, copies):
     return rows + [(10_000, None), (10_001, ""), (10_002, " \n\t"), (10_003, "one"), (10_004, "ONE"), (10_005, "é É")]
 
 
-@pytest.mark.parametrize(("seed", "common", "block"), [(1, 16, 4096), (2, 2, 7)])
-def test_components_match_all_pairs(spark, monkeypatch, seed, common, block):
+@pytest.mark.parametrize(("seed", "common", "block", "remembered"), [(1, 16, 4096, 32), (2, 2, 7, 2)])
+def test_components_match_all_pairs(spark, monkeypatch, seed, common, block, remembered):
+    monkeypatch.setattr(jj, "REMEMBERED", remembered)
     monkeypatch.setattr(jj, "SMALL", 4)
     monkeypatch.setattr(jj, "BLOCK", block)
     monkeypatch.setattr(jj, "COMMON", common)
