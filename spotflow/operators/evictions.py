@@ -166,12 +166,36 @@ def uptime_sessions(polls: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
     the VM-day and, for runs before the day's first opening, carried from earlier days
     by a window over one row per VM-day. No window holds a VM's whole history.
     """
-    o = _ordered_runs(polls)
-    starts = (F.col("prev_start").isNull()
-              | ((F.unix_micros("run_started_at") - F.unix_micros("prev_start"))
-                 > gap_seconds * 1_000_000)
-              | F.coalesce(F.col("prev_evicted"), F.lit(False)))
-    opened = o.withColumn("opening", F.when(starts, F.col("run_started_at")))
+    starts = _after_silence(gap_seconds) | F.coalesce(F.col("prev_evicted"), F.lit(False))
+    return (_by_opening(_ordered_runs(polls), starts).groupBy("vm_id", "session_key")
+            .agg(F.min("run_started_at").alias("session_start"),
+                 F.max("run_started_at").alias("session_end"),
+                 F.count(F.lit(1)).alias("runs"),
+                 F.max_by("evicted", "run_started_at").alias("ended_by_eviction"))
+            .drop("session_key"))
+
+
+def eviction_runs(polls: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Runs that saw a preemption, with the VM's next run and a key shared by repeated reports.
+
+    A run repeats the report before it when that one came from the VM's previous run, at most
+    ``gap_seconds`` earlier. ``session_key`` is the start of the first run to report.
+    """
+    starts = (F.col("evicted") & (_after_silence(gap_seconds)
+                                  | ~F.coalesce(F.col("prev_evicted"), F.lit(False))))
+    return (_by_opening(_ordered_runs(polls), starts).where("evicted")
+            .select(*RUN, "next_start", "session_key"))
+
+
+def _after_silence(gap_seconds: int) -> Column:
+    return (F.col("prev_start").isNull()
+            | ((F.unix_micros("run_started_at") - F.unix_micros("prev_start"))
+               > gap_seconds * 1_000_000))
+
+
+def _by_opening(ordered: DataFrame, starts: Column) -> DataFrame:
+    """The runs with ``session_key``: the VM's latest run up to this one for which ``starts``."""
+    opened = ordered.withColumn("opening", F.when(starts, F.col("run_started_at")))
     w = (Window.partitionBy("vm_id", "slot").orderBy("run_started_at")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     keyed = opened.withColumn("in_slot_key", F.max("opening").over(w))
@@ -183,12 +207,6 @@ def uptime_sessions(polls: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
                                F.max("slot_opening").over(wb).alias("carried_key"))
     carried = carried.withColumnRenamed("c_vm_id", "vm_id").withColumnRenamed("c_slot", "slot")
     j = keyed.alias("k").join(carried.alias("c"), _same_slot(keyed, carried))
-    sessions = j.select(
-        F.col("k.vm_id").alias("vm_id"), "run_started_at", "evicted",
+    return j.select(
+        F.col("k.vm_id").alias("vm_id"), "run_started_at", "evicted", "next_start",
         F.coalesce(F.col("in_slot_key"), F.col("carried_key")).alias("session_key"))
-    return (sessions.groupBy("vm_id", "session_key")
-            .agg(F.min("run_started_at").alias("session_start"),
-                 F.max("run_started_at").alias("session_end"),
-                 F.count(F.lit(1)).alias("runs"),
-                 F.max_by("evicted", "run_started_at").alias("ended_by_eviction"))
-            .drop("session_key"))

@@ -103,14 +103,17 @@ def posted_fields(posts: DataFrame) -> DataFrame:
                         json_string_field(v, "rgname").alias("rgname"))
 
 
+def restart_posts(posts: DataFrame) -> DataFrame:
+    """Posts that ask for a restart: both ``name`` and ``rgname`` are non-empty strings."""
+    return posted_fields(posts).where(nonblank(F.col("name")) & nonblank(F.col("rgname")))
+
+
 def restart_requests(posts: DataFrame) -> DataFrame:
-    """The restart to request per post: both ``name`` and ``rgname`` non-empty strings.
+    """The restart to request per post.
 
     No deduplication: a VM noticed twice is asked to restart twice.
     """
-    f = posted_fields(posts)
-    return (f.where(nonblank(F.col("name")) & nonblank(F.col("rgname")))
-            .select("post_id", "rgname", "name"))
+    return restart_posts(posts).select("post_id", "rgname", "name")
 
 
 def ack_daily(posts: DataFrame) -> DataFrame:

@@ -9,11 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from datetime import datetime, timezone
+
 from spotflow.operators import evictions as E
 from spotflow.operators import fleet as FL
 from spotflow.operators import notices as N
 from spotflow.operators import risk as R
-from spotflow.plans.prices import vm_size_prices
+from spotflow.operators.chargeback import daily_chargeback
+from spotflow.operators.placement import fallback_plan
+from spotflow.operators.recovery import recovery
+from spotflow.plans.prices import MARKERS, vm_size_price_history, vm_size_prices
 from spotflow.session import scratch_path
 from spotflow.sources.tables import read_table
 
@@ -105,6 +110,33 @@ def eviction_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.eviction_risk(E.runs(_polls(spark, base_dir)), vm_identity(spark, base_dir))
 
 
+HOLDOUT_FROM = datetime(2026, 3, 22, tzinfo=timezone.utc)
+
+
+def eviction_risk_model_holdout(spark: SparkSession, base_dir: str,
+                                split: datetime = HOLDOUT_FROM) -> DataFrame:
+    """The risk model trained on runs before ``split`` and scored on all later ones."""
+    return R.holdout_loss(E.runs(_polls(spark, base_dir)), vm_identity(spark, base_dir), split)
+
+
+def eviction_fallback_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per region and size in the fleet, what to start after an eviction."""
+    return fallback_plan(E.runs(_polls(spark, base_dir)), vm_identity(spark, base_dir),
+                         vm_size_prices(spark, base_dir))
+
+
+def eviction_recovery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every eviction with its restart request, the VM's return and its downtime."""
+    return recovery(_polls(spark, base_dir), vm_identity(spark, base_dir), _posts(spark, base_dir))
+
+
+def fleet_daily_chargeback(spark: SparkSession, base_dir: str) -> DataFrame:
+    """VM minutes and their cost per day and resource group, at the prices of their time."""
+    return daily_chargeback(E.runs(_polls(spark, base_dir)), _metadata(spark, base_dir),
+                            vm_size_price_history(spark, base_dir),
+                            read_table(spark, base_dir, MARKERS))
+
+
 # ------------------------------------------------------------------ notices
 
 def notices(spark: SparkSession, base_dir: str) -> DataFrame:
