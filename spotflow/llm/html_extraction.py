@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import random
 import re
+from bisect import bisect
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import cache
@@ -27,8 +28,10 @@ TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>"']|"[^"]*+"|'[^']*+')*+|[^>]*+)>""", re.S
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-#: Elements whose content is never text of the page.
-HIDDEN = {"script", "style", "template", "noscript", "textarea", "title", "iframe", "svg", "select", "button", "object"}
+#: Elements that hold no tags and whose content is never text of the page.
+RAW = {"script", "style", "textarea", "title"}
+#: Other elements whose content is left out.
+HIDDEN = {"template", "noscript", "iframe", "svg", "select", "button", "object"}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark",
     "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "br", "img", "input",
@@ -38,6 +41,8 @@ EMPTY = {"br", "img", "input", "hr", "meta", "link", "wbr", "area", "base", "col
 CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 #: Elements in which a new paragraph or item leaves outer ones open.
 FENCES = {"ul", "ol", "dl", "table", "div", "article", "section", "aside", "nav", "header", "footer", "main", "form", "blockquote", "body"}
+#: Start tags that end a hidden element without an end tag.
+BREAKS = {*FENCES, *CLOSING, "h1", "h2", "h3", "h4", "h5", "h6", "pre", "figure", "hr", "address", "details", "fieldset"}
 
 
 class Block(NamedTuple):
@@ -48,12 +53,60 @@ class Block(NamedTuple):
     linked: float
 
 
+def after_raw(html: str, name: str, at: int) -> int:
+    """Where the page goes on after a raw element whose content starts at ``at``."""
+    end = re.compile(rf"</{name}\b[^>]*>", re.I).search(html, at)
+    return end.end() if end else len(html)
+
+
+def hidden_ends(html: str) -> dict[int, int]:
+    """Where each hidden element ends, by where it starts.
+
+    That is after its end tag. An element that has none before its parent closes ends there, or
+    already where a paragraph, heading or container starts, so that it hides no article.
+    """
+    ends: dict[int, int] = {}
+    opened: list[tuple[str, int]] = []
+    many: dict[str, int] = defaultdict(int)  # open elements by name
+    breaks: list[int] = []
+    at = 0
+
+    def close(place: int, parent_end: int) -> None:
+        for name, start in opened[place:]:
+            many[name] -= 1
+            if name in HIDDEN:
+                following = bisect(breaks, start)
+                ends[start] = breaks[following] if following < len(breaks) else parent_end
+        del opened[place:]
+
+    while tag := TAG.search(html, at):
+        at = tag.end()
+        name = (tag[2] or "").lower()
+        if tag[1]:
+            if many[name]:
+                place = next(i for i in range(len(opened) - 1, -1, -1) if opened[i][0] == name)
+                start = opened[place][1]
+                close(place, tag.start())
+                if name in HIDDEN:
+                    ends[start] = tag.end()
+        elif name in RAW:
+            at = after_raw(html, name, at)
+        elif name and name not in EMPTY and not tag[3].endswith("/"):
+            if name in BREAKS:
+                breaks.append(tag.start())
+            opened.append((name, tag.start()))
+            many[name] += 1
+    close(0, len(html))
+    return ends
+
+
 def leaf_blocks(html: str) -> list[Block]:
     """The page's leaf blocks in order, without empty ones.
 
     Character references are decoded and white space becomes one space. Tags that are cut off
     at the end of the page are left out.
     """
+    ends: dict[int, int] | None = None
     blocks: list[Block] = []
     opened: list[tuple[str, tuple[str, ...]]] = []
     parts: list[str] = []
@@ -82,9 +135,13 @@ def leaf_blocks(html: str) -> list[Block]:
         closing, name = tag[1], (tag[2] or "").lower()
         if not name:
             continue
-        if name in HIDDEN and not closing:
-            end = re.compile(rf"</{name}\b[^>]*>", re.I).search(html, at)
-            at = end.end() if end else len(html)
+        if name in RAW and not closing:
+            at = after_raw(html, name, at)
+            continue
+        if name in HIDDEN:
+            if not closing and not tag[3].endswith("/"):
+                ends = hidden_ends(html) if ends is None else ends
+                at = ends[tag.start()]
             continue
         if name not in INLINE:
             flush()

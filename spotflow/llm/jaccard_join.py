@@ -343,7 +343,16 @@ def jaccard_join(
     ``words`` words is one shingle. Repeated rows stay, in one component. A null id stays null
     and is never a component's id while another id is there. Other columns are ignored.
     """
-    docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    found = _grouped(docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")), words, percent)
+    return found.select(
+        F.col("id").alias(id_column),
+        F.col("n").alias("n_shingles"),
+        F.coalesce("first.id", "id").alias("component_id"),
+    )
+
+
+def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Per document (id, text): the id, its set's size and hash, and its component's first (id, node)."""
     sketches = stored(_sketches(docs, words, percent))
     full = sketches.where("n > 0")
     counts = full.select(F.explode("keys").alias("key")).groupBy("key").count().where(F.col("count") > COMMON)
@@ -369,26 +378,39 @@ def jaccard_join(
         groups = components(links.union(_links(docs, rest, firsts, words, percent)))
 
     named = firsts.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    smallest = named.groupBy("component").agg(F.min("id").alias("smallest"))
-    named = named.join(smallest, "component").select("node", "n", "smallest")
-    return sketches.join(named, ["node", "n"], "left").select(
-        F.col("id").alias(id_column),
-        F.col("n").alias("n_shingles"),
-        F.coalesce("smallest", "id").alias("component_id"),
-    )
+    first = F.min(F.when(F.col("id").isNotNull(), F.struct("id", "node"))).alias("first")
+    named = named.join(named.groupBy("component").agg(first), "component").select("node", "n", "first")
+    return sketches.join(named, ["node", "n"], "left").select("id", "n", "node", "first")
+
+
+def _with_nodes(docs: DataFrame, words: int) -> DataFrame:
+    """The documents as ``row``, with their id and set hash; the hash is null without words."""
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("id"), "text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            found = [shingle_set(text, words) for text in utf8(batch.column(2))]
+            nodes = pa.array([set_hash(x) if len(x) else None for x in found], pa.int64())
+            yield pa.record_batch([batch.column(0), batch.column(1), nodes], ["row", "id", "node"])
 
+    return rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, id long, node long")
 
 
 def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without near copies: of each component, the one with the smallest id.
+    """The documents without near copies: of each component, one with the smallest id.
 
-    Of rows that repeat an id one stays. Documents without words or id stay. All columns stay.
+    Rows that share an id are told apart by their texts' shingles, so each stays unless it is a
+    near copy. Documents without words or id stay. All columns stay.
     """
-    found = stored(jaccard_join(docs, words=words, percent=percent))
-    copies = found.where("component_id <> doc_id").select("doc_id").distinct()
-    single = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
-    again = stored(found.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"))
+    found = _grouped(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), words, percent)
+    stays = F.expr("n = 0 or id is null or first is null or (first.id = id and first.node = node)")
+    found = stored(found.select("id", "n", "node", stays.alias("stays")))
+    copies = found.where("not stays").select(F.col("id").alias("doc_id")).distinct()
+    again = stored(found.where("id is not null").groupBy(F.col("id").alias("doc_id")).count().where("count > 1").select("doc_id"))
     if again.isEmpty():
-        return single
-    repeated = single.join(again, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
-    return single.join(again, "doc_id", "left_anti").select(*docs.columns).union(repeated)
+        return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    single = docs.join(copies.union(again), "doc_id", "left_anti").select(*docs.columns)
+    repeated = _with_nodes(docs.join(again, "doc_id", "left_semi").select(*docs.columns), words)
+    firsts = found.where("stays and n > 0").select("id", "node").distinct()
+    one = repeated.join(firsts, ["id", "node"], "left_semi").dropDuplicates(["id", "node"])
+    return single.union(one.union(repeated.select(*one.columns).where("node is null")).select("row.*"))

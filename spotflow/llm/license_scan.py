@@ -22,8 +22,8 @@ from spotflow.llm.texts import PLAIN, utf8
 #: Phrases that are always reported, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: One family a line: label; keyword; names (regular expressions); versions. A family with
-#: versions gives a rule for each name and version, and all give one for each bare name.
+#: One family a line: label; keyword; names (regular expressions); versions. The keyword is a
+#: word of every text that any of the names matches. A family with versions gives a rule for each name and version, and all give one for each bare name.
 FAMILIES = """
 apache; apache; apache( software)? license; 1 0, 1 1, 2 0
 gpl; gnu; gnu general public license, gnu gpl; 1, 2, 3, 2 0, 3 0
@@ -47,7 +47,8 @@ osl; open; open software license; 1 0, 1 1, 2 0, 2 1, 3 0
 afl; academic; academic free license; 1 1, 1 2, 2 0, 2 1, 3 0
 artistic; artistic; (perl )?artistic license; 1 0, 2 0
 lppl; latex; latex project public license; 1 0, 1 1, 1 2, 1 3
-python; python; python software foundation license, psf license; 2, 2 0
+python; python; python software foundation license; 2, 2 0
+python; psf; psf license; 2, 2 0
 zpl; zope; zope public license; 1 1, 2 0, 2 1
 php; php; php license; 3 0, 3 01
 boost; boost; boost software license; 1 0
@@ -68,7 +69,8 @@ wtfpl; wtfpl; wtfpl; 1, 2
 unlicense; unlicense; unlicense, the unlicense
 ncsa; illinois; university of illinois( ncsa)? open source license
 cc0; cc0; cc0; 1 0
-cc0; universal; cc zero, creative commons zero, cc0 1 0 universal
+cc0; cc0; cc0 1 0 universal
+cc0; zero; cc zero, creative commons zero
 cc-by-nc-nd; cc; cc by nc nd; 1 0, 2 0, 2 5, 3 0, 4 0
 cc-by-nc-sa; cc; cc by nc sa; 1 0, 2 0, 2 5, 3 0, 4 0
 cc-by-nc; cc; cc by nc; 1 0, 2 0, 2 5, 3 0, 4 0
@@ -87,7 +89,8 @@ bsd; redistributions; redistributions of source code must retain
 apache; unless; unless required by applicable law or agreed to in writing
 isc; purpose; permission to use copy modify and or distribute this software for any purpose
 proprietary; confidential; confidential and proprietary, proprietary and confidential
-proprietary; reproduced; (may|must) not be (copied|reproduced)( or (copied|reproduced|distributed))?
+proprietary; copied; (may|must) not be copied( or (copied|reproduced|distributed))?
+proprietary; reproduced; (may|must) not be reproduced( or (copied|reproduced|distributed))?
 proprietary; permission; without( the)?( prior)?( written)? permission of the (author|publisher|copyright (owner|holder))
 """
 

@@ -19,8 +19,8 @@ PLAIN = bytes(
     c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32
     for c in range(256)
 )
-#: Texts are hashed in pieces of about so many bytes, cut between words.
-PIECE = 1 << 16
+#: Texts are hashed in pieces of so many bytes; a word may go on from one piece to the next.
+PIECE = 1 << 17
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -31,7 +31,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 def _powers(base: int) -> np.ndarray:
-    factors = np.full(2 * PIECE, base, np.uint64)
+    factors = np.full(PIECE, base, np.uint64)
     factors[0] = 1
     return np.cumprod(factors)
 
@@ -54,30 +54,28 @@ def utf8(column: pa.Array) -> Iterator[bytes]:
         yield text.as_py() or b""
 
 
-def _pieces(text: bytes) -> Iterator[bytes]:
-    """The text in pieces cut at white space; a longer word stays whole up to twice a piece."""
-    at = 0
-    while len(text) - at > 2 * PIECE:
-        end = max(text.rfind(b, at + 1, at + 2 * PIECE) for b in (b" ", b"\n", b"\t"))
-        end = end if end > at else at + 2 * PIECE
-        yield text[at:end]
-        at = end
-    yield text[at:] if at else text
-
-
 def word_hashes(text: bytes) -> np.ndarray:
     """A 64-bit hash of each word; blanks are space, \\t, \\n, \\v, \\f and \\r."""
-    found = []
-    for piece in _pieces(text):
-        codes = np.frombuffer(piece, np.uint8)
+    found = [np.empty(0, np.uint64)]
+    begun = None  # where a word starts that the piece before left unfinished
+    for at in range(0, len(text), PIECE):
+        codes = np.frombuffer(text, np.uint8, min(PIECE, len(text) - at), at)
         inside = np.zeros(len(codes) + 2, bool)
         inside[1:-1] = IN_WORD[codes]
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         sums = np.zeros(len(codes) + 1, np.uint64)
         np.cumsum(BYTE_VALUES[codes] * POWERS[: len(codes)], out=sums[1:])
         starts, ends = edges[::2], edges[1::2]
-        found.append(mixed((sums[ends] - sums[starts]) * INVERSES[starts]))
-    return found[0] if len(found) == 1 else np.concatenate(found)
+        words = (sums[ends] - sums[starts]) * INVERSES[starts]
+        if begun is not None and inside[1]:
+            found[-1][-1:] += words[:1] * np.uint64(pow(BASE, at - begun, 1 << 64))
+            starts, words = starts[1:], words[1:]
+        if len(starts):
+            begun = at + int(starts[-1])
+            found.append(words)
+        if not inside[-2]:
+            begun = None
+    return mixed(found[-1] if len(found) <= 2 else np.concatenate(found))
 
 
 def distinct(values: np.ndarray) -> np.ndarray:

@@ -12,6 +12,19 @@ def test_leaf_blocks():
     assert leaf_blocks("") == [] == leaf_blocks("<p>") == leaf_blocks("<script>x")
 
 
+def test_hidden_elements_end():
+    texts = lambda html: [b.text for b in leaf_blocks(html)]
+    article = "<article><p>one</p><p>two <svg><title>t</title><path/></svg>words</p></article>"
+    shown = ["one", "two words"]
+    assert texts(f'<svg class="x"/>{article}<svg><text>t</text></svg>') == shown
+    assert texts(f"<button>Menu{article}") == shown
+    assert texts(f"<div><button>Menu</div>{article}<button>More</button>") == shown
+    assert texts(f"<select><option>a<option>b{article}") == shown
+    assert texts(f"<object><object><p>a</p></object><p>b</p></object>{article}") == shown
+    assert texts(f"<noscript><div><p>a</div></noscript>{article}<iframe src='x'>") == shown
+    assert texts("<p>a <button>b</p>c</button>") == ["a", "c"]
+
+
 def test_held_out_accuracy():
     right = total = 0
     for html, labels in labelled_pages(200, seed=99):

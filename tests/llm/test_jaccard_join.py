@@ -58,3 +58,13 @@ def test_empty_table(spark):
 def test_long_chain_is_one_component(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(200)], "left long, right long")
     assert {r.component for r in jj.components(chain).collect()} == {0}
+
+
+def test_rows_that_share_an_id_are_kept_by_their_texts(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    rows = [(1, a), (2, a), (2, b), (3, b.upper()), (3, c), (3, c), (4, ""), (4, None), (5, "x"), (5, "y"), (None, a), (6, f"{c} d")]
+    docs = spark.createDataFrame([(t, i, "x") for i, t in rows], "text string, doc_id long, node string")
+    kept = jj.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    expected = [(1, a), (2, b), (3, c), (4, ""), (4, None), (5, "x"), (5, "y"), (None, a)]
+    assert sorted(map(repr, ((r.doc_id, r.text) for r in kept.collect()))) == sorted(map(repr, expected))

@@ -34,3 +34,21 @@ def test_versions_suppress_bare_names():
 
 def test_there_are_hundreds_of_rules():
     assert sum(map(len, rules().values())) > 200
+
+
+def matches(pattern):
+    """All texts that a rule's names match: groups, options and letter choices written out."""
+    choice = re.search(r"\(([^()]*)\)(\??)|\[(\w+)\]|( )\?", pattern)
+    if not choice:
+        return {pattern}
+    options = list(choice[3] or []) or (choice[1] or choice[4]).split("|")
+    options += [""] * bool(choice[2] or choice[4])
+    return {text for x in options for text in matches(pattern[: choice.start()] + x + pattern[choice.end() :])}
+
+
+def test_each_match_alone_is_detected():
+    for rule in (rule for group in rules().values() for rule in group):
+        pattern = re.sub(r"\(\?(<=|=|!)[^)]*\)", "", rule.pattern.pattern.decode())
+        for text in matches(pattern):
+            assert rule.pattern.search(f" {text} ".encode()), text
+            assert rule.label in scan(text.encode())[5].split(","), text
