@@ -63,17 +63,21 @@ def hidden_ends(html: str) -> dict[int, int]:
     """Where each hidden element ends, by where it starts.
 
     That is after its end tag. An element that has none before its parent closes ends there, or
-    already where a paragraph, heading or container starts, so that it hides no article.
+    already where a paragraph, heading or container starts, so that it hides no article. Until
+    such a start, raw elements in an svg are ordinary ones: "<title/>" has no content there.
     """
     ends: dict[int, int] = {}
     opened: list[tuple[str, int]] = []
     many: dict[str, int] = defaultdict(int)  # open elements by name
     breaks: list[int] = []
+    drawings: list[int] = []  # where the open svg elements start
     at = 0
 
     def close(place: int, parent_end: int) -> None:
         for name, start in opened[place:]:
             many[name] -= 1
+            if name == "svg":
+                drawings.pop()
             if name in HIDDEN:
                 following = bisect(breaks, start)
                 ends[start] = breaks[following] if following < len(breaks) else parent_end
@@ -89,11 +93,13 @@ def hidden_ends(html: str) -> dict[int, int]:
                 close(place, tag.start())
                 if name in HIDDEN:
                     ends[start] = tag.end()
-        elif name in RAW:
+        elif name in RAW and not (drawings and drawings[-1] > max(breaks[-1:], default=-1)):
             at = after_raw(html, name, at)
         elif name and name not in EMPTY and not tag[3].endswith("/"):
             if name in BREAKS:
                 breaks.append(tag.start())
+            elif name == "svg":
+                drawings.append(tag.start())
             opened.append((name, tag.start()))
             many[name] += 1
     close(0, len(html))
@@ -203,7 +209,10 @@ class Field:
     def learn(self, blocks: list[set[str]], labels: list[int], rate: float) -> None:
         """One step up the gradient of the labels' log-likelihood (forward-backward)."""
         scores, steps = [self.score(f) for f in blocks], self.steps
-        add = lambda a, b: max(a, b) + math.log1p(math.exp(-abs(a - b)))
+
+        def add(a: float, b: float) -> float:
+            return max(a, b) + math.log1p(math.exp(-abs(a - b)))
+
         ahead, behind = [[0.0, scores[0]]], [[0.0, 0.0]]
         for score in scores[1:]:
             last = ahead[-1]
@@ -252,8 +261,10 @@ def labelled_pages(count: int, seed: int = 0) -> Iterator[tuple[str, list[int]]]
     rng = random.Random(seed)
     around, after, article, inside = ([p.strip() for p in re.split(r"[|\n]", x) if p.strip()] for x in (AROUND, AFTER, ARTICLE, INSIDE))
 
+    def words(n: int) -> str:
+        return " ".join("".join(rng.choices("aeiounrstlmd", k=rng.randrange(2, 9))) for _ in range(n)).capitalize()
+
     def filled(part: str) -> str:
-        words = lambda n: " ".join("".join(rng.choices("aeiounrstlmd", k=rng.randrange(2, 9))) for _ in range(n)).capitalize()
         part = re.sub("{text}", lambda _: words(int(rng.lognormvariate(2.5, 1)) + 1) + rng.choice("....!?") * (rng.random() < 0.9), part)
         part = re.sub("{short}", lambda _: words(rng.randrange(1, 6)), part)
         return re.sub("{links}", lambda _: "".join(f"<li><a href='/'>{words(rng.randrange(1, 4))}</a></li>" for _ in range(rng.randrange(2, 7))), part)

@@ -23,6 +23,9 @@ def test_hidden_elements_end():
     assert texts(f"<object><object><p>a</p></object><p>b</p></object>{article}") == shown
     assert texts(f"<noscript><div><p>a</div></noscript>{article}<iframe src='x'>") == shown
     assert texts("<p>a <button>b</p>c</button>") == ["a", "c"]
+    for empty in ("<title/>", "<style/>", "<script href='x'/>", "<title>t"):
+        assert texts(f"<svg>{empty}<path/></svg>{article}<style>p{{}}</style>") == shown
+    assert texts(f"<svg>{article}<script>'<!--'</script><button>a</button><p>b</p>") == [*shown, "b"]
 
 
 def test_held_out_accuracy():
