@@ -23,7 +23,8 @@ from spotflow.llm.texts import PLAIN, utf8
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
 #: One family a line: label; keyword; names (regular expressions); versions. The keyword is a
-#: word of every text that any of the names matches. A family with versions gives a rule for each name and version, and all give one for each bare name.
+#: word of every text that any of the names matches. A family with versions gives a rule for
+#: each name and version, and all give one for each bare name.
 FAMILIES = """
 apache; apache; apache( software)? license; 1 0, 1 1, 2 0
 gpl; gnu; gnu general public license, gnu gpl; 1, 2, 3, 2 0, 3 0
