@@ -2,8 +2,9 @@
 
 Fixed cutoffs reject one source's normal pages and pass another's junk. Here every text
 measure is summarised per language and source in a mergeable quantile sketch. Its quartiles
-give a fence that only clear outliers cross. Sketches of a language's sources merge into one
-for sources with few documents, and those into one for all.
+give a fence that only clear outliers cross. Sketches of a language's sources merge into one,
+and those into one for all. A source's quartiles are blended with its language's, and those
+with the ones for all; the more documents a group has, the more its own quartiles weigh.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ REPEAT_WINDOW = 8
 REACH = 6.0
 #: Ranges count as at least this wide, so that a uniform source doesn't reject small changes.
 LEAST_RANGE = {"mark_rate": 0.04, "capital_rate": 0.02, "dup_line_rate": 0.05}
-#: Sources with fewer documents than this use their language's sketch.
-LEAST_DOCUMENTS = 200
+#: With so many documents, a group's own quartiles count half and those of the wider group half.
+HALF_DOCUMENTS = 200
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 RATES = "mark_rate double, capital_rate double, dup_line_rate double"
 
@@ -47,7 +48,10 @@ def measures(text: bytes) -> tuple:
         np.add.at(change, at, 1)
         np.add.at(change, at + REPEAT_WINDOW, -1)
         repeated = int((np.cumsum(change[:-1]) > 0).sum())
-    count = lambda chosen: len(text) - len(text.translate(None, chosen))
+
+    def count(chosen: bytes) -> int:
+        return len(text) - len(text.translate(None, chosen))
+
     return (
         len(hashes), chars, count(SYMBOLS), copies, repeated,
         # a few marks or capitals are normal in texts of any length
@@ -80,22 +84,29 @@ def fences(found: DataFrame) -> DataFrame:
     by_lang = sketches.groupBy("lang").agg(*merged)
     overall = sketches.agg(*merged)
 
+    def level(table: DataFrame, label: str, *keys: str) -> DataFrame:
+        quartiles = [
+            F.kll_sketch_get_quantile_double(c, F.lit(q)).alias(f"{c}_{side}")
+            for c in names for side, q in (("low", 0.25), ("high", 0.75))
+        ]
+        return table.where("n > 0").select(*keys, F.struct("n", *quartiles).alias(label))
+
+    full_row = level(overall, "all").first()  # one row
+
+    def blended(quartile: str) -> Column:
+        value = F.lit(full_row["all"][quartile] if full_row else None).cast("double")
+        for group in ("wide", "own"):
+            share = F.col(f"{group}.n") / (F.col(f"{group}.n") + HALF_DOCUMENTS)
+            value = share * F.col(f"{group}.{quartile}") + (1 - share) * value
+        return value
+
     def fence(name: str) -> Column:
-        low, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.75))
-        return (high + REACH * F.greatest(high - low, F.lit(LEAST_RANGE[name]))).alias(name)
+        low, high = blended(f"{name}_low"), blended(f"{name}_high")
+        return (high + REACH * F.greatest(high - low, F.lit(LEAST_RANGE[name]))).alias(f"{name}_fence")
 
-    def level(table: DataFrame, label: str, *keys: str) -> DataFrame:
-        enough = table.where(F.col("n") >= LEAST_DOCUMENTS) if label != "all" else table.where("n > 0")
-        return enough.select(*keys, F.struct(*map(fence, names)).alias(label))
-
-    own, wide, full = level(sketches, "own", "lang", "source"), level(by_lang, "wide", "lang"), level(overall, "all")
-    full_row = full.first()  # one row
-    fallback = F.struct(*(F.lit(full_row["all"][c] if full_row else None).cast("double").alias(c) for c in names))
-    groups = sketches.select("lang", "source").alias("g")
-    groups = groups.join(own.alias("o"), F.expr("g.lang <=> o.lang and g.source <=> o.source"), "left")
-    groups = groups.join(wide.alias("w"), F.expr("g.lang <=> w.lang"), "left")
-    chosen = F.coalesce("own", "wide", fallback)
-    return groups.select("g.lang", "g.source", *(chosen[c].alias(f"{c}_fence") for c in names))
+    groups = level(sketches, "own", "lang", "source").alias("g")
+    groups = groups.join(level(by_lang, "wide", "lang").alias("w"), F.expr("g.lang <=> w.lang"))
+    return groups.select("g.lang", "g.source", *map(fence, names))
 
 
 def judged(rows: DataFrame) -> DataFrame:
