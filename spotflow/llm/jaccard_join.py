@@ -191,7 +191,7 @@ def _pairs_batch(found: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([rows[0], rows[1], rows[2] > 0], ["left", "right", "long"])
 
 
-def _near(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+def near_pairs(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """The pairs whose parities don't already rule them out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,7 +210,7 @@ def _near(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     return both.select("left", "right", "a", "b", "n_a", "n_b").mapInArrow(run, "left long, right long")
 
 
-def _across(large: DataFrame, percent: int) -> DataFrame:
+def pairs_across(large: DataFrame, percent: int) -> DataFrame:
     """Pairs of different components in large regions that may be within the threshold.
 
     A region is dealt into blocks of about ``BLOCK`` documents, and each two blocks meet in a
@@ -279,7 +279,7 @@ def _near_in_block(
                 yield i, at[chosen[(100 + percent) * apart <= (100 - percent) * (n[at[chosen]] + n[i])]]
 
 
-def _links(docs: DataFrame, pairs: DataFrame, firsts: DataFrame, words: int, percent: int) -> DataFrame:
+def confirmed_links(docs: DataFrame, pairs: DataFrame, firsts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs within the threshold, by their whole shingle sets."""
     nodes = pairs.select(F.explode(F.array("left", "right")).alias("node")).distinct()
     wanted = stored(nodes.join(firsts.select("node", "id"), "node"))
@@ -359,8 +359,8 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     firsts = stored(full.groupBy("node", "n").agg(F.min("id").alias("id"), F.first("marks").alias("marks")))
 
     found = stored(_candidates(_regions(docs, KeyFilter(counts, "key"), words, percent), percent))
-    pairs = stored(_near(found.where("not long").select("left", "right").distinct(), firsts, percent))
-    links = stored(_links(docs, pairs, firsts, words, percent))
+    pairs = stored(near_pairs(found.where("not long").select("left", "right").distinct(), firsts, percent))
+    links = stored(confirmed_links(docs, pairs, firsts, words, percent))
     groups = components(links)
 
     # large regions: documents that are still in different components
@@ -372,10 +372,10 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     remembered = F.slice(F.array_sort(F.collect_list("key")), 1, REMEMBERED).alias("regions")
     large = large.join(large.groupBy("node").agg(remembered), "node")
     large = large.join(firsts.select("node", "n", "marks"), "node")
-    rest = _across(large, percent).distinct().join(pairs, ["left", "right"], "left_anti")
+    rest = pairs_across(large, percent).distinct().join(pairs, ["left", "right"], "left_anti")
     rest = stored(rest)
     if not rest.isEmpty():
-        groups = components(links.union(_links(docs, rest, firsts, words, percent)))
+        groups = components(links.union(confirmed_links(docs, rest, firsts, words, percent)))
 
     named = firsts.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = F.min(F.when(F.col("id").isNotNull(), F.struct("id", "node"))).alias("first")
