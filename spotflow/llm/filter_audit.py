@@ -160,7 +160,7 @@ def interaction_report(cells: DataFrame) -> DataFrame:
     return found.agg(*(F.sum(F.expr(count)).alias(name) for name, count in counts.items()))
 
 
-def audit_filters(docs_path: str, labels: DataFrame, work: str, batch_bytes: str = "256m") -> DataFrame:
+def audit_filters(docs_path: str, labels: DataFrame, work: str, batch_bytes: int = 256 << 20) -> DataFrame:
     """The interaction report of all files of documents at ``docs_path``.
 
     Reads ``doc_id``, ``text`` and ``source`` in micro-batches of about ``batch_bytes``; the new

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spotflow.llm.chosen_paths import near_copy_components
 from spotflow.llm.decontamination import find_leaks, leak_report
+from spotflow.llm.filter_audit import audit_filters
 from spotflow.llm.html_extraction import extract_text
 from spotflow.llm.jaccard_join import jaccard_join
 from spotflow.llm.license_scan import scan_licenses
@@ -12,7 +15,9 @@ from spotflow.llm.packing import pack
 from spotflow.llm.personal_data import personal_data_report
 from spotflow.llm.quality_rules import quality_report
 from spotflow.llm.repeated_passages import remove_repeats
+from spotflow.llm.texts import shared_folder
 from spotflow.llm.warc_archive import archive_pages
+from spotflow.llm.whitening import whiten
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -62,3 +67,19 @@ def personal_data(spark: SparkSession, base: str) -> DataFrame:
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
     """Text measures of every document, and whether its language and source's rules keep it."""
     return quality_report(table(spark, base, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Every embedding on the first 16 principal components, scaled to variance 1."""
+    found = whiten(table(spark, base, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def filter_interactions(spark: SparkSession, base: str) -> DataFrame:
+    """What five document filters remove per source, in every order that they can have."""
+    return audit_filters(f"{base}/documents.parquet", table(spark, base, "labels"), shared_folder(spark))
+
+
+def copies_by_chosen_paths(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their three-word shingles."""
+    return near_copy_components(table(spark, base, "documents"))

@@ -52,7 +52,7 @@ def test_equals_brute_force_over_several_batches(spark):
     ids = sorted({row[0] for row in rows if row[0] is not None})
     labels = {i: (i % 2, i % 3 % 2) for i in ids[::2]}
     table = spark.createDataFrame([(i, q, t) for i, (q, t) in labels.items()] + [(None, 1, 1)], "doc_id long, quality int, toxic int")
-    found = audit_filters(folder, table, shared_folder(spark), batch_bytes="1")
+    found = audit_filters(folder, table, shared_folder(spark), batch_bytes=1)
     assert set(map(tuple, found.select("part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley").collect())) == brute_force(rows, labels)
 
 
