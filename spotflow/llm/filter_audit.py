@@ -172,7 +172,9 @@ def audit_filters(docs_path: str, labels: DataFrame, work: str, batch_bytes: int
     spark = labels.sparkSession
     stored = spark.read.parquet(docs_path)
     groups = max(1, stored.count() // 1000)  # from the files' footers
-    docs = spark.readStream.schema(stored.schema).option("maxBytesPerTrigger", batch_bytes).parquet(docs_path)
+    path = docs_path.rstrip("/")
+    pattern = f"{path[:-1]}[{path[-1]}]"  # a stream takes a single file only by a pattern
+    docs = spark.readStream.schema(stored.schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
     watch_filters(docs, labels, f"{work}/counters", f"{work}/checkpoint", groups).awaitTermination()
     empty = spark.createDataFrame([], "part string, mask long, good boolean, toxic boolean, n long")
     # without documents the stream writes nothing
