@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import hashlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spotflow.llm.texts import IN_WORD, PLAIN, distinct, utf8, word_hashes
+from spotflow.llm.texts import IN_WORD, PLAIN, distinct, slices, stored, utf8, word_hashes
 
 #: Words of items in one automaton; more items make further automata, applied in turn.
 SHARD_WORDS = 500_000
@@ -141,43 +141,73 @@ def _automata(items: DataFrame, id_column: str, text_column: str, window: int) -
         yield ItemAutomaton(part, window)
 
 
-def find_leaks(
-    docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-    item_column: str = "item_id", item_text_column: str = "text", window: int = 10,
+def _searched(
+    rows: DataFrame, items: DataFrame, item_column: str, item_text_column: str, window: int,
+    finish: Callable[[pa.Array, pa.Array, list, list], pa.RecordBatch], schema: str,
 ) -> DataFrame:
-    """Where documents repeat ``window`` consecutive words of a test item.
+    """The rows (key, text) after ``finish``, which gets keys, texts, word ranges and items.
 
-    Returns a row per input row: the id, the text, ``spans`` (merged word ranges, end
-    exclusive) and ``items`` (sorted ids of items whose windows occur). Words are digits,
-    letters and characters outside ASCII, with A-Z lower-cased. An item with fewer words than
-    ``window`` counts as one window; null and wordless items match nothing, and null texts
-    have no words. Repeated rows stay; other columns are ignored.
+    One Python pass over a few texts at a time does it all. Where the items fill several
+    automata, each has a pass of its own and the ranges found so far are written in between, so
+    that a task never holds more than one.
     """
-    docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    kind = docs.schema["id"].dataType.simpleString()
-    docs = docs.withColumns({"spans": F.lit(None).cast("array<array<long>>"), "items": F.lit(None).cast("array<string>")})
-    spark = docs.sparkSession
-    for automaton in _automata(items, item_column, item_text_column, window):
-        shared = spark.sparkContext.broadcast(automaton)
-
-        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+    spark, kind = rows.sparkSession, rows.schema["key"].dataType.simpleString()
+    found = [pa.field("spans", pa.list_(pa.list_(pa.int64()))), pa.field("items", pa.list_(pa.string()))]
+    rows = rows.withColumns({"spans": F.lit(None).cast("array<array<long>>"), "items": F.lit(None).cast("array<string>")})
+    automata = _automata(items, item_column, item_text_column, window)
+    current = next(automata, None) or ItemAutomaton([], window)
+    while current:
+        following = next(automata, None)
+        shared = spark.sparkContext.broadcast(current)
+
+        def run(batches: Iterator[pa.RecordBatch], shared=shared, last=following is None) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches, 128):
                 spans, names = [], []
                 for text, old, there in zip(utf8(batch.column(1)), batch.column(2), batch.column(3), strict=True):
-                    found, owners = shared.value.matches(word_hashes(text.translate(PLAIN)))
+                    hits, owners = shared.value.matches(word_hashes(text.translate(PLAIN)))
                     merged: list[list[int]] = []
-                    for start, end in sorted([*found, *map(tuple, old.as_py() or ())]):
+                    for start, end in sorted([*hits, *map(tuple, old.as_py() or ())]):
                         if merged and start <= merged[-1][1]:
                             merged[-1][1] = max(merged[-1][1], end)
                         else:
                             merged.append([start, end])
                     spans.append(merged)
                     names.append(sorted(owners.union(there.as_py() or ())))
-                columns = [pa.array(spans, pa.list_(pa.list_(pa.int64()))), pa.array(names, pa.list_(pa.string()))]
-                yield pa.record_batch([batch.column(0), batch.column(1), *columns], ["id", "text", "spans", "items"])
+                if last:
+                    yield finish(batch.column(0), batch.column(1), spans, names)
+                else:
+                    columns = [batch.column(0), batch.column(1), *(pa.array(v, f.type) for v, f in zip((spans, names), found, strict=True))]
+                    yield pa.record_batch(columns, ["key", "text", "spans", "items"])
+
+        if following is None:
+            return rows.mapInArrow(run, schema)
+        rows = stored(rows.mapInArrow(run, f"key {kind}, text string, spans array<array<long>>, items array<string>"))
+        current = following
+
+
+def find_leaks(
+    docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+    item_column: str = "item_id", item_text_column: str = "text", window: int = 10,
+) -> DataFrame:
+    """Where documents repeat ``window`` consecutive words of a test item.
 
-        docs = docs.mapInArrow(run, f"id {kind}, text string, spans array<array<long>>, items array<string>")
-    return docs.toDF(id_column, text_column, "spans", "items")
+    Returns a row per input row: the id, the text, ``spans`` (merged word ranges, end
+    exclusive) and ``items`` (sorted ids of items whose windows occur). Words are digits,
+    letters and characters outside ASCII, with A-Z lower-cased. An item with fewer words than
+    ``window`` counts as one window; null and wordless items match nothing, and null texts
+    have no words. Texts are searched whole, however long. Repeated rows stay; other columns
+    are ignored.
+    """
+    rows = docs.select(F.col(id_column).alias("key"), F.col(text_column).alias("text"))
+    kind = rows.schema["key"].dataType.simpleString()
+
+    def finish(keys: pa.Array, texts: pa.Array, spans: list, names: list) -> pa.RecordBatch:
+        columns = [keys, texts, pa.array(spans, pa.list_(pa.list_(pa.int64()))), pa.array(names, pa.list_(pa.string()))]
+        return pa.record_batch(columns, ["key", "text", "spans", "items"])
+
+    schema = f"key {kind}, text string, spans array<array<long>>, items array<string>"
+    found = _searched(rows, items, item_column, item_text_column, window, finish, schema)
+    return found.toDF(id_column, text_column, "spans", "items")
 
 
 def leak_report(leaks: DataFrame) -> DataFrame:
@@ -222,24 +252,23 @@ def remove_leaks(
     columns stay as they are.
     """
     others = [c for c in docs.columns if c != text_column]
-    rows = docs.select(F.struct(*(F.col(c) for c in others)).alias("row"), F.col(text_column).alias("text"))
-    leaks = find_leaks(rows, items, "row", "text", item_column, item_text_column, window)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, keep = batch.column(1).to_pylist(), []
-            for i, spans in enumerate(batch.column(2).to_pylist()):
-                keep.append(True)
-                if spans:
-                    text = texts[i].encode()
-                    starts, ends = _places(text.translate(PLAIN))
-                    keep[i] = sum(end - start for start, end in spans) <= most * len(starts)
-                    for start, end in reversed(spans):
-                        text = text[: starts[start]] + text[ends[end - 1] :]
-                    texts[i] = text.decode()
-            cleaned = pa.record_batch([batch.column(0), pa.array(texts, pa.string())], ["row", "text"])
-            yield cleaned.filter(pa.array(keep, pa.bool_()))
-
-    kind = leaks.schema["row"].dataType.simpleString()
-    cleaned = leaks.mapInArrow(run, f"row {kind}, text string")
-    return cleaned.select(*(F.col("text").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns))
+    rows = docs.select(F.struct(*(F.col(c) for c in others)).alias("key"), F.col(text_column).alias("text"))
+    kind = rows.schema["key"].dataType.simpleString()
+
+    def finish(keys: pa.Array, texts: pa.Array, all_spans: list, names: list) -> pa.RecordBatch:
+        keep = np.ones(len(texts), bool)
+        changed = {}
+        for i, spans in enumerate(all_spans):
+            if spans:
+                text = texts[i].as_py().encode()
+                starts, ends = _places(text.translate(PLAIN))
+                keep[i] = sum(end - start for start, end in spans) <= most * len(starts)
+                # what stays between the passages, joined once
+                cuts = [0, *(int(at) for start, end in spans for at in (starts[start], ends[end - 1])), len(text)]
+                changed[i] = b"".join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2], strict=True)).decode()
+        if changed:
+            texts = pa.array([changed[i] if i in changed else text.as_py() for i, text in enumerate(texts)], pa.string())
+        return pa.record_batch([keys, texts], ["key", "text"]).filter(pa.array(keep))
+
+    cleaned = _searched(rows, items, item_column, item_text_column, window, finish, f"key {kind}, text string")
+    return cleaned.select(*(F.col("text").alias(c) if c == text_column else F.col("key")[c].alias(c) for c in docs.columns))
