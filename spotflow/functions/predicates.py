@@ -39,86 +39,85 @@ def nonblank(col: Column) -> Column:
     return definitely((col.isNotNull()) & (col != F.lit("")))
 
 
-def is_json_object(text: Column) -> Column:
-    """True when ``text`` parses as one JSON object (not an array, scalar or junk)."""
-    return variant_is_object(json_variant(text))
-
-
 def or_default(col: Column, default: str) -> Column:
     """Replace a null or empty argument with its default; other values stay exact."""
     return F.coalesce(F.nullif(col, F.lit("")), F.lit(default))
 
 
-# JSON type tests on a parsed VARIANT value; ``schema_of_variant`` names the JSON type.
-_NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "DECIMAL")
-
+# JSON documents are read into structs whose leaves are VARIANT values, which keep their type.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The instants that Spark's timestamps stand for, in epoch seconds: the years 1 to 9999.
+_FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
 
-END_OF_TEXT = "end of text"
 
+def json_object(text: Column, fields: str) -> Column:
+    """``text`` as a struct of ``fields`` when it is exactly one JSON object, else null.
 
-def json_variant(text: Column) -> Column:
-    """``text`` parsed as JSON into a VARIANT; null when it is not one valid JSON value.
+    ``fields`` lists names and types, e.g. ``name variant, compute struct<sku variant>``. Of a
+    repeated key the last value counts; other keys are skipped. A value that doesn't fit its
+    type gives null for that field alone.
 
     The parser stops after the first value. So the text is parsed as the first of two array
-    elements: whatever follows its value keeps the second one from its place.
+    elements, the second holding the text's hash: whatever follows the object keeps the hash
+    from its place, and no text holds its own hash.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_OF_TEXT}"]')))
-    alone = definitely(F.try_variant_get(pair, "$[1]", "string") == F.lit(END_OF_TEXT))
-    return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
+    own = F.xxhash64(text)
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(',{"":'), own.cast("string"), F.lit("}]")),
+                       f"array<struct<{fields}, `` bigint>>", _STRICT)
+    # a lambda's argument is evaluated once, however often it is used
+    return F.get(F.transform(F.array(pair), lambda found: F.when(
+        definitely((F.size(found) == 2) & (F.get(found, F.lit(1))[""] == own)),
+        F.get(found, F.lit(0)))), F.lit(0))
 
 
-def variant_is_object(v: Column) -> Column:
-    return definitely(F.schema_of_variant(v).startswith("OBJECT"))
+def _is_number(value: Column) -> Column:
+    return definitely(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"))
 
 
-def json_string_field(v: Column, name: str) -> Column:
-    """Field ``name`` of a JSON object when it is a JSON string, else null."""
-    return json_string_at(v, f"$.{name}")
+def json_string(value: Column) -> Column:
+    """The VARIANT's text when it is a JSON string, else null."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def json_string_at(v: Column, path: str) -> Column:
-    """The value at JSON ``path`` (e.g. ``$.a.b[0].c``) of an object when it is a string.
-
-    Numbers, booleans, objects and arrays at the path give null, as does a missing
-    level or an index past the end of an array.
-    """
-    field = F.try_variant_get(v, path, "variant")
-    return F.when(variant_is_object(v) & definitely(F.schema_of_variant(field) == "STRING"),
-                  F.try_variant_get(v, path, "string"))
+def json_string_at(value: Column, path: str) -> Column:
+    """The text at JSON ``path`` (e.g. ``$.a[0].b``) when it is a string; else null."""
+    return json_string(F.try_variant_get(value, path, "variant"))
 
 
-def _variant_kind(v: Column) -> Column:
-    """The JSON type of a VARIANT: ``STRING``, ``OBJECT``, ``BIGINT``, ``DECIMAL``, ..."""
-    return F.regexp_extract(F.schema_of_variant(v), r"^([A-Z]+)", 1)
+def json_text_or_number(value: Column, name: str, text: Column) -> Column:
+    """Key ``name``'s JSON string, or its JSON number as written in ``text``; else null.
 
-
-def json_text_or_number(v: Column, path: str) -> Column:
-    """The JSON string at ``path``, or the text of a JSON number; else null."""
-    kind = _variant_kind(F.try_variant_get(v, path, "variant"))
-    return F.when(kind.isin("STRING", *_NUMERIC_TYPES), F.try_variant_get(v, path, "string"))
+    A VARIANT keeps a number's value but not its zeros or exponent. Numbers other than plain
+    integers are rare here, so only those are looked up in the text, by key and value.
+    """
+    written = F.regexp_extract_all(text, F.lit(f'"{name}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(written, lambda number: number.try_cast("double") == value.cast("double"))
+    kind = F.schema_of_variant(value)
+    return (F.when(kind.isin("STRING", "BIGINT"), value.cast("string"))
+            .when(_is_number(value), F.coalesce(F.try_element_at(same, F.lit(-1)), value.cast("string"))))
 
 
-def json_number_or_numeral(v: Column, path: str) -> Column:
-    """The JSON number at ``path``, or the number that a JSON string spells; else null."""
-    kind = _variant_kind(F.try_variant_get(v, path, "variant"))
-    text = F.trim(F.try_variant_get(v, path, "string"))
+def json_number_or_numeral(value: Column) -> Column:
+    """The JSON number, or the number that a JSON string spells; else null."""
+    text = F.trim(value.cast("string"))
     numeral = text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
-    return F.when(kind.isin("STRING", *_NUMERIC_TYPES) & numeral, text.try_cast("decimal(38,18)"))
+    taken = (F.schema_of_variant(value) == "STRING") | _is_number(value)
+    return F.when(taken, F.when(numeral, text.try_cast("decimal(38,18)")))
 
 
-def json_time(v: Column, path: str) -> Column:
-    """The instant at ``path``: a string that begins with a full date, or epoch seconds."""
-    kind = _variant_kind(F.try_variant_get(v, path, "variant"))
-    text = F.try_variant_get(v, path, "string")
+def json_time(value: Column) -> Column:
+    """The instant: a string that begins with a full date, or integer epoch seconds.
+
+    Numbers beyond the years 1 to 9999, such as epoch times in microseconds, give null.
+    """
+    kind, text = F.schema_of_variant(value), value.cast("string")
     dated = text.rlike(r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}")
-    return (F.when((kind == "STRING") & dated, text.try_cast("timestamp"))
-            .when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"),
-                  F.timestamp_seconds(F.try_variant_get(v, path, "bigint"))))
+    seconds = value.cast("bigint")
+    return (F.when(kind == "STRING", F.when(dated, text.try_cast("timestamp")))
+            .when(kind == "BIGINT", F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND),
+                                           F.timestamp_seconds(seconds))))
 
 
-def json_number_field(v: Column, name: str) -> Column:
-    """Field ``name`` of a JSON object as a double when it is a JSON number, else null."""
-    field = F.try_variant_get(v, f"$.{name}", "variant")
-    kind = F.regexp_extract(F.schema_of_variant(field), r"^([A-Z]+)", 1)
-    return F.when(variant_is_object(v) & kind.isin(*_NUMERIC_TYPES),
-                  F.try_variant_get(v, f"$.{name}", "double"))
+def json_number(value: Column) -> Column:
+    """The VARIANT as a double when it is a JSON number, else null."""
+    return F.when(_is_number(value), value.cast("double"))

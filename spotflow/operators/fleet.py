@@ -6,18 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from spotflow.functions.predicates import json_string_at, json_variant, variant_is_object
+from spotflow.functions.predicates import json_object, json_string, json_string_at
 
-# Identity fields of a VM and where its metadata document holds them.
-IDENTITY_PATHS = [
-    ("name", "$.compute.name"),
-    ("rgname", "$.compute.resourceGroupName"),
-    ("location", "$.compute.location"),
-    ("privateIP", "$.network.interface[0].ipv4.ipAddress[0].privateIpAddress"),
-    ("sku", "$.compute.sku"),
-    ("vmSize", "$.compute.vmSize"),
-]
-IDENTITY_FIELDS = [name for name, _ in IDENTITY_PATHS]
+IDENTITY_FIELDS = ["name", "rgname", "location", "privateIP", "sku", "vmSize"]
+# The parts of a metadata document that hold them.
+DOCUMENT = ("compute struct<name variant, resourceGroupName variant, location variant, sku variant, "
+            "vmSize variant>, network variant")
+FIRST_ADDRESS = "$.interface[0].ipv4.ipAddress[0].privateIpAddress"
 
 
 def parse_identity(metadata: DataFrame) -> DataFrame:
@@ -26,12 +21,14 @@ def parse_identity(metadata: DataFrame) -> DataFrame:
     Each field is taken only when it is a JSON string; ``privateIP`` is the first
     address of the first network interface, and any missing level gives null.
     """
-    doc = json_variant(F.col("document"))
-    usable = metadata.select("vm_id", "fetched_at", "document", doc.alias("doc"))
-    v = F.col("doc")
-    return (usable.where(variant_is_object(v))
+    doc = F.struct(json_object(F.col("document"), DOCUMENT).alias("doc"))
+    usable = metadata.select("vm_id", "fetched_at", "document", F.inline(F.array(doc)))
+    keys = {"rgname": "resourceGroupName"}
+    fields = [json_string_at(F.col("doc.network"), FIRST_ADDRESS) if name == "privateIP"
+              else json_string(F.col("doc.compute")[keys.get(name, name)]) for name in IDENTITY_FIELDS]
+    return (usable.where("doc is not null")
             .select("vm_id", "fetched_at", "document",
-                    *[json_string_at(v, path).alias(name) for name, path in IDENTITY_PATHS]))
+                    *[field.alias(name) for name, field in zip(IDENTITY_FIELDS, fields, strict=True)]))
 
 
 def vm_identity(metadata: DataFrame) -> DataFrame:

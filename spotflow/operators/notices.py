@@ -14,8 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spotflow.functions.predicates import (json_number_field, json_string_field,
-                                           json_variant, nonblank, variant_is_object)
+from spotflow.functions.predicates import json_number, json_object, json_string, nonblank
 from spotflow.functions.schemas import NOTICE
 from spotflow.operators.fleet import IDENTITY_FIELDS
 
@@ -97,10 +96,10 @@ def acknowledge(posts: DataFrame) -> DataFrame:
 
 def posted_fields(posts: DataFrame) -> DataFrame:
     """Posts with the string fields ``name`` and ``rgname`` of a JSON-object body."""
-    v = json_variant(F.col("body"))
-    return posts.select("post_id", "received_at", "body",
-                        json_string_field(v, "name").alias("name"),
-                        json_string_field(v, "rgname").alias("rgname"))
+    post = json_object(F.col("body"), "name variant, rgname variant")
+    return (posts.select("post_id", "received_at", "body", F.inline(F.array(F.struct(post.alias("post")))))
+            .select("post_id", "received_at", "body", json_string(F.col("post.name")).alias("name"),
+                    json_string(F.col("post.rgname")).alias("rgname")))
 
 
 def restart_posts(posts: DataFrame) -> DataFrame:
@@ -147,13 +146,14 @@ def delivery_gaps(detections: DataFrame, identity: DataFrame, posts: DataFrame,
 
 def price_drift(posts: DataFrame, size_prices: DataFrame) -> DataFrame:
     """Prices carried by notices against the catalog's prices for the same size and region."""
-    v = json_variant(F.col("body"))
-    carried = posts.select(
+    notice = json_object(F.col("body"), "vmSize variant, location variant, vmPrice variant, "
+                                        "spotVmPrice variant")
+    carried = posts.select("post_id", F.inline(F.array(F.struct(notice.alias("notice"))))).select(
         "post_id",
-        json_string_field(v, "vmSize").alias("vmSize"),
-        json_string_field(v, "location").alias("location"),
-        json_number_field(v, "vmPrice").alias("vmPrice"),
-        json_number_field(v, "spotVmPrice").alias("spotVmPrice"))
+        json_string(F.col("notice.vmSize")).alias("vmSize"),
+        json_string(F.col("notice.location")).alias("location"),
+        json_number(F.col("notice.vmPrice")).alias("vmPrice"),
+        json_number(F.col("notice.spotVmPrice")).alias("spotVmPrice"))
     usable = carried.where(F.col("vmSize").isNotNull() & F.col("location").isNotNull()
                            & F.col("vmPrice").isNotNull() & F.col("spotVmPrice").isNotNull())
     prices = size_prices.select(F.col("armSkuName").alias("vmSize"),
@@ -170,5 +170,4 @@ def price_drift(posts: DataFrame, size_prices: DataFrame) -> DataFrame:
 
 
 __all__ = ["build_notices", "write_notices", "read_notices", "restart_targets",
-           "acknowledge", "restart_requests", "ack_daily", "delivery_gaps", "price_drift",
-           "variant_is_object"]
+           "acknowledge", "restart_requests", "ack_daily", "delivery_gaps", "price_drift"]

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 from pyspark.sql.window import Window
 
-from spotflow.functions.predicates import (is_json_object, json_number_or_numeral, json_string_at,
-                                            json_text_or_number, json_time, json_variant)
+from spotflow.functions.predicates import (json_number_or_numeral, json_object, json_string,
+                                            json_text_or_number, json_time)
 from spotflow.functions.schemas import READING_VALUE_TYPE
 
 MESSAGE_FIELDS = ["MeterId", "SupplierId", "Value", "Unit", "ObservationTime"]
@@ -26,6 +26,8 @@ STORED_FIELDS = ["MeterId", "SupplierId", "Measurement", "ObservationTime"]
 ENVELOPE_ORDER = ["enqueued_time", "hub_partition", "seq_no"]
 # Keys of a meter message; an object holding none of them is not a meter message.
 MESSAGE_KEYS = ["MeterId", "SupplierId", "Measurement", "ObservationTime"]
+MESSAGE = ("MeterId variant, SupplierId variant, Measurement struct<Value variant, Unit variant>, "
+           "ObservationTime variant")
 
 
 def body_text(envelopes: DataFrame) -> Column:
@@ -38,28 +40,33 @@ def parse_readings(envelopes: DataFrame, value_type: DataType = READING_VALUE_TY
     """Decode every envelope into the message fields plus ``EventHubEnqueueTime``.
 
     One row out per row in. Keys match exactly, case included; unknown keys are ignored.
-    ``MeterId`` and ``SupplierId`` keep the JSON string as given, or the text of a number.
+    ``MeterId`` and ``SupplierId`` keep the JSON string as given, or a number as written.
     ``ObservationTime`` takes ISO-8601 text (an offset converts to UTC, none means the
     session zone, UTC) or integer epoch seconds. ``keep`` names envelope columns to carry.
 
-    The body is parsed once per row, into a document that ``inline`` over a one-element
+    The body is parsed once per row, into a message that ``inline`` over a one-element
     array hands on. The generator is a barrier the optimizer does not push filters through:
     with a plain projection, a later filter on ``MeterId`` or ``ObservationTime`` would
     parse the body again for each tested field. A body that is not one JSON object (an
     array, a scalar, truncated text, text after the object, bad UTF-8 or no body) gives a
     row of nulls, and so does a field of the wrong JSON type for that field.
     """
-    document = F.struct(json_variant(body_text(envelopes)).alias("document"))
-    decoded = envelopes.select(F.inline(F.array(document)), "enqueued_time", *keep)
-    field = F.col("document")
-    return decoded.select(
-        json_text_or_number(field, "$.MeterId").alias("MeterId"),
-        json_text_or_number(field, "$.SupplierId").alias("SupplierId"),
-        json_number_or_numeral(field, "$.Measurement.Value").try_cast(value_type).alias("Value"),
-        json_string_at(field, "$.Measurement.Unit").alias("Unit"),
-        json_time(field, "$.ObservationTime").alias("ObservationTime"),
-        F.col("enqueued_time").alias("EventHubEnqueueTime"),
-        *keep)
+    text = body_text(envelopes)
+    found = F.struct(json_object(text, MESSAGE).alias("message"), text.alias("text"))
+    decoded = envelopes.select(F.inline(F.array(found)), "enqueued_time", *keep)
+    return decoded.select(*message_fields(value_type),
+                          F.col("enqueued_time").alias("EventHubEnqueueTime"), *keep)
+
+
+def message_fields(value_type: DataType = READING_VALUE_TYPE) -> list[Column]:
+    """The typed fields of a parsed ``message``, with the ``text`` it was parsed from."""
+    field, text = F.col("message"), F.col("text")
+    return [
+        json_text_or_number(field["MeterId"], "MeterId", text).alias("MeterId"),
+        json_text_or_number(field["SupplierId"], "SupplierId", text).alias("SupplierId"),
+        json_number_or_numeral(field["Measurement"]["Value"]).try_cast(value_type).alias("Value"),
+        json_string(field["Measurement"]["Unit"]).alias("Unit"),
+        json_time(field["ObservationTime"]).alias("ObservationTime")]
 
 
 def storage_columns(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -99,21 +106,33 @@ def malformed_messages(envelopes: DataFrame) -> DataFrame:
     narrow pass with no shuffle.
     """
     text = body_text(envelopes)
-    keys = F.json_object_keys(text)
-    no_fields = F.size(F.array_intersect(keys, F.array(*[F.lit(k) for k in MESSAGE_KEYS]))) == 0
-    reason = (F.when(F.col("body").isNull(), F.lit("null"))
-              .when(F.length(F.col("body")) == 0, F.lit("empty"))
-              .when(~is_json_object(text), F.lit("invalid"))
-              .when(no_fields, F.lit("no_fields")))
-    return (envelopes.select("hub_partition", "seq_no", "enqueued_time", reason.alias("reason"))
+    rows = envelopes.select("hub_partition", "seq_no", "enqueued_time", "body",
+                            F.inline(F.array(F.struct(json_object(text, MESSAGE).alias("message")))))
+    return (rows.select("hub_partition", "seq_no", "enqueued_time", unusable_reason().alias("reason"))
             .where(F.col("reason").isNotNull()))
 
 
+def unusable_reason() -> Column:
+    """Why a ``body`` parsed into ``message`` is not a usable message; null when it is one.
+
+    The keys are listed only for an object without a single readable field.
+    """
+    keys = F.json_object_keys(F.col("body").cast("string"))
+    known = F.array_intersect(keys, F.array(*[F.lit(k) for k in MESSAGE_KEYS]))
+    readable = F.expr(" or ".join(f"message.{key} is not null" for key in MESSAGE_KEYS))
+    return (F.when(F.col("body").isNull(), F.lit("null"))
+            .when(F.length("body") == 0, F.lit("empty"))
+            .when(F.col("message").isNull(), F.lit("invalid"))
+            .when(readable, F.lit(None))
+            .when(F.size(known) == 0, F.lit("no_fields")))
+
+
 def field_quality(envelopes: DataFrame) -> DataFrame:
     """Per parsed ``SupplierId`` (null a group): messages and how many lack each field."""
-    objects = envelopes.where(is_json_object(body_text(envelopes)))
-    parsed = parse_readings(objects)
-    return (parsed.groupBy("SupplierId")
+    text = body_text(envelopes)
+    found = F.struct(json_object(text, MESSAGE).alias("message"), text.alias("text"))
+    objects = envelopes.select(F.inline(F.array(found))).where("message is not null")
+    return (objects.select(*message_fields()).groupBy("SupplierId")
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.count(F.when(F.col("MeterId").isNull(), 1)).alias("no_meter"),
                  F.count(F.when(F.col("Value").isNull(), 1)).alias("no_value"),

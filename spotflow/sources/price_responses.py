@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DecimalType, TimestampType
 
-from spotflow.functions.predicates import definitely, json_variant, variant_is_object
+from spotflow.functions.predicates import json_object
 from spotflow.functions.schemas import PRICE_ITEM_FIELDS
 from spotflow.operators.catalog import PAGE_STRIDE
 
@@ -27,25 +27,20 @@ def _utc_time(text: Column) -> Column:
 
 def _field(item: Column, name: str, kind: DataType) -> Column:
     """Key ``name`` of a price item when it has the field's JSON type and fits, else null."""
-    path = f"$.{name}"
-    found = F.schema_of_variant(F.try_variant_get(item, path, "variant"))
+    value = F.try_variant_get(item, f"$.{name}", "variant")
+    found = F.schema_of_variant(value)
     if isinstance(kind, DecimalType):
         number = found.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
-        return F.when(number, F.try_variant_get(item, path, kind.simpleString()))
+        return F.when(number, F.try_variant_get(value, "$", kind.simpleString()))
     if isinstance(kind, BooleanType):
-        return F.when(found == "BOOLEAN", F.try_variant_get(item, path, "boolean"))
-    text = F.when(found == "STRING", F.try_variant_get(item, path, "string"))
+        return F.when(found == "BOOLEAN", value.cast("boolean"))
+    text = F.when(found == "STRING", value.cast("string"))
     return _utc_time(text) if isinstance(kind, TimestampType) else text
 
 
 def _with_items(responses: DataFrame) -> DataFrame:
     """The responses with ``items``, the list in their body; null when they are unusable."""
-    body = json_variant(F.col("body"))
-    listed = F.try_variant_get(F.col("parsed"), "$.Items", "variant")
-    usable = variant_is_object(F.col("parsed")) & definitely(F.schema_of_variant(listed).startswith("ARRAY"))
-    return (responses.withColumn("parsed", body)
-            .withColumn("items", F.when(usable, F.try_variant_get("parsed", "$.Items", "array<variant>")))
-            .drop("parsed"))
+    return responses.withColumn("items", json_object(F.col("body"), "Items array<variant>")["Items"])
 
 
 def unusable_responses(responses: DataFrame) -> DataFrame:
@@ -66,7 +61,7 @@ def response_items(responses: DataFrame) -> DataFrame:
               .agg(F.max_by(F.struct("response_id", "items"), order).alias("page")))
     rows = latest.select("listing_id", "page_no", "page.response_id",
                          F.posexplode("page.items").alias("place", "item"))
-    return rows.where(variant_is_object(F.col("item"))).select(
+    return rows.where(F.schema_of_variant("item").startswith("OBJECT")).select(
         "listing_id",
         (F.col("page_no").cast("bigint") * PAGE_STRIDE + F.col("place")).alias("item_pos"),
         "page_no", "response_id",

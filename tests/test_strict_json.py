@@ -8,12 +8,13 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from spotflow.functions.predicates import json_variant
+from spotflow.functions.predicates import json_object
 from spotflow.functions.schemas import ENVELOPE
 from spotflow.operators.readings import malformed_messages, parse_readings
 
 NOT_ONE_OBJECT = [b'{"MeterId":"a"} x', b'{"MeterId":"a"}{"MeterId":"b"}', b'{"MeterId":"a"}] x',
                   b'{"MeterId":"a"}]', b'{"MeterId":"a"},{"a":1}', b"{'MeterId':'a'}",
+                  b'{"MeterId":"a"},"end of text"', b'{"MeterId":NaN}',
                   b'[{"MeterId":"a"}]', b'{"MeterId":"\xff"}', b'{"MeterId":"a"', b'7']
 
 
@@ -37,6 +38,15 @@ def test_anything_but_one_object_gives_nulls_and_is_listed(spark):
      ("7", "0007", Decimal(-3), " kWh", dt.datetime(2026, 3, 1))),
     (b'{"Measurement":{"Value":"12345678901"},"ObservationTime":1772323200}',
      (None, None, None, None, dt.datetime(2026, 3, 1))),
+    # a time in microseconds is beyond any date
+    (b'{"MeterId":"a","ObservationTime":1772323200000000}', ("a", None, None, None, None)),
+    (b'{"MeterId":"a","ObservationTime":99999999999999999}', ("a", None, None, None, None)),
+    # numbers keep their text, and of a repeated key the last value counts
+    (b'{"MeterId":1.50,"SupplierId":1e3}', ("1.50", "1e3", None, None, None)),
+    (b'{"MeterId":12345678901234567890123456789012345678901234}',
+     ("12345678901234567890123456789012345678901234", None, None, None, None)),
+    (b'{"MeterId":"a","MeterId":"b","Measurement":{"Value":1,"Value":2},"x":{"y":1,"y":2}}',
+     ("b", None, Decimal(2), None, None)),
 ])
 def test_fields_keep_their_json_type(spark, body, expected):
     row = parse_readings(envelopes(spark, [body])).withColumn(
@@ -47,4 +57,10 @@ def test_fields_keep_their_json_type(spark, body, expected):
 
 def test_text_after_a_document_makes_it_invalid(spark):
     rows = spark.createDataFrame([('{"a":1}',), ('{"a":1} b',), (None,)], "text string")
-    assert [r[0] is None for r in rows.select(json_variant(F.col("text"))).collect()] == [False, True, True]
+    assert [r[0] is None for r in rows.select(json_object(F.col("text"), "a variant")).collect()] == [False, True, True]
+
+
+def test_an_object_with_unreadable_fields_is_usable_and_one_without_keys_is_not(spark):
+    bodies = [b'{"Measurement":5}', b'{"MeterId":null}', b'{"meterId":"a"}', b"{}", b' {"MeterId":"a"}\n']
+    found = malformed_messages(envelopes(spark, bodies)).collect()
+    assert [(r.seq_no, r.reason) for r in found] == [(2, "no_fields"), (3, "no_fields")]
