@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotflow.operators import readings as R
+from spotflow.operators.load_profile import hourly_load_profile
 from spotflow.session import scratch_path
 from spotflow.sources.meter_store import append_readings, read_envelopes, read_readings
 from spotflow.sources.tables import table_path
+from spotflow.streaming.meter import upsert_candidates
 
 ENVELOPES = "meter_envelopes"
 
@@ -122,3 +124,9 @@ def meter_supplier_readings(spark: SparkSession, base_dir: str, supplier=SUPPLIE
         path = scratch_path(spark, "readings")
         append_readings(R.storage_columns(parsed(spark, base_dir)), path)
     return R.for_supplier(read_readings(spark, path), supplier)
+
+
+def meter_hourly_load_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each supplier's load at every full hour, from the current reading of each meter and time."""
+    current = upsert_candidates(parsed(spark, base_dir, keep=("hub_partition", "seq_no")))
+    return hourly_load_profile(current)

@@ -1,8 +1,9 @@
 """Continuous eviction notices from the stream of scheduled-event polls.
 
 Each micro-batch finds the runs with a preemption poll among its rows, drops the runs
-already noticed by an earlier batch, and writes one notice per new run as JSON lines
-into its own batch folder (overwritten if the batch is replayed). Late and out-of-order
+already noticed, and adds one notice per new run as JSON lines to its own batch folder. A
+batch that is replayed after a crash adds only what its first attempt had not yet written,
+so a notice once readable stays as it is. Late and out-of-order
 polls are handled like any other: a run is noticed by the first batch holding one of
 its preemption polls. The only state is the notice output itself, which holds one row
 per eviction, so nothing in memory grows with the number of polls or runs seen.
@@ -15,10 +16,16 @@ notices ever written.
 VM identity and prices are static inputs. They are written once, when the stream
 starts, to a table under the output folder and read from there by every batch, so a
 batch does not re-scan the metadata or the catalog.
+
+Where the polls say when they became readable (``available_at``), the stream also records when
+each run's first preemption poll arrived and when its notice was out; see
+:func:`notice_latency`.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,6 +39,10 @@ from spotflow.streaming.meter import (BATCH_COLUMN, DEFAULT_TRIGGER, QUERY_COLUM
                                       query_id, with_trigger)
 
 NOTICES_DIR, STATIC_DIR = "notices", "static"
+ARRIVALS_DIR, WRITTEN_DIR = "arrivals", "written"
+AVAILABLE = "available_at"
+#: Seconds between a preemption's announcement and the machine's end.
+WARNING_SECONDS = 30
 RUN_DAY = "run_day"
 
 
@@ -72,16 +83,44 @@ def notice_stream(polls: DataFrame, identity: DataFrame, size_prices: DataFrame,
             return
         earlier = (spark.read.schema(_stored_schema()).options(**NOTICE_JSON)
                    .json(notices_root)
-                   .where(((F.col(QUERY_COLUMN) != query_id(spark)) | (F.col(BATCH_COLUMN) < batch_id))
-                          & F.col(RUN_DAY).between(F.lit(first_day), F.lit(last_day)))
+                   .where(F.col(RUN_DAY).between(F.lit(first_day), F.lit(last_day)))
                    .select(*NOTICE_KEY))
-        new_runs = detections(batch).join(earlier, NOTICE_KEY, "left_anti")
+        new_runs = detections(batch).join(earlier, NOTICE_KEY, "left_anti").persist()
+        timed = AVAILABLE in batch.columns
+        if timed:  # before the notices, so that each of them has an arrival
+            arrivals = (batch.where(is_preemption(F.col("payload"))).groupBy(*NOTICE_KEY)
+                        .agg(F.min(AVAILABLE).alias(AVAILABLE)))
+            arrivals.write.mode("overwrite").parquet(batch_folder(spark, f"{out_root}/{ARRIVALS_DIR}", batch_id))
         notices = build_notices(new_runs, spark.read.parquet(f"{static}/identity"),
                                 spark.read.parquet(f"{static}/size_prices"))
         (notices.withColumn(RUN_DAY, F.to_date("run_started_at"))
-         .write.mode("overwrite").partitionBy(RUN_DAY).options(**NOTICE_JSON)
+         .write.mode("append").partitionBy(RUN_DAY).options(**NOTICE_JSON)
          .json(batch_folder(spark, notices_root, batch_id)))
+        if timed:
+            now = F.lit(dt.datetime.now(dt.timezone.utc)).alias("written_at")
+            (new_runs.select(*NOTICE_KEY, now).write.mode("append")
+             .parquet(batch_folder(spark, f"{out_root}/{WRITTEN_DIR}", batch_id)))
+        new_runs.unpersist()
 
     writer = polls.writeStream.foreachBatch(each_batch).option("checkpointLocation",
                                                                 checkpoint)
     return with_trigger(writer, trigger, available_now).start()
+
+
+def notice_latency(spark: SparkSession, out_root: str, found: DataFrame) -> DataFrame:
+    """Per notice: when its run's first preemption poll arrived, and when it was written.
+
+    ``found`` gives each run's ``detected_at``. The times are those recorded by the stream, on
+    its own clock, waiting for a batch included. If the stream stopped between writing notices
+    and recording their time, the time of the notice's file counts.
+    """
+    notices = (spark.read.schema(_stored_schema()).options(**NOTICE_JSON).json(f"{out_root}/{NOTICES_DIR}")
+               .select(*NOTICE_KEY, F.col("_metadata.file_modification_time").alias("file_time")))
+    arrivals = spark.read.parquet(f"{out_root}/{ARRIVALS_DIR}").groupBy(*NOTICE_KEY).agg(F.min(AVAILABLE).alias(AVAILABLE))
+    written = spark.read.parquet(f"{out_root}/{WRITTEN_DIR}").groupBy(*NOTICE_KEY).agg(F.min("written_at").alias("recorded"))
+    joined = (notices.join(found.select(*NOTICE_KEY, "detected_at"), NOTICE_KEY, "left")
+              .join(arrivals, NOTICE_KEY, "left").join(written, NOTICE_KEY, "left")
+              .withColumn("written_at", F.greatest(F.coalesce("recorded", "file_time"), AVAILABLE)))
+    delay = (F.unix_micros("written_at") - F.unix_micros(AVAILABLE)) / F.lit(1e6)
+    return joined.select(*NOTICE_KEY, "detected_at", AVAILABLE, "written_at", delay.alias("delay_seconds"),
+                         (delay <= WARNING_SECONDS).alias("within_warning"))

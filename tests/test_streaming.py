@@ -137,6 +137,25 @@ def test_upsert_stream_equals_batch_winner(spark, scratch_dir, landing):
     assert multiset(SM.read_upserts(spark, root), cols) == multiset(batch, cols)
 
 
+def test_upsert_merge_rewrites_only_touched_days_and_ignores_replays(spark, scratch_dir):
+    def row(meter, day, seq, value):
+        time = dt.datetime(2026, 3, day)
+        return meter, time, "0007", Decimal(value), "kWh", T, 0, seq
+
+    table = SM.upsert_table(spark, scratch_dir)
+    first = spark.createDataFrame([row("a", 1, 1, 5), row("a", 2, 2, 6)], table.schema)
+    table.merge(first, SM.upsert_candidates, "q/0")
+    before = dict(table.folders)
+    later = spark.createDataFrame([row("a", 2, 3, 7), row("b", 2, 1, 8)], table.schema)
+    table.merge(later, SM.upsert_candidates, "q/1")
+    assert table.folders["2026-03-01"] == before["2026-03-01"]
+    again = SM.upsert_table(spark, scratch_dir)  # as after a restart
+    again.merge(later, SM.upsert_candidates, "q/1")
+    assert (again.version, again.folders) == (1, table.folders)
+    assert sorted((r.MeterId, r.ObservationTime.day, int(r.Value)) for r in again.read().collect()) == [
+        ("a", 1, 5), ("a", 2, 7), ("b", 2, 8)]
+
+
 def test_windowed_totals_stream_equals_batch(spark, scratch_dir, landing):
     folder, rows = landing
     root, ckpt = f"{scratch_dir}/w", f"{scratch_dir}/ckpt"
@@ -182,6 +201,34 @@ def test_notice_stream_equals_batch_notices(spark, scratch_dir):
     assert multiset(got, N.NOTICE_COLUMNS) == multiset(batch, N.NOTICE_COLUMNS)
 
 
+def test_notice_latency_is_kept_over_a_crash(spark, scratch_dir, monkeypatch):
+    hit = "Preempt"
+    runs = [[("a", T, T, hit), ("b", T, T, hit)], [("b", T, T + dt.timedelta(seconds=9), hit), ("c", T, T, hit)]]
+    for rows in runs:
+        land(spark, rows, f"{scratch_dir}/polls", POLLS)
+    none = "vm_id string, fetched_at timestamp, name string, rgname string, location string, privateIP string, sku string, vmSize string"
+    identity = spark.createDataFrame([], none)
+    prices = spark.createDataFrame([], "armSkuName string, armRegionName string, on_demand_price decimal(18,6), spot_price decimal(18,6)")
+    out = f"{scratch_dir}/out"
+
+    def run():
+        stream = spark.readStream.schema(POLLS).option("maxFilesPerTrigger", 1).parquet(f"{scratch_dir}/polls")
+        stream = stream.select("*", F.col("_metadata.file_modification_time").alias("available_at"))
+        drained(SE.notice_stream(stream, identity, prices, out, f"{scratch_dir}/ckpt", available_now=True))
+
+    run()
+    found = E.detections(spark.createDataFrame([r for rows in runs for r in rows], POLLS))
+    first = {r.vm_id: r for r in SE.notice_latency(spark, out, found).collect()}
+    assert sorted(first) == ["a", "b", "c"]
+    assert all(r.delay_seconds >= 0 and r.detected_at == T for r in first.values())
+    last = max(glob.glob(f"{scratch_dir}/ckpt/commits/[0-9]*"), key=lambda p: int(os.path.basename(p)))
+    os.remove(last)  # as if the stream had stopped before recording its last batch
+    os.remove(f"{os.path.dirname(last)}/.{os.path.basename(last)}.crc")
+    run()
+    assert {r.vm_id: r for r in SE.notice_latency(spark, out, found).collect()} == first
+    assert SE.read_stream_notices(spark, out).count() == 3
+
+
 def test_price_watch_reports_every_request_per_listing(spark, scratch_dir):
     from tests.test_prices import catalog, item, requests
     pages, _ = catalog(spark, [(1, 0, T, None, [item("DS3 v2", "DS3 v2", 0.1)]),
