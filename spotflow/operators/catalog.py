@@ -2,13 +2,15 @@
 
 A listing (snapshot) is a sequence of pages fetched one after another; a marker row is
 written once the last page is stored. Only marked listings are used, and of those only
-pages ``0 .. page_count-1``; a page stored twice is read once. Order inside a listing is
+pages ``0 .. page_count-1``. Order inside a listing is
 data, not row order: ``item_pos = page_no * 1_000_000 + position in the page``, so the
 "first" matching item is the one with the least ``item_pos``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -18,45 +20,63 @@ from spotflow.functions.schemas import PRICE_ITEM_NAMES
 PAGE_STRIDE = 1_000_000
 
 
-def complete_pages(pages: DataFrame, markers: DataFrame) -> DataFrame:
-    """Pages of marked listings that lie inside the marked page range, each once.
+def listed_pages(pages: DataFrame, markers: DataFrame) -> DataFrame:
+    """Pages of marked listings that lie inside the marked page range, copies included.
 
     ``markers`` holds one row per finished listing; it is tiny next to the pages and is
-    joined on ``snapshot_id`` (a broadcast once its size is known to be small). Copies of
-    a page are identical, so any one of them stands for the page.
+    joined on ``snapshot_id`` (a broadcast once its size is known to be small).
     """
-    m = markers.select("snapshot_id", "page_count", "completed_at")
+    m = markers.select("snapshot_id", "page_count")
     return (pages.join(m, "snapshot_id")
-            .where((F.col("page_no") >= 0) & (F.col("page_no") < F.col("page_count")))
-            .dropDuplicates(["snapshot_id", "page_no"]))
-
+            .where((F.col("page_no") >= 0) & (F.col("page_no") < F.col("page_count"))))
 
-def latest_marker(markers: DataFrame) -> DataFrame:
-    """The one marker with the greatest ``completed_at`` (ties: greatest snapshot_id)."""
-    return (markers.orderBy(F.col("completed_at").desc(), F.col("snapshot_id").desc())
-            .limit(1))
 
+def catalog_items(pages: DataFrame, fields: Sequence[str] = PRICE_ITEM_NAMES) -> DataFrame:
+    """One row per price item of the given pages, with its listing position and ``fields``.
 
-def catalog_items(pages: DataFrame) -> DataFrame:
-    """One row per price item of the given pages, with its listing position."""
-    exploded = pages.select(
-        "snapshot_id", "page_no",
-        F.posexplode("items").alias("pos_in_page", "item"))
+    The fields are taken out of the item list one by one and put together again, so that the
+    scan reads no others.
+    """
+    zipped = F.arrays_zip(*[F.col("items")[name].alias(name) for name in fields])
+    exploded = pages.select("snapshot_id", "page_no", F.posexplode(zipped).alias("pos_in_page", "item"))
     return exploded.select(
         "snapshot_id", "page_no",
         (F.col("page_no").cast("bigint") * F.lit(PAGE_STRIDE)
          + F.col("pos_in_page").cast("bigint")).alias("item_pos"),
-        *[F.col("item").getField(n).alias(n) for n in PRICE_ITEM_NAMES])
+        *[F.col("item")[name].alias(name) for name in fields])
 
 
 def scan_catalog(pages: DataFrame, markers: DataFrame) -> DataFrame:
-    """Every item of every complete listing, with ``item_pos``."""
-    return catalog_items(complete_pages(pages, markers))
+    """Every item of every complete listing once, with ``item_pos``.
+
+    Copies of a page are identical, so any one of them stands for the page.
+    """
+    return catalog_items(listed_pages(pages, markers).dropDuplicates(["snapshot_id", "page_no"]))
 
 
-def latest_catalog(pages: DataFrame, markers: DataFrame) -> DataFrame:
-    """The items of the latest complete listing."""
-    return scan_catalog(pages, latest_marker(markers))
+def price_history_items(pages: DataFrame, markers: DataFrame,
+                        fields: Sequence[str] = PRICE_ITEM_NAMES) -> DataFrame:
+    """The items of every complete listing, for looking up first prices.
+
+    A page stored twice gives its items twice. That changes no first price, and not dropping
+    copies leaves the pages where they are and reads only the item fields in use.
+    """
+    return catalog_items(listed_pages(pages, markers), fields)
+
+
+def latest_catalog(pages: DataFrame, markers: DataFrame,
+                   fields: Sequence[str] = PRICE_ITEM_NAMES) -> DataFrame:
+    """The items of the latest complete listing, for looking up first prices.
+
+    The listing is the one with the greatest ``completed_at`` (ties: greatest ``snapshot_id``).
+    Its marker is fetched first, so that the scan of the pages can skip all other listings.
+    Copies of pages are kept, as in :func:`price_history_items`.
+    """
+    latest = markers.agg(F.max(F.struct("completed_at", "snapshot_id", "page_count"))).first()[0]
+    if latest is None:
+        return catalog_items(pages.where("false"), fields)
+    here = (F.col("snapshot_id") == latest.snapshot_id) & F.col("page_no").between(0, latest.page_count - 1)
+    return catalog_items(pages.where(here), fields)
 
 
 def snapshot_audit(pages: DataFrame, markers: DataFrame) -> DataFrame:
@@ -114,7 +134,7 @@ def snapshot_changes(pages: DataFrame, markers: DataFrame) -> DataFrame:
     (least ``item_pos``) gives its price. Each listing is compared with the one
     completed before it, so the first listing yields nothing.
     """
-    items = scan_catalog(pages, markers).where(F.col("meterId").isNotNull())
+    items = price_history_items(pages, markers, ["meterId", "unitPrice"]).where(F.col("meterId").isNotNull())
     priced = (items.groupBy("snapshot_id", "meterId")
               .agg(F.min_by("unitPrice", "item_pos").alias("price")))
     order = listing_order(markers).where(F.col("previous_snapshot_id").isNotNull())

@@ -6,24 +6,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from spotflow.operators.as_of import as_of
 from spotflow.operators.fleet import parse_identity
 
 
-def _spans(rows: DataFrame, since: str, *keys: str) -> DataFrame:
-    """The rows with the time they hold for: from ``since`` up to the next row of their keys.
-
-    The first row also holds for all earlier times (``valid_from`` null), the last one for all
-    later times (``valid_until`` null).
-    """
-    w = Window.partitionBy(*keys).orderBy(since)
-    first = F.lag(F.lit(1)).over(w).isNull()
-    return (rows.withColumn("valid_from", F.when(~first, F.col(since)))
-            .withColumn("valid_until", F.lead(since).over(w)))
+def _first_from_the_beginning(rows: DataFrame, since: str, *keys: str) -> DataFrame:
+    """The rows with ``since`` null in the first one of each key, which also holds before."""
+    first = F.lag(F.lit(1)).over(Window.partitionBy(*keys).orderBy(since)).isNull()
+    return rows.withColumn(since, F.when(~first, F.col(since)))
 
 
-def _holds_at(time: Column, side: str) -> Column:
-    start, end = F.col(f"{side}.valid_from"), F.col(f"{side}.valid_until")
-    return (start.isNull() | (start <= time)) & (end.isNull() | (time < end))
+def _listed_prices(price_history: DataFrame, markers: DataFrame) -> DataFrame:
+    """Prices per size and region from each listing on, null from a listing without them."""
+    order = Window.orderBy("completed_at")  # one row per listing
+    listings = (markers.groupBy("completed_at").agg(F.max("snapshot_id").alias("snapshot_id"))
+                .withColumn("next", F.lead("completed_at").over(order)))
+    listings = _first_from_the_beginning(listings, "completed_at")
+    keys = [F.col("armSkuName").alias("vmSize"), F.col("armRegionName").alias("location")]
+    listed = price_history.drop("completed_at").join(listings, "snapshot_id")
+    price = F.struct("on_demand_price", "spot_price").alias("price")
+    starts = listed.select(*keys, "completed_at", price)
+    ends = listed.where("next is not null").select(*keys, F.col("next").alias("completed_at"), F.lit(None).alias("price"))
+    both = starts.union(ends).groupBy("vmSize", "location", "completed_at")
+    return (both.agg(F.first("price", ignorenulls=True).alias("price"))
+            .select("vmSize", "location", "completed_at", "price.*"))
 
 
 def daily_chargeback(runs: DataFrame, metadata: DataFrame, price_history: DataFrame,
@@ -38,20 +44,12 @@ def daily_chargeback(runs: DataFrame, metadata: DataFrame, price_history: DataFr
     documents = (parse_identity(metadata).where("fetched_at IS NOT NULL")
                  .groupBy("vm_id", "fetched_at").agg(F.max(F.struct("document", *fields)).alias("d"))
                  .select("vm_id", "fetched_at", *[f"d.{c}" for c in fields]))
-    listings = markers.groupBy("completed_at").agg(F.max("snapshot_id").alias("snapshot_id"))
-    prices = price_history.select("snapshot_id", "armSkuName", "armRegionName",
-                                  "on_demand_price", "spot_price")
-    prices = prices.join(_spans(listings, "completed_at"), "snapshot_id")
-
-    time = F.col("r.run_started_at")
-    placed = runs.select("vm_id", "run_started_at").alias("r").join(
-        _spans(documents, "fetched_at", "vm_id").alias("d"),
-        (F.col("r.vm_id") == F.col("d.vm_id")) & _holds_at(time, "d"), "left")
+    documents = _first_from_the_beginning(documents, "fetched_at", "vm_id")
+    placed = as_of(runs.select("vm_id", "run_started_at"), documents, ["vm_id"], "run_started_at", "fetched_at")
     # Runs of one minute that share group, region and size share their prices too.
     minutes = placed.groupBy("run_started_at", *fields).agg(F.count(F.lit(1)).alias("runs"))
-    priced = minutes.alias("r").join(
-        prices.alias("p"), (F.col("r.vmSize") == F.col("p.armSkuName"))
-        & (F.col("r.location") == F.col("p.armRegionName")) & _holds_at(time, "p"), "left")
+    priced = as_of(minutes, _listed_prices(price_history, markers), ["vmSize", "location"],
+                   "run_started_at", "completed_at")
 
     both = F.col("on_demand_price").isNotNull() & F.col("spot_price").isNotNull()
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from spotflow.functions.predicates import definitely, has_text, lacks_text, or_default
-from spotflow.operators.catalog import latest_catalog, listing_order, scan_catalog
+from spotflow.operators.catalog import latest_catalog, listing_order, price_history_items
 
 # Defaults of the price check when a request leaves a field null or empty.
 DEFAULT_SKU = "DS3 v2"
@@ -33,6 +33,13 @@ DEFAULT_LOCATION = "US East"
 VM_SERVICE = "Virtual Machines"
 SPOT_SUFFIX = " Spot"
 
+# Item fields that each price rule reads.
+VM_RULE_FIELDS = ["armSkuName", "armRegionName", "serviceName", "reservationTerm", "productName",
+                  "meterName", "unitPrice"]
+REGION_RULE_FIELDS = ["armRegionName", "productName", "skuName", "reservationTerm", "unitPrice"]
+REQUEST_RULE_FIELDS = ["location", "productName", "skuName", "serviceName", "reservationTerm",
+                       "unitPrice"]
+
 
 def first_price(cond: Column, price: str = "unitPrice", pos: str = "item_pos") -> Column:
     """``price`` of the first item (least ``pos``) satisfying ``cond``; null if none.
@@ -73,12 +80,13 @@ def size_region_prices(items: DataFrame, by_snapshot: bool = False) -> DataFrame
 
 def vm_size_prices(pages: DataFrame, markers: DataFrame) -> DataFrame:
     """Evicted-VM rule over the latest complete listing."""
-    return size_region_prices(latest_catalog(pages, markers))
+    return size_region_prices(latest_catalog(pages, markers, VM_RULE_FIELDS))
 
 
 def vm_size_price_history(pages: DataFrame, markers: DataFrame) -> DataFrame:
     """Evicted-VM rule applied to every complete listing on its own."""
-    prices = size_region_prices(scan_catalog(pages, markers), by_snapshot=True)
+    items = price_history_items(pages, markers, VM_RULE_FIELDS)
+    prices = size_region_prices(items, by_snapshot=True)
     return (prices.join(markers.select("snapshot_id", "completed_at"), "snapshot_id")
             .select("snapshot_id", "completed_at", "armSkuName", "armRegionName",
                     "on_demand_price", "spot_price"))
@@ -232,11 +240,6 @@ def check_prices(requests: DataFrame, items: DataFrame) -> DataFrame:
             .select("request_id", *REQUEST_KEY, "on_demand_price", "spot_price"))
 
 
-def check_prices_latest(requests: DataFrame, pages: DataFrame, markers: DataFrame
-                        ) -> DataFrame:
-    return check_prices(requests, latest_catalog(pages, markers))
-
-
 WATCH_COLUMNS = ["snapshot_id", "completed_at", "request_id", *REQUEST_KEY,
                  "on_demand_price", "spot_price"]
 
@@ -264,8 +267,7 @@ def listing_key_changes(requests: DataFrame, items: DataFrame, markers: DataFram
                         ) -> DataFrame:
     """Per request, the complete listings at which either price changed, from the catalog.
 
-    Equivalent to :func:`price_changes` over the full watch, but sparse: prices are
-    computed per request key and listing only where the catalog has a match, the key
+    Prices are computed per request key and listing only where the catalog has a match, the key
     prices of each listing are compared with those of the listing before by a full
     outer join (a key absent on one side is a null price), and only the changed keys
     are joined back to the requests that share them.
@@ -292,24 +294,3 @@ def listing_key_changes(requests: DataFrame, items: DataFrame, markers: DataFram
     return (resolved.join(changed, REQUEST_KEY)
             .select("request_id", "snapshot_id", "previous_snapshot_id", "old_on_demand",
                     "new_on_demand", "old_spot", "new_spot"))
-
-
-def price_changes(watch: DataFrame) -> DataFrame:
-    """Per request, the listings at which either price changed from the listing before.
-
-    Rows are ordered per request by ``completed_at`` (ties: snapshot_id); a null
-    against a value counts as a change. Partitioned by request, so each window holds
-    one request's listings.
-    """
-    w = Window.partitionBy("request_id").orderBy("completed_at", "snapshot_id")
-    lagged = watch.select(
-        "request_id", "snapshot_id",
-        F.lag("snapshot_id").over(w).alias("previous_snapshot_id"),
-        F.lag("on_demand_price").over(w).alias("old_on_demand"),
-        F.col("on_demand_price").alias("new_on_demand"),
-        F.lag("spot_price").over(w).alias("old_spot"),
-        F.col("spot_price").alias("new_spot"))
-    return lagged.where(
-        F.col("previous_snapshot_id").isNotNull()
-        & (~F.col("old_on_demand").eqNullSafe(F.col("new_on_demand"))
-           | ~F.col("old_spot").eqNullSafe(F.col("new_spot"))))

@@ -25,8 +25,8 @@ def _pages_markers(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataF
     return read_table(spark, base_dir, PAGES), read_table(spark, base_dir, MARKERS)
 
 
-def latest_items(spark: SparkSession, base_dir: str) -> DataFrame:
-    return C.latest_catalog(*_pages_markers(spark, base_dir))
+def latest_items(spark: SparkSession, base_dir: str, fields: list[str]) -> DataFrame:
+    return C.latest_catalog(*_pages_markers(spark, base_dir), fields)
 
 
 def price_catalog_scan(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -53,14 +53,16 @@ def price_snapshot_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def price_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both prices for every stored price request, against the latest listing."""
-    return P.check_prices(read_table(spark, base_dir, REQUESTS), latest_items(spark, base_dir))
+    items = latest_items(spark, base_dir, P.REQUEST_RULE_FIELDS)
+    return P.check_prices(read_table(spark, base_dir, REQUESTS), items)
 
 
 def price_watch_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per request, the complete listings at which either price changed."""
     pages, markers = _pages_markers(spark, base_dir)
     return P.listing_key_changes(read_table(spark, base_dir, REQUESTS),
-                                 C.scan_catalog(pages, markers), markers)
+                                 C.price_history_items(pages, markers, P.REQUEST_RULE_FIELDS),
+                                 markers)
 
 
 def region_list_skip_first(spark: SparkSession, base_dir: str, n: int = 1) -> DataFrame:
@@ -71,8 +73,8 @@ def region_list_skip_first(spark: SparkSession, base_dir: str, n: int = 1) -> Da
 def region_price_matrix(spark: SparkSession, base_dir: str, sku: str = P.DEFAULT_SKU,
                         product: str = P.DEFAULT_PRODUCT) -> DataFrame:
     """Spot and on-demand price of one size and product in every listed region."""
-    return P.price_matrix(read_table(spark, base_dir, REGIONS), latest_items(spark, base_dir),
-                          sku, product)
+    items = latest_items(spark, base_dir, P.REGION_RULE_FIELDS)
+    return P.price_matrix(read_table(spark, base_dir, REGIONS), items, sku, product)
 
 
 def region_price_matrix_csv(spark: SparkSession, base_dir: str,

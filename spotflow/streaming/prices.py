@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spotflow.operators.catalog import scan_catalog
-from spotflow.operators.prices import WATCH_COLUMNS, watch_listing
+from spotflow.operators.catalog import price_history_items
+from spotflow.operators.prices import REQUEST_RULE_FIELDS, WATCH_COLUMNS, watch_listing
 from spotflow.streaming.meter import DEFAULT_TRIGGER, batch_folder, with_trigger
 
 WATCH_TRIGGER = "60 seconds"
@@ -42,7 +42,7 @@ def watch_prices(markers: DataFrame, requests: DataFrame, pages: DataFrame, out_
                     .orderBy("snapshot_id").collect())
         if not listings:
             return
-        items = scan_catalog(pages, marks)
+        items = price_history_items(pages, marks, REQUEST_RULE_FIELDS)
         priced = [watch_listing(requests, items, m["snapshot_id"], F.timestamp_micros(F.lit(m["t"])))
                   for m in listings]
         (reduce(DataFrame.unionByName, priced).write.mode("overwrite")

@@ -47,3 +47,11 @@ def test_envelope_scan_reads_only_used_columns(spark, data_root):
 def test_poll_scan_reads_only_used_columns(spark, data_root):
     plan = executed_plan(evictions.eviction_rate_by_size(spark, f"{data_root}/sf0.001"))
     assert "ReadSchema: struct<vm_id:string,run_started_at:timestamp,payload:string>" in plan
+
+
+def test_a_price_reads_only_its_listing_and_item_fields(spark, data_root, capsys):
+    prices.vm_size_prices(spark, f"{data_root}/sf0.001").explain("formatted")
+    plan = capsys.readouterr().out
+    assert "EqualTo(snapshot_id," in plan
+    schema = next(line for line in plan.splitlines() if line.startswith("ReadSchema"))
+    assert "armSkuName" in plan and "retailPrice" not in schema and "currencyCode" not in schema
