@@ -25,7 +25,7 @@ def _pages_markers(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataF
     return read_table(spark, base_dir, PAGES), read_table(spark, base_dir, MARKERS)
 
 
-def latest_items(spark: SparkSession, base_dir: str, fields: list[str]) -> DataFrame:
+def _latest_items(spark: SparkSession, base_dir: str, fields: list[str]) -> DataFrame:
     return C.latest_catalog(*_pages_markers(spark, base_dir), fields)
 
 
@@ -53,7 +53,7 @@ def price_snapshot_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def price_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both prices for every stored price request, against the latest listing."""
-    items = latest_items(spark, base_dir, P.REQUEST_RULE_FIELDS)
+    items = _latest_items(spark, base_dir, P.REQUEST_RULE_FIELDS)
     return P.check_prices(read_table(spark, base_dir, REQUESTS), items)
 
 
@@ -73,7 +73,7 @@ def region_list_skip_first(spark: SparkSession, base_dir: str, n: int = 1) -> Da
 def region_price_matrix(spark: SparkSession, base_dir: str, sku: str = P.DEFAULT_SKU,
                         product: str = P.DEFAULT_PRODUCT) -> DataFrame:
     """Spot and on-demand price of one size and product in every listed region."""
-    items = latest_items(spark, base_dir, P.REGION_RULE_FIELDS)
+    items = _latest_items(spark, base_dir, P.REGION_RULE_FIELDS)
     return P.price_matrix(read_table(spark, base_dir, REGIONS), items, sku, product)
 
 
