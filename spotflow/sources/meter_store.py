@@ -19,6 +19,8 @@ SEQUENCE, SEQUENCE_BLOCK = "seq_no", 100_000
 # Rows one write task should hold in a batch append; a supplier with more rows is
 # spread over ceil(rows / ROWS_PER_WRITER) tasks.
 ROWS_PER_WRITER = 1_000_000
+METER_BLOOM_FILTER = {"parquet.bloom.filter.enabled#MeterId": "true",
+                      "parquet.bloom.filter.expected.ndv#MeterId": "100000"}
 
 
 def read_envelopes(spark: SparkSession, source: str, streaming: bool = False,
@@ -105,9 +107,21 @@ def balanced_supplier_layout(stored: DataFrame, rows_per_writer: int = ROWS_PER_
 
 def append_readings(stored: DataFrame, path: str, fmt: str = "parquet",
                     rows_per_writer: int = ROWS_PER_WRITER) -> None:
-    """Append stored readings to the supplier-partitioned table at ``path``."""
+    """Append stored readings to the supplier-partitioned table at ``path``.
+
+    Parquet files get a Bloom filter of their meters, see :func:`meter_readings`.
+    """
     (balanced_supplier_layout(stored, rows_per_writer).write.mode("append").format(fmt)
-     .partitionBy("SupplierId").save(path))
+     .options(**METER_BLOOM_FILTER).partitionBy("SupplierId").save(path))
+
+
+def meter_readings(spark: SparkSession, path: str, meter_id: str) -> DataFrame:
+    """The stored readings of one meter.
+
+    Meter ids are spread over all files, so least and greatest values rule out little. The
+    Bloom filters do: row groups without the meter are skipped.
+    """
+    return read_readings(spark, path).where(F.col("MeterId") == F.lit(meter_id))
 
 
 def read_readings(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -131,4 +145,4 @@ def compact_readings(spark: SparkSession, source: str, target: str,
     """
     stored = read_readings(spark, source, fmt)
     (balanced_supplier_layout(stored, rows_per_writer).write.mode("errorifexists")
-     .format(fmt).partitionBy("SupplierId").save(target))
+     .format(fmt).options(**METER_BLOOM_FILTER).partitionBy("SupplierId").save(target))

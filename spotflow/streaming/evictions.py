@@ -44,6 +44,7 @@ AVAILABLE = "available_at"
 #: Seconds between a preemption's announcement and the machine's end.
 WARNING_SECONDS = 30
 RUN_DAY = "run_day"
+LATENESS = "2 minutes"
 
 
 def _stored_schema() -> StructType:
@@ -59,14 +60,53 @@ def read_stream_notices(spark: SparkSession, out_root: str) -> DataFrame:
             .select(*NOTICE_COLUMNS))
 
 
+def _stored_inputs(identity: DataFrame, size_prices: DataFrame, out_root: str) -> tuple[str, str]:
+    """Paths of the two tables, written once for all batches."""
+    paths = f"{out_root}/{STATIC_DIR}/identity", f"{out_root}/{STATIC_DIR}/size_prices"
+    for table, path in zip((identity, size_prices), paths, strict=True):
+        table.write.mode("overwrite").parquet(path)
+    return paths
+
+
+def first_hits(polls: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """Each detector run's first preemption poll to arrive, from a stream of polls.
+
+    The state holds one entry per run with a preemption, and drops it once runs that started
+    ``lateness`` later have been seen. Polls of runs older than that are ignored.
+    """
+    flagged = polls.where(is_preemption(F.col("payload"))).withWatermark("run_started_at", lateness)
+    return flagged.dropDuplicates(["vm_id", "run_started_at"]).select(*NOTICE_KEY)
+
+
+def bounded_notice_stream(polls: DataFrame, identity: DataFrame, size_prices: DataFrame,
+                          out_root: str, checkpoint: str, lateness: str = LATENESS,
+                          trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False
+                          ) -> StreamingQuery:
+    """Like :func:`notice_stream`, for polls that are at most ``lateness`` late.
+
+    Which runs were noticed is kept in the stream's state instead of being looked up in the
+    notices, so a batch costs the same however many notices there are.
+    """
+    spark = polls.sparkSession
+    stored = _stored_inputs(identity, size_prices, out_root)
+
+    def each_batch(runs: DataFrame, batch_id: int) -> None:
+        notices = build_notices(runs, *(spark.read.parquet(path) for path in stored))
+        (notices.withColumn(RUN_DAY, F.to_date("run_started_at"))
+         .write.mode("overwrite").partitionBy(RUN_DAY).options(**NOTICE_JSON)
+         .json(batch_folder(spark, f"{out_root}/{NOTICES_DIR}", batch_id)))
+
+    writer = (first_hits(polls, lateness).writeStream.foreachBatch(each_batch)
+              .option("checkpointLocation", checkpoint))
+    return with_trigger(writer, trigger, available_now).start()
+
+
 def notice_stream(polls: DataFrame, identity: DataFrame, size_prices: DataFrame,
                   out_root: str, checkpoint: str, trigger: str | None = DEFAULT_TRIGGER,
                   available_now: bool = False) -> StreamingQuery:
     """Start the notice stream; ``polls`` is a stream, ``identity`` and prices tables."""
     spark = polls.sparkSession
-    static = f"{out_root}/{STATIC_DIR}"
-    identity.write.mode("overwrite").parquet(f"{static}/identity")
-    size_prices.write.mode("overwrite").parquet(f"{static}/size_prices")
+    stored = _stored_inputs(identity, size_prices, out_root)
     notices_root = f"{out_root}/{NOTICES_DIR}"
     # An empty folder of the notice layout, so the first batch can read "earlier notices".
     (spark.createDataFrame([], notice_schema()).withColumn(RUN_DAY, F.lit(None).cast("date"))
@@ -91,8 +131,7 @@ def notice_stream(polls: DataFrame, identity: DataFrame, size_prices: DataFrame,
             arrivals = (batch.where(is_preemption(F.col("payload"))).groupBy(*NOTICE_KEY)
                         .agg(F.min(AVAILABLE).alias(AVAILABLE)))
             arrivals.write.mode("overwrite").parquet(batch_folder(spark, f"{out_root}/{ARRIVALS_DIR}", batch_id))
-        notices = build_notices(new_runs, spark.read.parquet(f"{static}/identity"),
-                                spark.read.parquet(f"{static}/size_prices"))
+        notices = build_notices(new_runs, *(spark.read.parquet(path) for path in stored))
         (notices.withColumn(RUN_DAY, F.to_date("run_started_at"))
          .write.mode("append").partitionBy(RUN_DAY).options(**NOTICE_JSON)
          .json(batch_folder(spark, notices_root, batch_id)))

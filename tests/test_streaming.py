@@ -201,6 +201,31 @@ def test_notice_stream_equals_batch_notices(spark, scratch_dir):
     assert multiset(got, N.NOTICE_COLUMNS) == multiset(batch, N.NOTICE_COLUMNS)
 
 
+def test_bounded_notices_equal_batch_within_lateness_and_drop_old_state(spark, scratch_dir):
+    def at(minutes, seconds=0):
+        return T + dt.timedelta(minutes=minutes, seconds=seconds)
+
+    def poll(vm, run, second, payload="Preempt"):
+        return vm, at(run), at(run, second), payload
+
+    files = [[poll("a", 0, 0, "none"), poll("a", 0, 10), poll("b", 1, 0)],
+             [poll("a", 0, 20), poll("c", 2, 0), poll("a", 2, 0)],  # one run noticed before
+             *([poll(vm, run, 0) for vm in "de"] for run in range(10, 60, 10)),
+             [poll("f", 0, 0)]]  # later than allowed
+    for rows in files:
+        land(spark, rows, f"{scratch_dir}/polls", POLLS)
+    identity = spark.createDataFrame([], "vm_id string, name string, rgname string, location string, privateIP string, sku string, vmSize string")
+    prices = spark.createDataFrame([], "armSkuName string, armRegionName string, on_demand_price decimal(18,6), spot_price decimal(18,6)")
+    stream = spark.readStream.schema(POLLS).option("maxFilesPerTrigger", 1).parquet(f"{scratch_dir}/polls")
+    query = drained(SE.bounded_notice_stream(stream, identity, prices, f"{scratch_dir}/out", f"{scratch_dir}/ckpt",
+                                             lateness="5 minutes", available_now=True))
+    in_time = spark.createDataFrame([r for rows in files[:-1] for r in rows], POLLS)
+    batch = N.build_notices(E.detections(in_time), identity, prices)
+    assert multiset(SE.read_stream_notices(spark, f"{scratch_dir}/out"), N.NOTICE_COLUMNS) == multiset(batch, N.NOTICE_COLUMNS)
+    held = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+    assert max(held) <= 6 and held[-1] <= 2  # of 14 runs
+
+
 def test_notice_latency_is_kept_over_a_crash(spark, scratch_dir, monkeypatch):
     hit = "Preempt"
     runs = [[("a", T, T, hit), ("b", T, T, hit)], [("b", T, T + dt.timedelta(seconds=9), hit), ("c", T, T, hit)]]
@@ -229,6 +254,22 @@ def test_notice_latency_is_kept_over_a_crash(spark, scratch_dir, monkeypatch):
     assert SE.read_stream_notices(spark, out).count() == 3
 
 
+def test_fixed_interval_stream_picks_up_files_until_stopped(spark, scratch_dir):
+    folder, table = f"{scratch_dir}/in", f"{scratch_dir}/t"
+    land(spark, envelope_rows(0, 5), folder)
+    query = SM.ingest(read_envelopes(spark, folder, True), table, f"{scratch_dir}/ckpt", trigger="1 second")
+    try:
+        query.processAllAvailable()
+        land(spark, envelope_rows(5, 5), folder)
+        query.processAllAvailable()
+        assert query.isActive
+        starts = [dt.datetime.fromisoformat(p["timestamp"].replace("Z", "+00:00")) for p in query.recentProgress]
+        assert all(b - a >= dt.timedelta(seconds=0.9) for a, b in zip(starts, starts[1:]))
+    finally:
+        query.stop()
+    assert read_readings(spark, table).count() == 12
+
+
 def test_price_watch_reports_every_request_per_listing(spark, scratch_dir):
     from tests.test_prices import catalog, item, requests
     pages, _ = catalog(spark, [(1, 0, T, None, [item("DS3 v2", "DS3 v2", 0.1)]),
