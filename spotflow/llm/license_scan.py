@@ -147,9 +147,11 @@ def phrase_places(normal: bytes) -> dict[str, list[int]]:
     """Word positions where each of ``PHRASES`` starts."""
     places = {}
     for phrase, label in PHRASES.items():
-        sought, at = f" {phrase} ".encode(), normal.find(f" {phrase} ".encode())
+        sought = f" {phrase} ".encode()
+        word, counted, at = 0, 0, normal.find(sought)
         while at >= 0:
-            places.setdefault(label, []).append(normal.count(b" ", 0, at))
+            word, counted = word + normal.count(b" ", counted, at), at
+            places.setdefault(label, []).append(word)
             at = normal.find(sought, at + 1)
     return places
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from spotflow.llm.license_scan import PHRASES, rules, scan, scan_licenses
 
@@ -52,3 +53,10 @@ def test_each_match_alone_is_detected():
         for text in matches(pattern):
             assert rule.pattern.search(f" {text} ".encode()), text
             assert rule.label in scan(text.encode())[5].split(","), text
+
+
+def test_a_long_text_with_many_phrases_takes_seconds():
+    began = time.monotonic()
+    found = scan(b"cc by " * 170_000)  # 1 MB
+    assert found[:4] == (340_000, 170_000, 0, 339_998)
+    assert time.monotonic() - began < 10
