@@ -30,7 +30,7 @@ PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++)(?:\.[0-9]++)(?:\.[0-9]++)",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "secret": r"(?<![A-Za-z0-9])(?=[A-Za-z]{0,40}[0-9])(?=[0-9]{0,40}[A-Za-z])[A-Za-z0-9]{16,}+",
+    "secret": r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])(?=[0-9]*+[A-Za-z])[A-Za-z0-9]{16,}+",
     "ssn": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
 }
 #: Well-formed values; others get a "no" from the shape labeler.
@@ -57,6 +57,8 @@ CONTEXT = (
     r"(?i)(version|section|figure|isbn|doi|chapter|page|release)\W{0,4}$",
 )
 SECRET_BEFORE = ("secret", "ssn")
+#: Matches of a text that are added up in one go.
+GROUP = 64
 VOTES = ["shape", "gazetteer", "context"]
 #: How often each labeler is first thought to say yes to other text, and to personal data.
 FIRST_RATES = [(0.6, 0.95), (0.1, 0.9), (0.2, 0.8)]
@@ -70,7 +72,9 @@ def _matches(text: Column, kind: str) -> Column:
     """All matches of a kind: (kind, start, end, value, before), in code points.
 
     The text splits at the matches, so a match starts where the pieces and matches before it
-    end.
+    end. ``aggregate`` copies what it has gathered at every step, so the pieces are added up in
+    groups of ``GROUP``, and the groups are then moved to their places. That keeps texts with
+    many thousands of matches quick.
     """
     pattern = F.lit(PATTERNS[kind])
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("value"))
@@ -85,8 +89,26 @@ def _matches(text: Column, kind: str) -> Column:
         more = F.when(piece["value"].isNull(), state["found"]).otherwise(F.concat(state["found"], F.array(found)))
         return F.struct(F.coalesce(end, start).cast("long").alias("at"), more.alias("found"))
 
-    begin = F.struct(F.lit(0).cast("long").alias("at"), _no_spans().alias("found"))
-    return F.aggregate(pieces, begin, step, lambda state: state["found"])
+    def grouped(all_pieces: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(all_pieces), F.lit(GROUP))
+        begin = F.struct(F.lit(0).cast("long").alias("at"), _no_spans().alias("found"))
+        return F.transform(firsts, lambda first: F.aggregate(F.slice(all_pieces, first, F.lit(GROUP)), begin, step))
+
+    def placed(groups: Column) -> Column:
+        none = F.array(F.lit(0).cast("long"))
+        ends = F.aggregate(groups, none, lambda sums, group: F.concat(sums, F.array(F.element_at(sums, -1) + group["at"])))
+        moved = F.transform(F.array(ends), lambda offsets: F.transform(groups, lambda group, i: F.transform(
+            group["found"],
+            lambda span: F.struct(
+                span["kind"].alias("kind"), (span["start"] + F.get(offsets, i)).alias("start"),
+                (span["end"] + F.get(offsets, i)).alias("end"), span["value"].alias("value"), span["before"].alias("before"),
+            ),
+        )))
+        return F.flatten(F.get(moved, F.lit(0)))
+
+    # a lambda's argument is worked out once, however often it is used
+    groups = F.transform(F.array(pieces), grouped)
+    return F.get(F.transform(groups, placed), F.lit(0))
 
 
 def _digits(value: Column) -> Column:

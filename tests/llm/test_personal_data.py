@@ -3,8 +3,9 @@
 import hashlib
 import random
 import re
+import time
 
-from spotflow.llm.personal_data import BASE_KINDS, mask_personal_data, personal_data_report
+from spotflow.llm.personal_data import BASE_KINDS, candidates, mask_personal_data, personal_data_report
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -59,3 +60,20 @@ def test_secrets_are_added_and_masked(spark):
 
 def test_empty_table(spark):
     assert personal_data_report(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_a_long_text_with_many_numbers_takes_seconds(spark):
+    # made-up addresses in documentation ranges, and numbers that are nothing
+    text = " ".join(f"192.0.2.{i % 256} {i:05d}" for i in range(60_000))
+    began = time.monotonic()
+    (row,) = personal_data_report(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert row.n_ip == 60_000
+    last = row.spans.split(",")[-1].split(":")
+    assert text[int(last[1]) : int(last[2])] == "192.0.2.95"
+    assert time.monotonic() - began < 60
+
+
+def test_a_secret_may_begin_with_many_letters(spark):
+    secret = "abcdefgh" * 9 + "7"  # made up for the test
+    found = candidates(spark.createDataFrame([(1, f"token={secret}")], "id long, text string")).first().found
+    assert [span.value for span in found] == [secret]
