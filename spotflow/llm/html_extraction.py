@@ -13,7 +13,7 @@ import random
 import re
 from bisect import bisect
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator
 from functools import cache
 from html import unescape
 from typing import NamedTuple
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from spotflow.llm.texts import utf8
 
 TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>"']|"[^"]*+"|'[^']*+')*+|[^>]*+)>""", re.S
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*+>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>"']|"[^"]*+"|'[^']*+')*+|[^>]*+)>""", re.S
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Elements that hold no tags and whose content is never text of the page.
@@ -46,9 +46,10 @@ BREAKS = {*FENCES, *CLOSING, "h1", "h2", "h3", "h4", "h5", "h6", "pre", "figure"
 
 
 class Block(NamedTuple):
-    """A leaf block: its ancestors' tags and names, its text, and how much of it is links."""
+    """A leaf block: its ancestors' tags and names, its parent, its text, and how much is links."""
 
-    path: tuple[str, ...]
+    path: frozenset[str]
+    inner: str
     text: str
     linked: float
 
@@ -106,15 +107,17 @@ def hidden_ends(html: str) -> dict[int, int]:
     return ends
 
 
-def leaf_blocks(html: str) -> list[Block]:
+def leaf_blocks(html: str, known: Container[str] | None = None) -> list[Block]:
     """The page's leaf blocks in order, without empty ones.
 
     Character references are decoded and white space becomes one space. Tags that are cut off
-    at the end of the page are left out.
+    at the end of the page are left out. With ``known``, paths hold only those tags and names,
+    so that deeply nested pages stay small; blocks share the paths of their ancestors.
     """
     ends: dict[int, int] | None = None
     blocks: list[Block] = []
-    opened: list[tuple[str, tuple[str, ...]]] = []
+    opened: list[tuple[str, frozenset[str]]] = []  # with the paths up to there
+    many: dict[str, int] = defaultdict(int)  # open elements by name
     parts: list[str] = []
     links = at = 0
 
@@ -123,8 +126,8 @@ def leaf_blocks(html: str) -> list[Block]:
         if parts:
             text = " ".join(unescape("".join(parts)).split())
             if text:
-                path = tuple(x for tag, names in opened for x in (f"in:{tag}", *names))
-                blocks.append(Block(path, text, min(1.0, links / len(text))))
+                inner, path = opened[-1] if opened else ("", frozenset())
+                blocks.append(Block(path, inner, text, min(1.0, links / len(text))))
             parts.clear()
         links = 0
 
@@ -132,9 +135,14 @@ def leaf_blocks(html: str) -> list[Block]:
         nonlocal links
         if text:
             parts.append(text)
-            if any(tag == "a" for tag, _ in opened):
+            if many["a"]:
                 links += len(text)
 
+    def close(place: int) -> None:
+        for gone, _ in opened[place:]:
+            many[gone] -= 1
+        del opened[place:]
+
     while tag := TAG.search(html, at):
         say(html[at : tag.start()])
         at = tag.end()
@@ -154,18 +162,21 @@ def leaf_blocks(html: str) -> list[Block]:
         elif name == "br":
             parts.append(" ")
         if closing:
-            place = next((i for i in range(len(opened) - 1, -1, -1) if opened[i][0] == name), None)
-            if place is not None:
-                del opened[place:]
+            if many[name]:
+                close(next(i for i in range(len(opened) - 1, -1, -1) if opened[i][0] == name))
         elif name not in EMPTY and not tag[3].endswith("/"):
-            for i in range(len(opened) - 1, -1, -1):
-                if opened[i][0] in CLOSING.get(name, ()):
-                    del opened[i:]
+            for i in range(len(opened) - 1, -1, -1) if name in CLOSING else ():
+                if opened[i][0] in CLOSING[name]:
+                    close(i)
                     break
                 if opened[i][0] in FENCES:
                     break
             words = " ".join("".join(found) for found in NAMES.findall(tag[3])).lower()
-            opened.append((name, tuple(f"name:{w}" for w in re.findall(r"[a-z]+", words))))
+            own = {f"in:{name}", *(f"name:{w}" for w in re.findall(r"[a-z]+", words))}
+            path = opened[-1][1] if opened else frozenset()
+            new = {x for x in own - path if known is None or x in known}
+            opened.append((name, path | new if new else path))
+            many[name] += 1
     say(re.sub(r"<[a-zA-Z/!][^>]*\Z", "", html[at:]))
     flush()
     return blocks
@@ -175,8 +186,8 @@ def features(block: Block) -> set[str]:
     """The ancestor and text features that hold for a block."""
     words = block.text.count(" ") + 1
     found = {*block.path, f"words:{min(6, words.bit_length())}", f"linked:{round(2 * block.linked)}"}
-    if block.path:
-        found.add(f"inner:{next(x for x in reversed(block.path) if x.startswith('in:'))}")
+    if block.inner:
+        found.add(f"inner:in:{block.inner}")
     if block.text[-1] in ".!?:;\"'»”":
         found.add("ends")
     if "©" in block.text or "copyright" in block.text.lower():
@@ -305,7 +316,7 @@ def default_field() -> Field:
 
 def main_text(html: str, field: Field) -> str:
     """The article's blocks, joined by an empty line."""
-    blocks = leaf_blocks(html)
+    blocks = leaf_blocks(html, field.weights)
     labels = field.decode([field.score(features(b)) for b in blocks])
     return "\n\n".join(block.text for block, label in zip(blocks, labels, strict=True) if label)
 
@@ -314,7 +325,7 @@ def extract_text(pages: DataFrame, field: Field | None = None) -> DataFrame:
     """The main text of each page (page_id, url, html), and its length in code points.
 
     Menus, headers, footers, sidebars, notices, adverts, forms and comments are left out. A
-    null or empty html gives an empty text. Repeated rows stay; other columns are ignored.
+    null or empty html gives an empty text. Pages are read whole, however long. Repeated rows stay; other columns are ignored.
     """
     trained = field or default_field()
     shared = pages.sparkSession.sparkContext.broadcast(trained)

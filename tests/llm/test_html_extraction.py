@@ -1,6 +1,7 @@
 """Leaf blocks of odd markup, and the field's accuracy on pages held out from training."""
 
 import itertools
+import time
 
 from spotflow.llm.html_extraction import Field, default_field, extract_text, features, labelled_pages, leaf_blocks, main_text
 
@@ -56,3 +57,17 @@ def test_article_only(spark):
     assert found[1] == (1, "u", text, len(text))
     assert found[2] == (2, None, "", 0)
     assert main_text("", default_field()) == ""
+
+
+def test_long_pages_of_unclosed_tags_take_seconds():
+    began = time.monotonic()
+    for tag in ("<div class='a{}'>", "<b>", "<p><i>", "<li>"):
+        one = f"{tag.format('x')}word "
+        html = "".join(f"{tag.format(chr(97 + i % 26) * (i % 9))}word " for i in range(1_000_000 // len(one)))
+        assert main_text(html, default_field()).count("word") <= 1_000_000 // len(one)
+    assert time.monotonic() - began < 60
+
+
+def test_comments_end_where_browsers_end_them():
+    for comment in ("<!-->", "<!--->", "<!-- a --!>", "<!-- > -->", "<!---->"):
+        assert [b.text for b in leaf_blocks(f"<p>one</p>{comment}<p>two</p>")] == ["one", "two"]
