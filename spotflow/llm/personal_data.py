@@ -275,7 +275,10 @@ def mask_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), made.alias("made"))
 
     begin = F.struct(F.lit(0).cast("long").alias("at"), F.expr("array_repeat('', 0)").alias("made"))
-    end = lambda s: F.concat(F.array_join(s["made"], ""), F.substring(text, (s["at"] + 1).cast("int"), F.length(text)))
+
+    def end(state: Column) -> Column:
+        return F.concat(F.array_join(state["made"], ""), F.substring(text, (state["at"] + 1).cast("int"), F.length(text)))
+
     masked = F.when(F.col("found").isNull(), text).otherwise(F.aggregate("found", begin, step, end))
     columns = (masked if c == text_column else F.col("row")[c] for c in docs.columns)
     return rows.join(found, "key", "left").select(*columns).toDF(*docs.columns)

@@ -83,7 +83,10 @@ def from_record(member: bytes) -> Record:
     http, _, payload = body.partition(b"\r\n\r\n")
     size = int(http.rpartition(b"Content-Length: ")[2])
     digest = lines["WARC-Payload-Digest"].removeprefix("sha1:")
-    number = lambda name: int(v) if (v := lines.get(name, "")[10:-1]) else None
+
+    def number(name: str) -> int | None:
+        return int(v) if (v := lines.get(name, "")[10:-1]) else None
+
     url = json.loads(f'"{lines["WARC-Target-URI"]}"') if "WARC-Target-URI" in lines else None
     if lines["WARC-Type"] == "response" and (len(payload) != size or hashlib.sha1(payload).hexdigest() != digest):
         raise ValueError(f"damaged record {lines['WARC-Record-ID']}")
