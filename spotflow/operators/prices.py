@@ -21,7 +21,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from spotflow.functions.predicates import definitely, has_text, lacks_text, or_default
 from spotflow.operators.catalog import latest_catalog, listing_order, price_history_items

@@ -8,7 +8,6 @@ listing; history jobs use every complete listing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spotflow.operators import catalog as C
 from spotflow.operators import prices as P

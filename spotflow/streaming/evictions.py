@@ -36,7 +36,7 @@ from spotflow.operators.evictions import detections
 from spotflow.operators.notices import (NOTICE_COLUMNS, NOTICE_JSON, NOTICE_KEY,
                                         build_notices, notice_schema)
 from spotflow.streaming.meter import (BATCH_COLUMN, DEFAULT_TRIGGER, QUERY_COLUMN, batch_folder,
-                                      query_id, with_trigger)
+                                      with_trigger)
 
 NOTICES_DIR, STATIC_DIR = "notices", "static"
 ARRIVALS_DIR, WRITTEN_DIR = "arrivals", "written"
