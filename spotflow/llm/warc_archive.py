@@ -3,10 +3,12 @@
 Pages are written as gzip members, one per record, into WARC files in a shared folder. Equal
 payloads are stored once; other captures of them are revisit records that refer to it.
 
-The index is a table of compressed blocks. Captures are sorted by their URL with the host
-reversed ("org,example)/path"), so that a site's captures stand together, and every few
-thousand lines make a block. The directory holds the first key of each block. A lookup
-searches the directory, then one block, and reads only the byte range of the record.
+The index has two levels. Captures are sorted by their URL with the host reversed
+("org,example)/path"), so that a site's captures stand together, and every few thousand lines
+make a compressed block. The directory is a sorted table with a row per block: its first and
+last key and its byte range. A lookup finds the block by binary search in the directory, then
+the capture in the block, and reads only these byte ranges. Lookups are a table too: each task
+takes a range of their keys and reads only the part of the directory that covers it.
 """
 
 from __future__ import annotations
@@ -18,10 +20,12 @@ import uuid
 import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from datetime import UTC, datetime
 from typing import NamedTuple
 from urllib.parse import urlsplit
 
 import pyarrow as pa
+import pyarrow.dataset as ds
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +35,10 @@ from spotflow.llm.texts import shared_folder, stored, utf8
 #: Payloads below this size are never revisits: a reference would save nothing.
 LEAST_REVISIT = 1000
 BLOCK_LINES = 2000
+#: Pages with one payload are spread over so many tasks.
+SPREAD = 16
 CAPTURE = "key string, page_id long, file string, at long, size long"
+BLOCK = "first string, last string, file string, at long, size long"
 
 
 class Record(NamedTuple):
@@ -54,27 +61,38 @@ def url_key(url: str | None) -> str:
     return f"{','.join(reversed(host.split('.')))}){parts.path or '/'}{'?' + parts.query if parts.query else ''}"
 
 
-def to_record(page_id: int | None, url: str | None, payload: bytes, digest: str, original: int | None) -> bytes:
-    """A WARC record as one gzip member: a response, or a revisit of page ``original``."""
+def to_record(page_id: int | None, url: str | None, payload: bytes, digest: str, original: tuple | None, date: str) -> bytes:
+    """A WARC record as one gzip member: a response, or a revisit of ``original`` (page id, URL).
+
+    Record ids are unique, also where pages repeat an id; the page's own id has its own field.
+    A page without a URL gets its page id as the target, which every record must name.
+    """
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
-    body = http if original is not None else http + payload
+    body = http if original else http + payload
     head = {
-        "WARC-Type": "response" if original is None else "revisit",
-        "WARC-Record-ID": f"<urn:page:{'' if page_id is None else page_id}>",
+        "WARC-Type": "revisit" if original else "response",
+        "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>",
+        "WARC-Date": date,
+        "WARC-Target-URI": _target(page_id, url),
         "WARC-Payload-Digest": f"sha1:{digest}",
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": str(len(body)),
+        "Page": json.dumps([page_id, url is not None, original[0] if original else None]),
     }
-    if url is not None:
-        head["WARC-Target-URI"] = json.dumps(url)[1:-1]  # keeps control characters out of the header
-    if original is not None:
+    if original:
         head["WARC-Profile"] = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-        head["WARC-Refers-To"] = f"<urn:page:{original}>"
+        head["WARC-Refers-To-Target-URI"] = _target(*original)
+        head["WARC-Refers-To-Date"] = date
     lines = "".join(f"{name}: {value}\r\n" for name, value in head.items())
     packer = zlib.compressobj(3, wbits=31)
     return packer.compress(f"WARC/1.1\r\n{lines}\r\n".encode() + body + b"\r\n\r\n") + packer.flush()
 
 
+def _target(page_id: int | None, url: str | None) -> str:
+    """The URL without raw control characters, which would break the header's lines."""
+    return f"urn:page:{page_id}" if url is None else json.dumps(url)[1:-1]
+
+
 def from_record(member: bytes) -> Record:
     """The record in a gzip member, whose payload must match its length and digest."""
     head, _, rest = gzip.decompress(member).partition(b"\r\n\r\n")
@@ -83,14 +101,19 @@ def from_record(member: bytes) -> Record:
     http, _, payload = body.partition(b"\r\n\r\n")
     size = int(http.rpartition(b"Content-Length: ")[2])
     digest = lines["WARC-Payload-Digest"].removeprefix("sha1:")
-
-    def number(name: str) -> int | None:
-        return int(v) if (v := lines.get(name, "")[10:-1]) else None
-
-    url = json.loads(f'"{lines["WARC-Target-URI"]}"') if "WARC-Target-URI" in lines else None
+    page_id, has_url, original = json.loads(lines["Page"])
+    url = json.loads(f'"{lines["WARC-Target-URI"]}"') if has_url else None
     if lines["WARC-Type"] == "response" and (len(payload) != size or hashlib.sha1(payload).hexdigest() != digest):
         raise ValueError(f"damaged record {lines['WARC-Record-ID']}")
-    return Record(number("WARC-Record-ID"), url, lines["WARC-Type"], digest, size, number("WARC-Refers-To"), payload)
+    return Record(page_id, url, lines["WARC-Type"], digest, size, original, payload)
+
+
+def _table(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    """The rows as a batch of string and long columns."""
+    names, kinds = zip(*(column.split() for column in schema.split(", ")), strict=True)
+    columns = zip(*rows, strict=True) if rows else [()] * len(names)
+    types = [pa.string() if kind == "string" else pa.int64() for kind in kinds]
+    return pa.record_batch([*map(pa.array, columns, types)], names)
 
 
 def _digests(pages: DataFrame) -> DataFrame:
@@ -109,11 +132,15 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), "html")
     pages = _digests(pages)
-    copies = pages.where(F.col("size") >= LEAST_REVISIT).groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("n"))
-    copies = copies.where("n > 1 and original is not null").select("digest", "original")
-    rows = pages.join(copies, "digest", "left")
-    original = F.when((F.col("size") >= LEAST_REVISIT) & (F.col("original") != F.col("page_id")), F.col("original"))
-    rows = rows.select("page_id", "url", "html", "digest", original.alias("original"))
+    large = pages.where(F.col("size") >= LEAST_REVISIT)
+    copies = large.groupBy("digest").agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"))
+    copies = copies.where("n > 1 and original.page_id is not null")
+    copies = copies.select("digest", "original", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("turn"))
+    turn = F.pmod(F.xxhash64("page_id"), F.lit(SPREAD)).cast("int")
+    rows = pages.withColumn("turn", turn).join(copies, ["digest", "turn"], "left")
+    original = F.when((F.col("size") >= LEAST_REVISIT) & ~F.col("page_id").eqNullSafe(F.col("original.page_id")), F.col("original"))
+    rows = rows.select("page_id", "url", "html", "digest", original["page_id"].alias("original"), original["url"].alias("original_url"))
+    date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
@@ -122,53 +149,104 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             out = out or store.open_output_stream(name, compression=None)
             found = []
-            columns = batch.column(0).to_pylist(), batch.column(1).to_pylist(), utf8(batch.column(2)), *(batch.column(i).to_pylist() for i in (3, 4))
-            for page, url, payload, digest, first in zip(*columns, strict=True):
-                record = to_record(page, url, payload, digest, first)
+            columns = batch.column(0).to_pylist(), batch.column(1).to_pylist(), utf8(batch.column(2)), *(batch.column(i).to_pylist() for i in (3, 4, 5))
+            for page, url, payload, digest, first, first_url in zip(*columns, strict=True):
+                record = to_record(page, url, payload, digest, None if first is None else (first, first_url), date)
                 out.write(record)
                 found.append((url_key(url), page, name, at, len(record)))
                 at += len(record)
-            kinds = [pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64()]
-            columns = zip(*found, strict=True) if found else [()] * 5
-            yield pa.record_batch([*map(pa.array, columns, kinds)], [c.split()[0] for c in CAPTURE.split(", ")])
+            yield _table(found, CAPTURE)
         if out:
             out.close()
 
     return stored(rows.mapInArrow(run, CAPTURE))
 
 
-def build_index(captures: DataFrame) -> DataFrame:
-    """(first, block): sorted index blocks of compressed capture lines, first keys in front."""
+def build_index(captures: DataFrame, folder: str) -> str:
+    """Writes the captures' sorted blocks to the folder; returns the path of their directory."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = fs.FileSystem.from_uri(folder)
+        store.create_dir(root, recursive=True)
+        name, at, out = f"{root}/{uuid.uuid4().hex}.index.gz", 0, None
         lines: list[tuple] = []
 
-        def blocks(last: bool) -> pa.RecordBatch:
-            first, data = [], []
-            while len(lines) >= BLOCK_LINES or last and lines:
+        def blocks(least: int) -> Iterator[tuple]:
+            nonlocal at, out
+            while len(lines) >= least:
                 part, lines[:BLOCK_LINES] = lines[:BLOCK_LINES], []
-                first.append(part[0][0])
-                data.append(zlib.compress(json.dumps(part).encode(), 3))
-            return pa.record_batch([pa.array(first, pa.string()), pa.array(data, pa.binary())], ["first", "block"])
+                block = gzip.compress(json.dumps(part).encode(), 3)
+                out = out or store.open_output_stream(name, compression=None)
+                out.write(block)
+                yield part[0][0], part[-1][0], name, at, len(block)
+                at += len(block)
 
         for batch in batches:
             lines += zip(*(c.to_pylist() for c in batch.columns), strict=True)
-            yield blocks(False)
-        yield blocks(True)
+            yield _table([*blocks(BLOCK_LINES)], BLOCK)
+        yield _table([*blocks(1)], BLOCK)
+        if out:
+            out.close()
 
+    path = f"{folder}/directory-{uuid.uuid4().hex}"
     ordered = captures.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")
-    return stored(ordered.mapInArrow(run, "first string, block binary"))
+    blocks = stored(ordered.mapInArrow(run, BLOCK))
+    blocks.repartitionByRange("first").sortWithinPartitions("first").write.parquet(path)  # few files
+    return path
+
 
+def find_blocks(keys: DataFrame, directory: str) -> DataFrame:
+    """(key, file, at, size): for each key, the blocks whose range of keys includes it."""
 
-def _entries(blocks: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = fs.FileSystem.from_uri(directory)
+        level = ds.dataset(root, filesystem=store, format="parquet")
         for batch in batches:
-            for block in batch.column(batch.schema.get_field_index("block")):
-                columns = zip(*json.loads(zlib.decompress(block.as_py())), strict=True)
-                kinds = [pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64()]
-                yield pa.record_batch([*map(pa.array, columns, kinds)], [c.split()[0] for c in CAPTURE.split(", ")])
+            wanted = batch.column(0).to_pylist()
+            if not wanted:
+                continue
+            near = (ds.field("first") <= wanted[-1]) & (ds.field("last") >= wanted[0])
+            blocks = sorted(zip(*(c.to_pylist() for c in level.to_table(filter=near).columns), strict=True))
+            firsts, lasts = [b[0] for b in blocks], [b[1] for b in blocks]
+            yield _table([
+                (key, *block[2:]) for key in wanted
+                for block in blocks[bisect_left(lasts, key) : bisect_right(firsts, key)]
+            ], "key string, file string, at long, size long")
 
-    return blocks.mapInArrow(run, CAPTURE)
+    ordered = keys.distinct().repartitionByRange("key").sortWithinPartitions("key")
+    return ordered.mapInArrow(run, "key string, file string, at long, size long")
+
+
+def find_captures(urls: DataFrame, directory: str) -> DataFrame:
+    """Where the captures of the URLs (url) are, through the directory and the blocks it names.
+
+    A URL that is asked for twice is looked up once; one that was never captured has no row.
+    """
+
+    def to_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _table([(url_key(url),) for url in batch.column(0).to_pylist()], "key string")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, _ = fs.FileSystem.from_uri(directory)
+        current, lines, starts = None, [], []
+        for batch in batches:
+            found: list[list] = []
+            for key, *place in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if place != current:
+                    current = place
+                    with store.open_input_file(place[0]) as source:
+                        lines = json.loads(gzip.decompress(source.read_at(place[2], place[1])))
+                    starts = [line[0] for line in lines]
+                found += lines[bisect_left(starts, key) : bisect_right(starts, key)]
+                if len(found) >= 10_000:
+                    yield _table(found, CAPTURE)
+                    found = []
+            yield _table(found, CAPTURE)
+
+    blocks = find_blocks(urls.select("url").mapInArrow(to_keys, "key string"), directory)
+    # a URL captured very often fills many blocks, which are dealt to as many tasks
+    return blocks.repartition("file", "at").sortWithinPartitions("file", "at").mapInArrow(run, CAPTURE)
 
 
 def read_captures(entries: DataFrame, folder: str) -> DataFrame:
@@ -199,30 +277,14 @@ def read_captures(entries: DataFrame, folder: str) -> DataFrame:
     return near.mapInArrow(run, schema)
 
 
-def directory(index: DataFrame) -> DataFrame:
-    """(low, high) keys of each block's neighbourhood: the sparse upper level of the index."""
-    return index.select("first")
-
-
-def find_captures(urls: list[str], index: DataFrame, folder: str) -> DataFrame:
-    """The captures of a few URLs, through the directory and the blocks that may hold them."""
-    keys = sorted({url_key(url) for url in urls})
-    firsts = sorted(row.first for row in directory(index).toLocalIterator())
-    wanted = set()
-    for key in keys:
-        low = max(0, bisect_left(firsts, key) - 1)
-        wanted.update(firsts[low : bisect_right(firsts, key)])
-    blocks = index.where(F.col("first").isin(sorted(wanted)))
-    return read_captures(_entries(blocks).where(F.col("key").isin(keys)), folder)
-
-
 def archive_pages(pages: DataFrame, folder: str | None = None) -> DataFrame:
-    """Writes pages into WARC archives and an index, and reads every capture back through it.
+    """Writes pages into WARC archives and an index, and looks every page's URL up again.
 
     Returns ``page_id, payload_bytes, payload_digest`` (SHA-1), ``record_type`` (response or
     revisit), ``refers_to`` (the page that holds the payload) and ``url``. ``folder`` is a
     URI that all executors reach, by default a new folder under ``spark.checkpoint.dir``.
     """
     folder = folder or f"{shared_folder(pages.sparkSession)}/warc"
-    index = build_index(write_archives(pages, folder))
-    return read_captures(_entries(index), folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+    directory = build_index(write_archives(pages, folder), folder)
+    found = read_captures(find_captures(pages, directory), folder)
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
