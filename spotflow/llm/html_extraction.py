@@ -245,7 +245,7 @@ class Field:
         self.steps = [[s + rate * d for s, d in zip(*rows, strict=True)] for rows in zip(steps, slopes, strict=True)]
 
 
-#: Layout parts of the labelled pages; {} is replaced by text or links.
+#: Layout parts of the labelled pages; {} is replaced by text, links or one of the names below.
 AROUND = """
 <nav><ul>{links}</ul></nav> | <nav>{links}</nav> | <header><a href="/">{short}</a><p>{text}</p></header> | <div id="header">{short}</div>
 <div class="menu"><ul>{links}</ul></div> | <ul class="navigation">{links}</ul> | <div class="breadcrumb">{links}</div>
@@ -255,7 +255,16 @@ AROUND = """
 <div class="cookie notice"><p>{text}</p></div> | <div id="cookie-banner">{text}</div> | <div class="notice">{text}</div> | <div role="alert" class="alert">{text}</div> | <div class="consent"><p>{text}</p></div> | <dialog class="popup modal">{text}</dialog>
 <form action="/s"><label>{short}</label><p>{text}</p></form> | <div class="newsletter subscribe"><p>{text}</p></div> | <div class="login"><form>{short}</form></div> | <div class="search">{short}</div>
 <div class="share social">{links}</div> | <div class="pagination">{links}</div>
+<div class="{side}"><p>{text}</p>{links}</div> | <div class="{side}"><h3>{short}</h3><p>{text}</p></div> | <div id="{side}"><div class="{any}"><h4>{short}</h4><ul>{links}</ul></div><div>{text}</div></div> | <td class="{side}">{links}<p>{text}</p></td>
+<div class="{any}">{links}</div> | <div class="{top}"><a href="/">{short}</a><span>{short}</span></div> | <div class="{top}"><p>{text}</p></div> | <section class="{more}"><h2>{short}</h2>{links}</section> | <div class="{more}"><h3>{short}</h3><p><a href="/">{text}</a></p></div>
 """
+#: Names of parts beside the article, above it, with further links, and within it.
+NAMED = {
+    "side": "side col-side side-column right-column left-column rail right-rail secondary widget widget-area complementary tools infobox-nav toc",
+    "top": "masthead topbar top-bar site-header site-branding logo tagline toolbar utility skip",
+    "more": "related more read-more recommended recommendations popular trending latest most-read see-also tags next-prev",
+    "part": "quote pullquote lead intro summary abstract standfirst caption figure note example code section chapter step question answer highlight box paragraph row col col-main text-block",
+}
 AFTER = """
 <footer>&copy; {short} &middot; {text}</footer> | <footer><p>{text}</p>{links}</footer> | <div id="footer">{text}</div> | <div class="copyright">&copy; {short}</div>
 <section class="comments"><h2>{short}</h2><p>{text}</p><p>{text}</p></section> | <div id="comments"><div class="comment"><p>{text}</p></div><div class="comment">{text}</div></div>
@@ -263,25 +272,37 @@ AFTER = """
 """
 ARTICLE = """
 <article>{} | <main>{} | <main><article>{} | <div class="content">{} | <div id="content">{} | <div class="post">{} | <article class="post entry">{} | <div class="article body">{} | <div class="story text">{} | <section>{} | <div>{} | <div role="main">{}
+<div class="entry-content">{} | <article><div class="{part}">{} | <article class="{any}"><div class="{any}">{} | <div class="col-main">{} | <div class="main-column"><article>{} | <td class="main">{} | <main class="{any}"><section>{}
+"""
+INSIDE = """
+<h1>{short}</h1> | <h2>{text}</h2> | <h2>{short}</h2> | <h3>{short}</h3> | <h4>{short}</h4> | <p>{text}</p> | <p>{text}</p> | <p>{text}</p> | <p>{text} <a href='/x'>{short}</a> {text}</p> | <p><b>{text}<br></p>
+<ul><li>{text}</li><li>{short}</li></ul> | <ol><li>{text}</li></ol> | <dl><dt>{short}</dt><dd>{text}</dd></dl> | <blockquote>{text}</blockquote> | <blockquote><p>{text}</p></blockquote> | <pre>{text}</pre>
+<table><tr><td>{short}</td><td>{text}</td></tr></table> | <table><tr><th>{short}</th><th>{short}</th></tr></table> | <figure><figcaption>{text}</figcaption></figure>
+<div class="{part}">{text}</div> | <div class="{part}"><p>{text}</p></div> | <div class="{part}"><h3>{short}</h3><p>{text}</p></div> | <div>{text}</div> | <p class="{part}">{text}</p> | <section class="{any}"><h3>{short}</h3><p>{text}</p></section>
 """
-INSIDE = "<h1>{short}</h1> | <h2>{text}</h2> | <p>{text}</p> | <p>{text}</p> | <p>{text} <a href='/x'>{short}</a> {text}</p> | <p><b>{text}<br></p> | <ul><li>{text}</li><li>{short}</li></ul> | <ol><li>{text}</li></ol> | <blockquote>{text}</blockquote> | <pre>{text}</pre> | <table><tr><td>{short}</td><td>{text}</td></tr></table> | <figure><figcaption>{text}</figcaption></figure>"
 
 
 def labelled_pages(count: int, seed: int = 0) -> Iterator[tuple[str, list[int]]]:
     """Pages of many layouts, each with its leaf blocks' labels (1: article)."""
     rng = random.Random(seed)
     around, after, article, inside = ([p.strip() for p in re.split(r"[|\n]", x) if p.strip()] for x in (AROUND, AFTER, ARTICLE, INSIDE))
+    names = {kind: found.split() for kind, found in NAMED.items()}
 
     def words(n: int) -> str:
         return " ".join("".join(rng.choices("aeiounrstlmd", k=rng.randrange(2, 9))) for _ in range(n)).capitalize()
 
+    def named(part: str) -> str:
+        part = re.sub("{any}", lambda _: words(1).lower(), part)
+        return re.sub("{(side|top|more|part)}", lambda found: rng.choice(names[found[1]]), part)
+
     def filled(part: str) -> str:
+        part = named(part)
         part = re.sub("{text}", lambda _: words(int(rng.lognormvariate(2.5, 1)) + 1) + rng.choice("....!?") * (rng.random() < 0.9), part)
         part = re.sub("{short}", lambda _: words(rng.randrange(1, 6)), part)
         return re.sub("{links}", lambda _: "".join(f"<li><a href='/'>{words(rng.randrange(1, 4))}</a></li>" for _ in range(rng.randrange(2, 7))), part)
 
     for _ in range(count):
-        shell = rng.choice(article)
+        shell = named(rng.choice(article))
         pieces = [(filled(p), 0) for p in rng.sample(around, rng.randrange(5))]
         tags = re.findall(r"<(\w+)", shell)
         pieces.append((shell.removesuffix("{}"), None))
@@ -310,8 +331,8 @@ def train(pages: Iterable[tuple[str, list[int]]], turns: int = 12) -> Field:
 
 @cache
 def default_field() -> Field:
-    """The field trained on 500 labelled pages."""
-    return train(labelled_pages(500))
+    """The field trained on 1,000 labelled pages."""
+    return train(labelled_pages(1000))
 
 
 def main_text(html: str, field: Field) -> str:
