@@ -53,3 +53,21 @@ def test_ids_and_pieces(spark):
             expected.append((i, piece, start, len(one), zlib.crc32(one.tobytes())))
     assert sorted(tuple(r)[:5] for r in found) == sorted(expected)
     assert pack(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+@pytest.mark.skipif(not PATH, reason="needs the tokenizer files")
+def test_sequences_have_no_gaps_and_few_are_used(spark):
+    rng = np.random.default_rng(8)
+    rows = [(i, "a b " * int(n)) for i, n in enumerate(rng.geometric(0.02, 700))] + [(9, None), (9, None), (10, "a " * 900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
+    found = {}
+    for row in pack(docs, capacity=256).collect():
+        found.setdefault(row.sequence_id, []).append((row.offset, row.length))
+    for pieces in found.values():
+        at = 0
+        for offset, length in sorted(pieces):
+            assert offset == at
+            at += length
+        assert at <= 256
+    tokens = sum(length for pieces in found.values() for _, length in pieces)
+    assert len(found) <= 1.03 * tokens / 256 + 1
