@@ -15,26 +15,30 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spotflow.llm.texts import slices
+
 MARK = "<|endoftext|>"
+#: Conversations that a task holds as tokens at a time.
+AT_ONCE = 64
 
 
 class Chat(NamedTuple):
     """A formatted conversation: text, token ids, token starts and ends, and loss per token."""
 
     text: str
-    ids: list[int]
-    starts: list[int]
-    ends: list[int]
-    loss: list[bool]
+    ids: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    loss: np.ndarray
 
 
 def escaped(text: str) -> str:
@@ -63,12 +67,12 @@ def render(turns: list[tuple[str, str]], tokenizer: str, learned: str = "assista
         at += len(head) + len(body)
     text = "".join(parts) + MARK
     encoded = _tokenizer(tokenizer).encode(text, add_special_tokens=False)
-    starts, ends = [s for s, _ in encoded.offsets], [e for _, e in encoded.offsets]
-    loss = [False] * len(starts)
-    for start, end in spans:
-        first, last = bisect_right(ends, start), bisect_left(starts, end)
-        loss[first:last] = [True] * (last - first)
-    return Chat(text, encoded.ids, starts, ends, loss)
+    starts, ends = np.array(encoded.offsets, np.int32).T.copy()
+    begins, stops = np.array(spans, np.int32).reshape(-1, 2).T
+    loss = np.zeros(len(starts), bool)
+    for first, after in zip(np.searchsorted(ends, begins, "right"), np.searchsorted(starts, stops), strict=True):
+        loss[first:after] = True
+    return Chat(text, np.array(encoded.ids, np.int32), starts, ends, loss)
 
 
 def read_turns(text: str) -> list[tuple[str, str]]:
@@ -79,14 +83,14 @@ def read_turns(text: str) -> list[tuple[str, str]]:
 
 def read_loss(chat: Chat) -> list[str]:
     """The texts under the loss mask, one for each run of masked tokens."""
-    found, begun, end = [], None, 0
-    for start, stop, on in zip(chat.starts, chat.ends, chat.loss, strict=True):
-        if on:
-            begun, end = start if begun is None else begun, stop
-        elif begun is not None:
-            found.append(unescaped(chat.text[begun:end]))
-            begun = None
-    return found
+    edges = np.flatnonzero(np.diff(chat.loss, prepend=False, append=False))
+    return [unescaped(chat.text[chat.starts[first] : chat.ends[after - 1]])
+            for first, after in zip(edges[::2], edges[1::2], strict=True)]
+
+
+def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    """A column with one list for each of the arrays."""
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, arrays)], dtype=np.int32), np.concatenate(arrays))
 
 
 def format_chats(turns: DataFrame, tokenizer: str | None = None, learned: str = "assistant") -> DataFrame:
@@ -104,10 +108,10 @@ def format_chats(turns: DataFrame, tokenizer: str | None = None, learned: str =
     chats = turns.groupBy(F.col("conv_id").alias("conv")).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, AT_ONCE):
             made = [render([(t["role"], t["text"]) for t in one], tokenizer, learned) for one in batch.column(1).to_pylist()]
-            kinds = [pa.string(), *[pa.list_(pa.int32())] * 3, pa.list_(pa.bool_())]
-            columns = [pa.array((chat[i] for chat in made), kind) for i, kind in enumerate(kinds)]
+            texts, *tokens = zip(*made, strict=True)
+            columns = [pa.array(texts, pa.string()), *map(_lists, tokens)]
             yield pa.record_batch([batch.column(0), *columns], ["conv", "formatted", "ids", "starts", "ends", "loss"])
 
     schema = f"conv {chats.schema['conv'].dataType.simpleString()}, formatted string, ids array<int>, starts array<int>, ends array<int>, loss array<boolean>"
@@ -122,14 +126,15 @@ def chat_report(chats: DataFrame) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, AT_ONCE):
             rows = []
-            for text, *tokens in zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True):
+            for text, *tokens in zip(*batch.columns[1:], strict=True):
+                text, tokens = text.as_py(), [part.values.to_numpy(zero_copy_only=False) for part in tokens]
                 turns, loss = read_turns(text), "".join(read_loss(Chat(text, *tokens)))
                 whole = "".join(f"{role}\n{said}\n" for role, said in turns)
                 digests = [hashlib.sha256(x.encode()).hexdigest() for x in (whole, loss)]
                 rows.append((len(turns), digests[0], len(loss), digests[1], len(text)))
-            columns = zip(*rows, strict=True) if rows else [()] * 5
+            columns = zip(*rows, strict=True)
             kinds = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
             names = ["conv", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
             yield pa.record_batch([batch.column(0), *map(pa.array, columns, kinds)], names)
