@@ -22,6 +22,8 @@ from spotflow.streaming.meter import (BATCH_COLUMN, DEFAULT_TRIGGER, QUERY_COLUM
 #: Offsets of a partition in one slot of the ledger. No range crosses slots, so the ranges of a
 #: slot are joined in one task, whatever the partition holds.
 SLOT_OFFSETS = 1_000_000
+#: Offsets of a block. A record is compared with the ranges of its block only.
+BLOCK_OFFSETS = 1_000
 RANGES = "partition int, first bigint, last bigint"
 STORED = ("partition int, offset bigint, MeterId string, SupplierId string, Value decimal(10,0), "
           "Unit string, ObservationTime timestamp, EventHubEnqueueTime timestamp")
@@ -49,9 +51,10 @@ def not_stored(records: DataFrame, ledger: VersionedTable) -> DataFrame:
     """One of each record whose offset the ledger doesn't have."""
     keys = records.select("partition", F.col("offset").alias("first"))
     stored = ledger.read(ledger.slots_of(keys)).select(
-        F.col("partition").alias("p"), F.expr(_SLOT).alias("slot"), "first", "last")
-    here = F.expr(f"offset div {SLOT_OFFSETS}")
-    known = ((F.col("partition") == stored["p"]) & (here == stored["slot"])
+        F.col("partition").alias("p"), "first", "last",
+        F.expr(f"explode(sequence(first div {BLOCK_OFFSETS}, last div {BLOCK_OFFSETS}))").alias("block"))
+    here = F.expr(f"offset div {BLOCK_OFFSETS}")
+    known = ((F.col("partition") == stored["p"]) & (here == stored["block"])
              & F.col("offset").between(stored["first"], stored["last"]))
     return records.dropDuplicates(["partition", "offset"]).join(stored, known, "left_anti")
 
