@@ -99,10 +99,11 @@ def json_text_or_number(value: Column, name: str, text: Column) -> Column:
 
 def json_number_or_numeral(value: Column) -> Column:
     """The JSON number, or the number that a JSON string spells; else null."""
-    text = F.trim(value.cast("string"))
+    text, whole = F.trim(value.cast("string")), F.schema_of_variant(value) == "BIGINT"
     numeral = text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
     taken = (F.schema_of_variant(value) == "STRING") | _is_number(value)
-    return F.when(taken, F.when(numeral, text.try_cast("decimal(38,18)")))
+    return (F.when(whole, value.cast("bigint").cast("decimal(38,18)"))  # most are, and need no text
+            .when(taken, F.when(numeral, text.try_cast("decimal(38,18)"))))
 
 
 def json_time(value: Column) -> Column:
