@@ -60,12 +60,19 @@ def read_stream_notices(spark: SparkSession, out_root: str) -> DataFrame:
             .select(*NOTICE_COLUMNS))
 
 
-def _stored_inputs(identity: DataFrame, size_prices: DataFrame, out_root: str) -> tuple[str, str]:
-    """Paths of the two tables, written once for all batches."""
-    paths = f"{out_root}/{STATIC_DIR}/identity", f"{out_root}/{STATIC_DIR}/size_prices"
-    for table, path in zip((identity, size_prices), paths, strict=True):
+def _stored_inputs(identity: DataFrame, size_prices: DataFrame, out_root: str) -> list[DataFrame]:
+    """The two tables, written once and opened once for all batches."""
+    stored = []
+    for name, table in (("identity", identity), ("size_prices", size_prices)):
+        path = f"{out_root}/{STATIC_DIR}/{name}"
         table.write.mode("overwrite").parquet(path)
-    return paths
+        stored.append(table.sparkSession.read.parquet(path))
+    return stored
+
+
+def _by_run_day(notices: DataFrame) -> DataFrame:
+    """Notices laid out for a write by run day: a day's notices share a file unless they are many."""
+    return notices.withColumn(RUN_DAY, F.to_date("run_started_at")).hint("rebalance", RUN_DAY)
 
 
 def first_hits(polls: DataFrame, lateness: str = LATENESS) -> DataFrame:
@@ -91,9 +98,8 @@ def bounded_notice_stream(polls: DataFrame, identity: DataFrame, size_prices: Da
     stored = _stored_inputs(identity, size_prices, out_root)
 
     def each_batch(runs: DataFrame, batch_id: int) -> None:
-        notices = build_notices(runs, *(spark.read.parquet(path) for path in stored))
-        (notices.withColumn(RUN_DAY, F.to_date("run_started_at"))
-         .write.mode("overwrite").partitionBy(RUN_DAY).options(**NOTICE_JSON)
+        notices = build_notices(runs, *stored)
+        (_by_run_day(notices).write.mode("overwrite").partitionBy(RUN_DAY).options(**NOTICE_JSON)
          .json(batch_folder(spark, f"{out_root}/{NOTICES_DIR}", batch_id)))
 
     writer = (first_hits(polls, lateness).writeStream.foreachBatch(each_batch)
@@ -109,7 +115,8 @@ def notice_stream(polls: DataFrame, identity: DataFrame, size_prices: DataFrame,
     stored = _stored_inputs(identity, size_prices, out_root)
     notices_root = f"{out_root}/{NOTICES_DIR}"
     # An empty folder of the notice layout, so the first batch can read "earlier notices".
-    (spark.createDataFrame([], notice_schema()).withColumn(RUN_DAY, F.lit(None).cast("date"))
+    nothing = [F.lit(None).cast(field.dataType).alias(field.name) for field in notice_schema()]
+    (spark.range(0).select(*nothing, F.lit(None).cast("date").alias(RUN_DAY))
      .write.mode("overwrite").partitionBy(RUN_DAY).options(**NOTICE_JSON)
      .json(f"{notices_root}/{QUERY_COLUMN}=none/{BATCH_COLUMN}=-1"))
 
@@ -131,13 +138,12 @@ def notice_stream(polls: DataFrame, identity: DataFrame, size_prices: DataFrame,
             arrivals = (batch.where(is_preemption(F.col("payload"))).groupBy(*NOTICE_KEY)
                         .agg(F.min(AVAILABLE).alias(AVAILABLE)))
             arrivals.write.mode("overwrite").parquet(batch_folder(spark, f"{out_root}/{ARRIVALS_DIR}", batch_id))
-        notices = build_notices(new_runs, *(spark.read.parquet(path) for path in stored))
-        (notices.withColumn(RUN_DAY, F.to_date("run_started_at"))
-         .write.mode("append").partitionBy(RUN_DAY).options(**NOTICE_JSON)
+        notices = build_notices(new_runs, *stored)
+        (_by_run_day(notices).write.mode("append").partitionBy(RUN_DAY).options(**NOTICE_JSON)
          .json(batch_folder(spark, notices_root, batch_id)))
         if timed:
             now = F.lit(dt.datetime.now(dt.timezone.utc)).alias("written_at")
-            (new_runs.select(*NOTICE_KEY, now).write.mode("append")
+            (new_runs.select(*NOTICE_KEY, now).hint("rebalance").write.mode("append")
              .parquet(batch_folder(spark, f"{out_root}/{WRITTEN_DIR}", batch_id)))
         new_runs.unpersist()
 

@@ -254,6 +254,21 @@ def test_notice_latency_is_kept_over_a_crash(spark, scratch_dir, monkeypatch):
     assert SE.read_stream_notices(spark, out).count() == 3
 
 
+def test_a_day_of_notices_shares_a_file(spark, scratch_dir):
+    days = [T, T + dt.timedelta(days=1)]
+    land(spark, [(f"vm{i}", day, day, "Preempt") for i in range(40) for day in days], f"{scratch_dir}/polls", POLLS)
+    identity = FL.vm_identity(spark.createDataFrame([], "vm_id string, fetched_at timestamp, document string"))
+    prices = spark.createDataFrame([], "armSkuName string, armRegionName string, on_demand_price decimal(18,6), spot_price decimal(18,6)")
+    stream, out = spark.readStream.schema(POLLS).parquet(f"{scratch_dir}/polls"), f"{scratch_dir}/out"
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # several tasks for few rows
+    try:
+        drained(SE.notice_stream(stream, identity, prices, out, f"{scratch_dir}/ckpt", available_now=True))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert SE.read_stream_notices(spark, out).count() == 80
+    assert len(glob.glob(f"{out}/notices/*/*/run_day=*/*.json")) == 2
+
+
 def test_fixed_interval_stream_picks_up_files_until_stopped(spark, scratch_dir):
     folder, table = f"{scratch_dir}/in", f"{scratch_dir}/t"
     land(spark, envelope_rows(0, 5), folder)
