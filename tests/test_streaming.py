@@ -126,6 +126,23 @@ def test_fan_out_outputs_are_complete_and_replay_safe(spark, scratch_dir, landin
     assert got_readings.count() == len(rows)
 
 
+def test_many_supplier_folders_are_listed_by_few_tasks(spark, scratch_dir):
+    rows = spark.range(100).selectExpr("concat('M', id) MeterId", "cast(id as string) SupplierId")
+    rows.coalesce(1).write.partitionBy("SupplierId").parquet(f"{scratch_dir}/query_id=q/batch_id=0")
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    context, before = spark.sparkContext, spark.conf.get(key)
+    context.setJobGroup("listing", "open a table")
+    try:
+        stored = SM.read_fanned_readings(spark, scratch_dir)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    tasks = [tracker.getStageInfo(stage).numTasks for stage in stages]
+    assert tasks and max(tasks) <= context.defaultParallelism
+    assert stored.count() == 100 and spark.conf.get(key) == before
+
+
 def test_upsert_stream_equals_batch_winner(spark, scratch_dir, landing):
     folder, rows = landing
     root, ckpt = f"{scratch_dir}/u", f"{scratch_dir}/ckpt"
