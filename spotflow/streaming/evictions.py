@@ -35,6 +35,7 @@ from spotflow.functions.predicates import is_preemption
 from spotflow.operators.evictions import detections
 from spotflow.operators.notices import (NOTICE_COLUMNS, NOTICE_JSON, NOTICE_KEY,
                                         build_notices, notice_schema)
+from spotflow.session import folders_listed_in_groups
 from spotflow.streaming.meter import (BATCH_COLUMN, DEFAULT_TRIGGER, QUERY_COLUMN, batch_folder,
                                       with_trigger)
 
@@ -121,22 +122,26 @@ def notice_stream(polls: DataFrame, identity: DataFrame, size_prices: DataFrame,
      .json(f"{notices_root}/{QUERY_COLUMN}=none/{BATCH_COLUMN}=-1"))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        # First and last run day among the batch's flagged polls: a narrow scan of the
-        # batch reduced to one row, read before any shuffle.
-        first_day, last_day = (batch.where(is_preemption(F.col("payload")))
-                               .agg(F.min(F.to_date("run_started_at")),
-                                    F.max(F.to_date("run_started_at"))).first())
+        # A notice needs no other polls of its run, so the batch is read once, for these.
+        hits = batch.where(is_preemption(F.col("payload"))).persist()
+        try:
+            notice(hits, batch_id)
+        finally:
+            hits.unpersist()
+
+    def notice(hits: DataFrame, batch_id: int) -> None:
+        first_day, last_day = hits.agg(F.min(F.to_date("run_started_at")),
+                                       F.max(F.to_date("run_started_at"))).first()
         if first_day is None:
             return
-        earlier = (spark.read.schema(_stored_schema()).options(**NOTICE_JSON)
-                   .json(notices_root)
-                   .where(F.col(RUN_DAY).between(F.lit(first_day), F.lit(last_day)))
+        with folders_listed_in_groups(spark):
+            stored_notices = spark.read.schema(_stored_schema()).options(**NOTICE_JSON).json(notices_root)
+        earlier = (stored_notices.where(F.col(RUN_DAY).between(F.lit(first_day), F.lit(last_day)))
                    .select(*NOTICE_KEY))
-        new_runs = detections(batch).join(earlier, NOTICE_KEY, "left_anti").persist()
-        timed = AVAILABLE in batch.columns
+        new_runs = detections(hits).join(earlier, NOTICE_KEY, "left_anti").persist()
+        timed = AVAILABLE in hits.columns
         if timed:  # before the notices, so that each of them has an arrival
-            arrivals = (batch.where(is_preemption(F.col("payload"))).groupBy(*NOTICE_KEY)
-                        .agg(F.min(AVAILABLE).alias(AVAILABLE)))
+            arrivals = hits.groupBy(*NOTICE_KEY).agg(F.min(AVAILABLE).alias(AVAILABLE))
             arrivals.write.mode("overwrite").parquet(batch_folder(spark, f"{out_root}/{ARRIVALS_DIR}", batch_id))
         notices = build_notices(new_runs, *stored)
         (_by_run_day(notices).write.mode("append").partitionBy(RUN_DAY).options(**NOTICE_JSON)

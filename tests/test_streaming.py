@@ -286,6 +286,19 @@ def test_a_day_of_notices_shares_a_file(spark, scratch_dir):
     assert len(glob.glob(f"{out}/notices/*/*/run_day=*/*.json")) == 2
 
 
+def test_notice_stream_reads_every_poll_once(spark, scratch_dir):
+    for day in range(2):  # polls made up for the test
+        at = T + dt.timedelta(days=day)
+        land(spark, [(f"vm{i}", at, at, "Preempt" if i % 2 else "none") for i in range(10)], f"{scratch_dir}/polls", POLLS)
+    identity = FL.vm_identity(spark.createDataFrame([], "vm_id string, fetched_at timestamp, document string"))
+    prices = spark.createDataFrame([], "armSkuName string, armRegionName string, on_demand_price decimal(18,6), spot_price decimal(18,6)")
+    stream = spark.readStream.schema(POLLS).option("maxFilesPerTrigger", 1).parquet(f"{scratch_dir}/polls")
+    stream = stream.withColumn("available_at", F.current_timestamp())
+    query = drained(SE.notice_stream(stream, identity, prices, f"{scratch_dir}/out", f"{scratch_dir}/ckpt", available_now=True))
+    assert SE.read_stream_notices(spark, f"{scratch_dir}/out").count() == 10
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 20
+
+
 def test_fixed_interval_stream_picks_up_files_until_stopped(spark, scratch_dir):
     folder, table = f"{scratch_dir}/in", f"{scratch_dir}/t"
     land(spark, envelope_rows(0, 5), folder)
