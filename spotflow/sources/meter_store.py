@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from spotflow.functions.schemas import ENVELOPE, READINGS_TABLE
 
 # A stream's write spreads a supplier's rows by blocks of this many sequence numbers, so the
-# number of tasks that share a supplier follows the size of the micro-batch.
-SEQUENCE, SEQUENCE_BLOCK = "seq_no", 100_000
+# number of tasks that share a supplier follows the size of the micro-batch. Each block may add a
+# file per supplier, small ones included, so blocks are wide.
+SEQUENCE, SEQUENCE_BLOCK = "seq_no", 1_000_000
 # Rows one write task should hold in a batch append; a supplier with more rows is
 # spread over ceil(rows / ROWS_PER_WRITER) tasks.
 ROWS_PER_WRITER = 1_000_000

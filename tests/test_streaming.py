@@ -377,3 +377,8 @@ def test_large_group_without_meter_is_written_by_several_tasks(spark):
     laid = supplier_layout(rows)
     assert laid.columns == ["SupplierId", "MeterId"]
     assert laid.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_supplier_of_a_large_batch_is_not_cut_into_many_files(spark):
+    rows = spark.range(0, 600_000, 10_000).select(F.col("id").alias("seq_no"), F.lit("0007").alias("SupplierId"))
+    assert supplier_layout(rows).select(F.spark_partition_id()).distinct().count() == 1
