@@ -154,6 +154,28 @@ def test_upsert_stream_equals_batch_winner(spark, scratch_dir, landing):
     assert multiset(SM.read_upserts(spark, root), cols) == multiset(batch, cols)
 
 
+def test_upsert_groups_a_micro_batch_only_while_merging(spark, scratch_dir, monkeypatch):
+    def body(meter, hour, value):  # messages made up for the test
+        return f'{{"MeterId":{meter},"Measurement":{{"Value":{value}}},"ObservationTime":"2026-03-01T{hour:02d}:00:00Z"}}'.encode()
+
+    first = [(1, 0, T, body('"a"', 1, 5)), (1, 0, T, body('"a"', 1, 5)), (2, 0, T, body('"a"', 1, 6)),
+             (3, 0, T, body("null", 1, 7)), (4, 0, T, None), (5, 0, T, b'{"MeterId":"a"}'), (6, 0, T, body('""', 2, 8))]
+    for rows in (first, [(7, 0, T, None), (8, 0, T, body("null", 1, 9))], [(1, 1, T, body('"a"', 1, 4))]):
+        land(spark, rows, f"{scratch_dir}/in")
+    plans, merge = [], SM.VersionedTable.merge
+
+    def noted(table, rows, combine, source):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        merge(table, rows, combine, source)
+
+    monkeypatch.setattr(SM.VersionedTable, "merge", noted)
+    stream = read_envelopes(spark, f"{scratch_dir}/in", True, 1)
+    drained(SM.upsert_stream(stream, f"{scratch_dir}/u", f"{scratch_dir}/ckpt", available_now=True))
+    assert len(plans) == 3 and all("InMemoryRelation" in plan and "Exchange" not in plan for plan in plans)
+    stored = [(r.MeterId, r.ObservationTime.hour, int(r.Value)) for r in SM.read_upserts(spark, f"{scratch_dir}/u").collect()]
+    assert sorted(stored) == [("", 2, 8), ("a", 1, 4)]
+
+
 def test_upsert_merge_rewrites_only_touched_days_and_ignores_replays(spark, scratch_dir):
     def row(meter, day, seq, value):
         time = dt.datetime(2026, 3, day)
