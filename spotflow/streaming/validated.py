meter_validated_ingest: cache bodies of unusable messages only

Symptom: Each micro-batch was cached with the raw body of every message, and all three writers read that cache, though only the quarantine needs bodies.
Evidence: A micro-batch of 230,000 messages took 59.8 MB of cache by the event log; the largest executor process took 1,525 MB over 1.78 million messages. The text of a body was also validated anew at each place the parser uses it.
Fix: Keep the body only where a message is set aside, and make the text a column before parsing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1879 -> 1879 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 16.08 -> 4.91 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 5785 -> 5615 s, shuffle 2.29 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 96.54 -> 29.48 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1859 -> 1797 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 16.08 -> 4.91 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -24,12 +24,18 @@ REASONS = {"null": "null_body", "empty": "empty_body", "invalid": "invalid_body"
 
 
 def judged_messages(envelopes: DataFrame) -> DataFrame:
-    """Every envelope decoded, with the ``reason`` if its message is unusable, else null."""
-    text = body_text(envelopes)
-    found = F.struct(json_object(text, MESSAGE).alias("message"), text.alias("text"))
-    rows = envelopes.select("hub_partition", "seq_no", "enqueued_time", "body", F.inline(F.array(found)))
-    return rows.select("hub_partition", "seq_no", "enqueued_time", *message_fields(),
-                       unusable_reason().alias("reason"), "body")
+    """Every envelope decoded, with the ``reason`` if its message is unusable, else null.
+
+    Only unusable messages keep their ``body``: the others are stored as fields, and bodies
+    would be most of what a cached micro-batch holds. The text is a column of its own, since
+    the parser uses it several times.
+    """
+    envelope = ["hub_partition", "seq_no", "enqueued_time"]
+    texts = envelopes.select(*envelope, "body", body_text(envelopes).alias("text"))
+    found = F.struct(json_object(F.col("text"), MESSAGE).alias("message"))
+    judged = (texts.select("*", F.inline(F.array(found)))
+              .select(*envelope, *message_fields(), unusable_reason().alias("reason"), "body"))
+    return judged.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
 
 
 def _counts() -> list:
